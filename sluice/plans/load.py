@@ -12,6 +12,9 @@ One run:
    the others in a quarantine table;
 5. only then append one audit row.
 
+Ids set aside by an earlier run count as handled, so rows the target cannot
+hold are quarantined once rather than on every run.
+
 Staging the new rows cuts their lineage to the target: re-reading the target
 after the append would otherwise make them vanish. A stopped run can simply be
 started again; the id test makes it append only what is still missing. One
@@ -73,13 +76,23 @@ class IncrementalLoad:
         self.target.ensure(self.spark)
         self.audit.ensure(self.spark)
 
+    def handled_keys(self, target_rows: DataFrame) -> DataFrame:
+        """Ids a load must not append again: those in the target and those an earlier load set aside.
+
+        Rows whose values the target cannot hold never reach it; counting their
+        ids as handled keeps a rerun from selecting them again.
+        """
+        keys = target_rows.select("id")
+        set_aside = self.quarantine.read_or_none(self.spark)
+        return keys if set_aside is None else keys.unionByName(set_aside.select("id"))
+
     def stage_new_rows(self, houses: DataFrame, persons: DataFrame, target_rows: DataFrame):
         """Write the new, enriched rows to the work folder; return them with the observed counts."""
         candidates = clean_houses(houses)
         if self.dedupe:
             candidates = candidates.distinct()
         seen = Observation("candidates")
-        flagged = flag_loaded(candidates, target_rows).observe(
+        flagged = flag_loaded(candidates, self.handled_keys(target_rows)).observe(
             seen,
             F.count(F.lit(1)).alias("total"),
             F.count_if(F.col(LOADED_FLAG)).alias("old"),

@@ -33,7 +33,6 @@ from sluice.operators.conform import conform_to_target, misfits
 from sluice.operators.enrich import add_owner_name, owner_full_names
 from sluice.operators.keys import new_records
 from sluice.operators.metrics import distinct_key_count
-from sluice.plans.load import quarantine_table
 from sluice.session import new_run_folder
 from sluice.sources.files import ParquetTable, is_path_missing, read_declared, table_path
 from sluice.sources.tables import continued_target, read_persons
@@ -57,11 +56,13 @@ def _completed(spark: SparkSession, path: str) -> bool:
 
 @dataclass
 class StreamingLoad:
-    """Micro-batch handler appending new houses to ``target``; state and records live in ``run_folder``."""
+    """Micro-batch handler appending new houses to ``target``; state and records live in ``run_folder``.
+
+    Rows the target cannot hold go to ``quarantine/batch_id=<n>``.
+    """
 
     spark: SparkSession
     target: ParquetTable
-    quarantine: ParquetTable
     run_folder: str
 
     @property
@@ -72,6 +73,10 @@ class StreamingLoad:
     def audit_path(self) -> str:
         return f"{self.run_folder}/audit"
 
+    @property
+    def quarantine_path(self) -> str:
+        return f"{self.run_folder}/quarantine"
+
     def prepare(self, persons: DataFrame) -> None:
         """Create the target if absent, stage the owner names once and note the target's ids at start."""
         self.target.ensure(self.spark)
@@ -99,6 +104,18 @@ class StreamingLoad:
     def _target_keys_between(self, low, high) -> DataFrame:
         return self.target.read(self.spark).where(F.col("id").between(low, high)).select("id")
 
+    def _handled_keys_between(self, low, high, batch_id: int) -> DataFrame:
+        """Ids in [low, high] the target holds or an earlier micro-batch already took (stored or set aside)."""
+        keys = self._target_keys_between(low, high)
+        try:
+            taken = self.spark.read.parquet(self.appended_path)
+        except AnalysisException as exc:
+            if is_path_missing(exc):
+                return keys
+            raise
+        earlier = taken.where((F.col("batch_id") != batch_id) & F.col("id").between(low, high))
+        return keys.unionByName(earlier.select("id"))
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         staged_path = f"{self.appended_path}/batch_id={batch_id}"
         candidates = clean_houses(batch).distinct()
@@ -108,14 +125,14 @@ class StreamingLoad:
         if counts["n"] == 0:
             return
         if not _completed(self.spark, staged_path):
-            keys = self._target_keys_between(counts["low"], counts["high"])
+            keys = self._handled_keys_between(counts["low"], counts["high"], batch_id)
             new = new_records(candidates, keys)
             enriched = add_owner_name(new, self.names).select(*schemas.ENRICHED_COLUMNS)
             enriched.write.mode("overwrite").parquet(staged_path)
         staged = read_declared(self.spark, staged_path, schemas.ENRICHED)
         pending = new_records(staged, self._target_keys_between(counts["low"], counts["high"]))
         self.target.append(conform_to_target(pending))
-        self.quarantine.append(misfits(pending))
+        misfits(staged).write.mode("overwrite").parquet(f"{self.quarantine_path}/batch_id={batch_id}")
         new_n = staged.count()
         row = audit_row(
             self.spark, self._existing_before(batch_id), new_n, counts["n"] - new_n, counts["n"]
@@ -168,5 +185,5 @@ def run_to_end(load: StreamingLoad, houses_path: str, persons: DataFrame, max_fi
 def streaming_load(spark: SparkSession, folder: str) -> DataFrame:
     """Stream ``folder``'s houses into its target (continued in a new run folder) and return what was appended."""
     run = new_run_folder(spark, "streaming_load")
-    load = StreamingLoad(spark, continued_target(folder, run), quarantine_table(run), run)
+    load = StreamingLoad(spark, continued_target(folder, run), run)
     return run_to_end(load, table_path(folder, "houses"), read_persons(spark, folder))
