@@ -2,10 +2,10 @@
 
 The names side is the persons dimension reduced to one row per id (a person
 delivered twice must not double a house) and projected to two columns before
-the join. The join is a plain left outer equi-join: Spark's adaptive execution
-turns it into a broadcast join only when the shuffled names side is measured
-below the broadcast threshold, and otherwise splits the partitions of hot
-owners (one owner may hold a large share of all houses) across tasks.
+the join, a left outer equi-join. The names side is broadcast only when its
+measured size allows; otherwise both sides shuffle on the owner id and Spark's
+adaptive execution splits the partitions of hot owners (one owner may hold a
+large share of all houses) across tasks.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions.columns import full_name
+from sluice.operators.joins import broadcast_if_measured_small
 
 # One row per persons id with its full name (NULL parts skipped).
 OWNER_FULL_NAMES_SQL = """
@@ -40,9 +41,17 @@ def owner_full_names(persons: DataFrame) -> DataFrame:
     )
 
 
-def add_owner_name(facts: DataFrame, names: DataFrame, key: str = "person_id") -> DataFrame:
-    """``facts`` plus ``owner_full_name`` from ``names`` (``id, full_name``); unmatched facts get NULL."""
+def add_owner_name(
+    facts: DataFrame, names: DataFrame, key: str = "person_id", names_bytes: int | None = None
+) -> DataFrame:
+    """``facts`` plus ``owner_full_name`` from ``names`` (``id, full_name``); unmatched facts get NULL.
+
+    With ``names_bytes`` (the measured size of ``names``) the names are
+    broadcast when small enough; otherwise both sides shuffle on the owner id.
+    """
     right = names.select(F.col("id").alias("_owner_id"), F.col("full_name").alias("owner_full_name"))
+    if names_bytes is not None:
+        right = broadcast_if_measured_small(right, names_bytes)
     return facts.join(right, facts[key] == right["_owner_id"], "left").drop("_owner_id")
 
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluice.operators.joins import broadcast_if_measured_small, key_set_bytes
+
 # Distinct ids the warehouse target holds.
 TARGET_KEYS_SQL = "SELECT DISTINCT id FROM loaded_houses"
 
@@ -21,13 +23,18 @@ def distinct_keys(df: DataFrame, key: str = "id") -> DataFrame:
     return df.select(key).distinct()
 
 
-def flag_loaded(candidates: DataFrame, target: DataFrame, key: str = "id") -> DataFrame:
+def flag_loaded(
+    candidates: DataFrame, target: DataFrame, key: str = "id", key_count: int | None = None
+) -> DataFrame:
     """``candidates`` plus a boolean ``_loaded``: whether the target holds the row's key.
 
     A left join to the target's distinct keys, so one pass yields both the new
-    rows and the old-row count.
+    rows and the old-row count. With ``key_count`` (a measured count of those
+    keys) the key set is broadcast when it is small enough.
     """
     marks = distinct_keys(target, key).withColumn(LOADED_FLAG, F.lit(True))
+    if key_count is not None:
+        marks = broadcast_if_measured_small(marks, key_set_bytes(key_count))
     return candidates.join(marks, key, "left").withColumn(
         LOADED_FLAG, F.coalesce(F.col(LOADED_FLAG), F.lit(False))
     )

@@ -34,6 +34,7 @@ from sluice.operators.audit import audit_row
 from sluice.operators.cleaning import clean_houses
 from sluice.operators.conform import conform_to_target, fits_target, misfits
 from sluice.operators.enrich import add_owner_name, owner_full_names
+from sluice.operators.joins import keyed_text_bytes, text_size
 from sluice.operators.keys import LOADED_FLAG, flag_loaded
 from sluice.operators.metrics import distinct_key_count
 from sluice.sources.files import ParquetTable, read_declared
@@ -86,19 +87,38 @@ class IncrementalLoad:
         set_aside = self.quarantine.read_or_none(self.spark)
         return keys if set_aside is None else keys.unionByName(set_aside.select("id"))
 
-    def stage_new_rows(self, houses: DataFrame, persons: DataFrame, target_rows: DataFrame):
-        """Write the new, enriched rows to the work folder; return them with the observed counts."""
+    def stage_owner_names(self, persons: DataFrame) -> tuple[DataFrame, int]:
+        """Owner names (one row per person id) staged in the work folder, with their measured size."""
+        path = f"{self.work_folder}/owner_names"
+        measured = Observation("owner_names")
+        owner_full_names(persons).select("id", "full_name").observe(
+            measured, F.count(F.lit(1)).alias("rows"), text_size("full_name").alias("text")
+        ).write.mode("errorifexists").parquet(path)
+        size = keyed_text_bytes(measured.get["rows"], measured.get["text"])
+        return self.spark.read.parquet(path), size
+
+    def stage_new_rows(
+        self, houses: DataFrame, persons: DataFrame, target_rows: DataFrame, handled_count: int | None = None
+    ):
+        """Write the new, enriched rows to the work folder; return them with the observed counts.
+
+        ``handled_count`` bounds the number of handled ids; with it the id set
+        and the owner names are broadcast when their measured sizes allow.
+        """
         candidates = clean_houses(houses)
         if self.dedupe:
             candidates = candidates.distinct()
+        names, names_bytes = self.stage_owner_names(persons)
         seen = Observation("candidates")
-        flagged = flag_loaded(candidates, self.handled_keys(target_rows)).observe(
+        flagged = flag_loaded(
+            candidates, self.handled_keys(target_rows), key_count=handled_count
+        ).observe(
             seen,
             F.count(F.lit(1)).alias("total"),
             F.count_if(F.col(LOADED_FLAG)).alias("old"),
         )
         new = flagged.where(~F.col(LOADED_FLAG)).drop(LOADED_FLAG)
-        enriched = add_owner_name(new, owner_full_names(persons)).select(*schemas.ENRICHED_COLUMNS)
+        enriched = add_owner_name(new, names, names_bytes=names_bytes).select(*schemas.ENRICHED_COLUMNS)
         staged_path = f"{self.work_folder}/new_rows"
         written = Observation("new_rows")
         enriched.observe(
@@ -113,7 +133,9 @@ class IncrementalLoad:
         self.ensure_tables()
         target_rows = self.target.read(self.spark)
         existing = distinct_key_count(target_rows).first()[0]
-        staged, seen, written = self.stage_new_rows(houses, persons, target_rows)
+        set_aside = self.quarantine.read_or_none(self.spark)
+        handled = existing + (set_aside.count() if set_aside is not None else 0)
+        staged, seen, written = self.stage_new_rows(houses, persons, target_rows, handled)
         new, quarantined = written["new"], written["misfits"]
         if new - quarantined > 0:
             self.target.append(conform_to_target(staged))

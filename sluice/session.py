@@ -7,12 +7,16 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job assumes. AQE re-plans joins from measured shuffle sizes
-# (turning a join into a broadcast only when the built side is measured small)
-# and splits skewed partitions, which is how a key holding a large share of the
-# rows (one owner, one repeated delivery) is kept from landing in one task.
+# Settings every job assumes. Broadcasts chosen from file-size estimates are
+# off: jobs broadcast a join side only after measuring it. AQE re-plans joins
+# from measured shuffle sizes (a side whose shuffle output is small may still be
+# broadcast) and splits skewed partitions, which is how a key holding a large
+# share of the rows (one owner, one repeated delivery) is kept from landing in
+# one task.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
