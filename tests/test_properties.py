@@ -76,6 +76,7 @@ def test_loading_in_pieces_equals_loading_once(spark, rows):
     load(once, houses)
     load(pieces, houses.where(F.col("id") % 2 == 0))
     load(pieces, houses)
+
     def stored(run):
         return multiset(ParquetTable(f"{run}/target", schemas.TARGET).read(spark).collect())
 
