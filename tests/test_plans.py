@@ -81,3 +81,51 @@ def test_names_broadcast_depends_on_measured_size(spark, folder):
     big = add_owner_name(houses, names, names_bytes=joins.BROADCAST_LIMIT_BYTES + 1)
     assert "BroadcastExchange" in plan_text(small)
     assert "Broadcast" not in plan_text(big)
+
+
+SKEW_SETTINGS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+}
+
+
+@pytest.fixture
+def skew_settings(spark):
+    before = {k: spark.conf.get(k, None) for k in SKEW_SETTINGS}
+    for key, value in SKEW_SETTINGS.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+def final_plan(df) -> str:
+    df.collect()  # runs df's own query, so explain shows the adaptive plan it settled on
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
+
+
+def test_hot_owner_and_hot_id_are_split_across_tasks(spark, skew_settings):
+    from pyspark.sql import functions as F
+
+    from sluice.operators.keys import new_records
+
+    # A third of the facts share owner 1 and id 0: one huge owner, one id delivered many times.
+    # Their payload differs, so the shuffle cannot compress the hot partition away.
+    facts = spark.range(0, 60000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id")).alias("id"),
+        F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 3000 + 2).alias("person_id"),
+        F.sha2(F.col("id").cast("string"), 256).alias("payload"),
+    )
+    names = spark.range(0, 3000).select("id", F.concat(F.lit("n"), F.col("id")).alias("full_name"))
+    assert "SortMergeJoin(skew=true)" in final_plan(add_owner_name(facts, names))
+    target = spark.range(1, 30000, 7).select("id")
+    assert "SortMergeJoin(skew=true)" in final_plan(new_records(facts, target))
