@@ -28,7 +28,8 @@ def uniform(seed: int, name: str, key: Column) -> Column:
 
 def uniform_int(seed: int, name: str, key: Column, low, high) -> Column:
     """An integer in [low, high], both ends included; bounds may be columns."""
-    low_c, high_c = F.lit(low) if not isinstance(low, Column) else low, F.lit(high) if not isinstance(high, Column) else high
+    low_c = low if isinstance(low, Column) else F.lit(low)
+    high_c = high if isinstance(high, Column) else F.lit(high)
     span = (high_c - low_c + 1).cast("double")
     return (low_c + F.floor(uniform(seed, name, key) * span)).cast("bigint")
 
@@ -37,38 +38,54 @@ def coin(seed: int, name: str, key: Column) -> Column:
     return uniform(seed, name, key) < 0.5
 
 
-def generate_houses(
-    spark: SparkSession,
-    persons: DataFrame,
-    n: int,
-    seed: int,
-    first_id: int,
-    created_at: dt.datetime,
-) -> DataFrame:
-    """``n`` houses with ids ``first_id ..``; owners drawn from ``persons``' distinct ids or NULL, equally likely."""
-    owners = number_rows(persons.select("id").distinct(), ["id"], start=-1, out="_slot")
-    k = owners.count()
-    key = F.col("id")
+def house_columns(
+    key: Column, seed: int, created_at: dt.datetime, stamp: Column | None = None
+) -> list[Column]:
+    """Every houses column but ``owner_id``, drawn for the house whose id is ``key``.
+
+    ``time_stamp`` is ``stamp`` when given, else ``created_at``; years run up to
+    the year of ``created_at``.
+
+    Flags and the price depend on other columns as the domains require: a plot
+    can be owned only with a plot on floor 0 or 1, a single unit only on floor 0
+    or 1, and the price lies within 70 to 180 per square metre.
+    """
     area = uniform_int(seed, "area", key, 60, 200)
     plot = uniform_int(seed, "plot_size", key, 0, 60)
     floor = uniform_int(seed, "floor", key, 0, 10)
     creation_year = created_at.astimezone(dt.timezone.utc).year if created_at.tzinfo else created_at.year
-    base = spark.range(first_id, first_id + n).select(
-        key,
+    return [
+        key.alias("id"),
         area.cast("int").alias("area"),
         uniform_int(seed, "number_of_bedroom", key, 1, 4).cast("double").alias("number_of_bedroom"),
         (1 + 0.5 * uniform_int(seed, "number_of_bathroom", key, 0, 3)).cast("double").alias("number_of_bathroom"),
         uniform_int(seed, "year", key, 2000, creation_year).cast("string").alias("year"),
         plot.cast("int").alias("plot_size"),
         floor.cast("int").alias("floor"),
-        (F.when((plot != 0) & (floor <= 1), coin(seed, "is_plot_owned", key)).otherwise(F.lit(False))).alias(
+        F.when((plot != 0) & (floor <= 1), coin(seed, "is_plot_owned", key)).otherwise(F.lit(False)).alias(
             "is_plot_owned"
         ),
         uniform_int(seed, "parking_lot_owned", key, 0, 5).cast("int").alias("parking_lot_owned"),
         F.when(floor <= 1, coin(seed, "is_single_unit", key)).otherwise(F.lit(False)).alias("is_single_unit"),
         uniform_int(seed, "house_price", key, area * 70, area * 180).alias("house_price"),
-        F.lit(created_at).cast("timestamp").alias("time_stamp"),
-        uniform_int(seed, "owner", key, 0, k).alias("_slot"),
+        (stamp if stamp is not None else F.lit(created_at).cast("timestamp")).alias("time_stamp"),
+    ]
+
+
+def generate_houses(
+    spark: SparkSession,
+    persons: DataFrame,
+    n: int,
+    seed: int,
+    first_id: int,
+    created_at: dt.datetime,
+) -> DataFrame:
+    """``n`` houses with ids ``first_id ..``; owners drawn from ``persons``' distinct ids or NULL, equally likely."""
+    owners = number_rows(persons.select("id").distinct(), ["id"], start=-1, out="_slot")
+    k = owners.count()
+    key = F.col("id")
+    base = spark.range(first_id, first_id + n).select(
+        *house_columns(key, seed, created_at), uniform_int(seed, "owner", key, 0, k).alias("_slot")
     )
     owned = base.where(F.col("_slot") < k).join(
         owners.select("_slot", F.col("id").alias("owner_id")), "_slot"
