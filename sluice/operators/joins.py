@@ -35,6 +35,11 @@ def text_size(column: str):
     return F.coalesce(F.sum(F.octet_length(column)), F.lit(0))
 
 
-def broadcast_if_measured_small(df: DataFrame, size_bytes: int, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+def fits_broadcast(size_bytes: int, limit: int | None = None) -> bool:
+    """Whether a side of measured ``size_bytes`` may be broadcast (``limit`` defaults to the module's)."""
+    return size_bytes <= (BROADCAST_LIMIT_BYTES if limit is None else limit)
+
+
+def broadcast_if_measured_small(df: DataFrame, size_bytes: int, limit: int | None = None) -> DataFrame:
     """``df`` hinted for broadcast when its measured size is within ``limit``; otherwise unchanged."""
-    return F.broadcast(df) if size_bytes <= limit else df
+    return F.broadcast(df) if fits_broadcast(size_bytes, limit) else df

@@ -34,7 +34,7 @@ from sluice.operators.audit import audit_row
 from sluice.operators.cleaning import clean_houses
 from sluice.operators.conform import conform_to_target, fits_target, misfits
 from sluice.operators.enrich import add_owner_name, owner_full_names
-from sluice.operators.joins import keyed_text_bytes, text_size
+from sluice.operators.joins import fits_broadcast, keyed_text_bytes, text_size
 from sluice.operators.keys import LOADED_FLAG, flag_loaded
 from sluice.operators.metrics import distinct_key_count
 from sluice.sources.files import ParquetTable, read_declared
@@ -104,6 +104,14 @@ class IncrementalLoad:
 
         ``handled_count`` bounds the number of handled ids; with it the id set
         and the owner names are broadcast when their measured sizes allow.
+
+        Counts are observed only in a job's final stage: Spark applies metric
+        updates of a re-executed shuffle-map task again, but those of a final
+        stage once per partition, so a lost executor cannot inflate them. When
+        the names are too large to broadcast, their join needs a shuffle after
+        the id test, so the new rows are first written as they are (the id test
+        and its counts then sit in that job's final stage) and enriched in a
+        second job.
         """
         candidates = clean_houses(houses)
         if self.dedupe:
@@ -118,6 +126,10 @@ class IncrementalLoad:
             F.count_if(F.col(LOADED_FLAG)).alias("old"),
         )
         new = flagged.where(~F.col(LOADED_FLAG)).drop(LOADED_FLAG)
+        if not fits_broadcast(names_bytes):
+            unenriched_path = f"{self.work_folder}/new_rows_unenriched"
+            new.write.mode("errorifexists").parquet(unenriched_path)
+            new = self.spark.read.parquet(unenriched_path)
         enriched = add_owner_name(new, names, names_bytes=names_bytes).select(*schemas.ENRICHED_COLUMNS)
         staged_path = f"{self.work_folder}/new_rows"
         written = Observation("new_rows")

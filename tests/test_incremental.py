@@ -133,3 +133,18 @@ def test_stream_path_glob_reads_one_file(spark, data_dir):
 
     path = table_path(str(data_dir / "sf0.001"), "houses")
     assert spark.read.parquet(stream_path(path)).count() == spark.read.parquet(path).count()
+
+
+def test_load_without_broadcasts_gives_the_same_rows_and_counts(spark, data_dir, monkeypatch):
+    from sluice.operators import joins
+    from sluice.plans.warehouse import load_folder
+
+    folder = str(data_dir / "odd")
+    with_broadcasts = load_folder(spark, folder, "test-broadcast")[0]
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    shuffled = load_folder(spark, folder, "test-shuffled")[0]
+    def counts(result):
+        return (result.existing, result.new, result.old, result.total, result.quarantined)
+
+    assert counts(with_broadcasts) == counts(shuffled)
+    assert multiset(with_broadcasts.rows.collect()) == multiset(shuffled.rows.collect())
