@@ -68,3 +68,44 @@ def generate_batches_like(spark: SparkSession, folder: str, seed: int = 42) -> D
         spark, cycles, seed, last_person + 1, (houses["last"] or 0) + 1, newest + dt.timedelta(seconds=5)
     )
     return generated
+
+
+def feed_streams(
+    spark: SparkSession,
+    seed: int,
+    first_person_id: int,
+    first_house_id: int,
+    start: dt.datetime,
+    pause_seconds: int = 5,
+    persons_per_cycle: int = 7,
+    houses_per_cycle: int = 130,
+) -> tuple[DataFrame, DataFrame]:
+    """``(persons, houses)`` of the same feed as streams: each micro-batch adds one cycle to each.
+
+    Both come from Spark's ``rate-micro-batch`` source, whose counter stands in
+    for the serial ids, so the streamed rows equal those of ``generate_batches``.
+    """
+
+    def counter(rows_per_batch: int) -> DataFrame:
+        return (
+            spark.readStream.format("rate-micro-batch")
+            .option("rowsPerBatch", rows_per_batch)
+            .option("startTimestamp", int(start.timestamp() * 1000))
+            .load()
+        )
+
+    person_key = F.col("value") + F.lit(first_person_id)
+    person_cycle = F.floor(F.col("value") / persons_per_cycle)
+    persons = counter(persons_per_cycle).select(
+        *person_columns(person_key, seed, start, stamp=_cycle_time(start, person_cycle, pause_seconds))
+    )
+    house_key = F.col("value") + F.lit(first_house_id)
+    cycle = F.floor(F.col("value") / houses_per_cycle)
+    slot = uniform_int(seed, "owner", house_key, 0, persons_per_cycle)
+    houses = counter(houses_per_cycle).select(
+        *house_columns(house_key, seed, start, stamp=_cycle_time(start, cycle, pause_seconds)),
+        F.when(slot < persons_per_cycle, F.lit(first_person_id) + cycle * persons_per_cycle + slot)
+        .cast("bigint")
+        .alias("owner_id"),
+    )
+    return persons.select(*PERSONS_COLUMNS), houses.select(*HOUSES_COLUMNS)

@@ -170,3 +170,35 @@ def test_rerun_does_not_reselect_rows_set_aside(spark):
     assert (second.new, second.old, second.total) == (0, 2, 2)
     assert second.rows.count() == 0
     assert quarantine_table(run).read(spark).count() == 1
+
+
+def test_sorted_write_gives_files_with_disjoint_id_ranges(spark, data_dir):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from sluice.sources.sinks import write_sorted
+    from sluice.sources.tables import read_target
+
+    run = new_run_folder(spark, "test-sorted")
+    target = read_target(spark, str(data_dir / "odd"))
+    # A third of the rows share one id, so the id's rows must spread over files.
+    copies = F.explode(F.sequence(F.lit(1), F.lit(target.count() // 2)))
+    hot = target.limit(1).withColumn("_copy", copies).drop("_copy")
+    rows = target.unionByName(hot).repartition(7)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # small data, many files
+    try:
+        write_sorted(rows, f"{run}/sorted", schemas.TARGET)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    ranges = []
+    for path in sorted(glob.glob(f"{run.removeprefix('file:')}/sorted/*.parquet")):
+        ids = pq.read_table(path, columns=["id"]).column("id").to_pylist()
+        if ids:
+            assert ids == sorted(ids)
+            ranges.append((ids[0], ids[-1]))
+    ranges.sort()
+    for (_, high), (low, _) in zip(ranges, ranges[1:]):
+        assert high <= low
+    assert len(ranges) > 1
+    assert ParquetTable(f"{run}/sorted", schemas.TARGET).read(spark).count() == rows.count()

@@ -53,3 +53,23 @@ def test_generated_houses_pass_domain_checks(spark):
     houses = generate_houses(spark, persons, 2000, 9, 1, START)
     assert house_domain_violations(houses).count() == 0
     assert dangling_references(houses, persons, "owner_id").count() == 0
+
+
+def test_streamed_feed_equals_the_batch_feed(spark):
+    from sluice.session import new_run_folder
+    from sluice.synth.feed import feed_streams
+
+    run = new_run_folder(spark, "test-feed-stream")
+    _, houses_stream = feed_streams(spark, 3, 100, 5000, START)
+    for _ in range(2):  # each run adds the next cycle
+        query = (
+            houses_stream.writeStream.format("parquet")
+            .option("path", f"{run}/houses")
+            .option("checkpointLocation", f"{run}/checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+    streamed = spark.read.parquet(f"{run}/houses")
+    _, batch = generate_batches(spark, 2, 3, 100, 5000, START)
+    assert multiset(streamed.collect()) == multiset(batch.collect())
