@@ -142,10 +142,14 @@ def dangling_references(child: DataFrame, parent: DataFrame, fk: str, key: str =
     )
 
 
-def orphan_keys(df: DataFrame, reference: DataFrame, key: str = "id") -> DataFrame:
-    """Distinct keys of ``df`` absent from ``reference``, with ``row_count`` in ``df``."""
+def orphan_keys(df: DataFrame, known: DataFrame, key: str = "id") -> DataFrame:
+    """Distinct keys of ``df`` absent from ``known``, with ``row_count`` in ``df``.
+
+    Both sides are reduced to one row per key first, so they meet in the join
+    already partitioned alike.
+    """
     counted = df.groupBy(key).agg(F.count(F.lit(1)).alias("row_count"))
-    return counted.join(reference.select(key).distinct(), key, "left_anti")
+    return counted.join(known.select(key).distinct(), key, "left_anti")
 
 
 def _violations(df: DataFrame, rules: dict) -> DataFrame:
