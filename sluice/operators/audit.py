@@ -6,6 +6,8 @@ when telling rows apart.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,17 +71,14 @@ GROUP BY d.run_date
 
 
 def audit_row(
-    spark: SparkSession, existing: int, new: int, old: int, total: int
+    spark: SparkSession, existing: int, new: int, old: int, total: int, at: dt.datetime | None = None
 ) -> DataFrame:
-    """One audit row stamped with the current time; counts widened to 64 bits."""
-    counts = spark.createDataFrame(
-        [(existing, new, old, total)],
-        "existing_rows_in_clickhouse bigint, new_rows_to_insert bigint, "
-        "old_rows_in_clickhouse bigint, total_rows_in_postgres bigint",
-    )
-    return counts.select(F.current_timestamp().alias("timestamp"), *COUNT_COLUMNS).select(
-        [F.col(f.name).cast(f.dataType) for f in AUDIT.fields]
-    )
+    """One audit row stamped ``at`` (default: now, read once, so every read of the row agrees).
+
+    Counts are widened to 64 bits.
+    """
+    stamp = at or dt.datetime.now(dt.timezone.utc)
+    return spark.createDataFrame([(stamp, existing, new, old, total)], AUDIT)
 
 
 def audit_consistency(audit: DataFrame) -> DataFrame:

@@ -153,10 +153,7 @@ class IncrementalLoad:
             self.target.append(conform_to_target(staged))
         if quarantined > 0:
             self.quarantine.append(misfits(staged))
-        row = audit_row(self.spark, existing, new, seen["old"], seen["total"])
-        row_path = f"{self.work_folder}/audit_row"
-        row.write.mode("errorifexists").parquet(row_path)
-        written_row = read_declared(self.spark, row_path, schemas.AUDIT)
+        written_row = audit_row(self.spark, existing, new, seen["old"], seen["total"])
         self.audit.append(written_row)
         return LoadResult(
             rows=staged,
