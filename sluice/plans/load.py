@@ -73,10 +73,6 @@ class IncrementalLoad:
     work_folder: str
     dedupe: bool = False
 
-    def ensure_tables(self) -> None:
-        self.target.ensure(self.spark)
-        self.audit.ensure(self.spark)
-
     def handled_keys(self, target_rows: DataFrame) -> DataFrame:
         """Ids a load must not append again: those in the target and those an earlier load set aside.
 
@@ -142,8 +138,8 @@ class IncrementalLoad:
         return staged, seen.get, written.get
 
     def run(self, houses: DataFrame, persons: DataFrame) -> LoadResult:
-        self.ensure_tables()
-        target_rows = self.target.read(self.spark)
+        target_rows = self.target.open(self.spark)
+        self.audit.ensure(self.spark)
         existing = distinct_key_count(target_rows).first()[0]
         set_aside = self.quarantine.read_or_none(self.spark)
         handled = existing + (set_aside.count() if set_aside is not None else 0)

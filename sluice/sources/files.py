@@ -141,6 +141,14 @@ class ParquetTable:
         spark.createDataFrame([], self.schema).write.mode("ignore").parquet(self.path)
         return True
 
+    def open(self, spark: SparkSession) -> DataFrame:
+        """The table's rows, creating it empty first when no part exists (``ensure`` and ``read`` in one)."""
+        df = self.read_or_none(spark)
+        if df is not None:
+            return df
+        self.ensure(spark)
+        return self.read(spark)
+
     def append(self, df: DataFrame) -> None:
         """Append rows matched to the table's columns by name, in its types."""
         require_columns(df, self.schema)
