@@ -5,9 +5,10 @@ One run:
 1. make sure the target and audit tables exist (created empty when absent; a
    read error is never taken for absence);
 2. count the target's distinct ids (the audit's "existing" figure);
-3. flag each complete houses row by whether the target holds its id, enrich
-   the new ones with the owner's name and stage them as Parquet in the run's
-   work folder; candidate and old counts are observed during that same write;
+3. find the ids of complete houses rows that the target lacks, shuffling ids
+   only (candidate and old counts are observed on the way), then keep the rows
+   carrying those ids, enrich them with the owner's name and stage them as
+   Parquet in the run's work folder;
 4. append the staged rows that fit the target's types, by column name, and put
    the others in a quarantine table;
 5. only then append one audit row.
@@ -34,7 +35,7 @@ from sluice.operators.audit import audit_row
 from sluice.operators.cleaning import clean_houses
 from sluice.operators.conform import conform_to_target, fits_target, misfits
 from sluice.operators.enrich import add_owner_name, owner_full_names
-from sluice.operators.joins import fits_broadcast, keyed_text_bytes, text_size
+from sluice.operators.joins import broadcast_if_measured_small, key_set_bytes, keyed_text_bytes, text_size
 from sluice.operators.keys import LOADED_FLAG, flag_loaded
 from sluice.operators.metrics import distinct_key_count
 from sluice.sources.files import ParquetTable, read_declared
@@ -93,39 +94,52 @@ class IncrementalLoad:
         size = keyed_text_bytes(measured.get["rows"], measured.get["text"])
         return self.spark.read.parquet(path), size
 
+    def find_new_ids(
+        self, candidates: DataFrame, target_rows: DataFrame, handled_count: int | None = None
+    ) -> tuple[DataFrame, dict]:
+        """Write the ids of candidates the target lacks to the work folder; return them and the counts.
+
+        Only ids cross the network: candidates are reduced map-side to one row
+        per id with its row count, and those rows meet the handled ids (broadcast
+        when their measured count allows). ``total`` and ``old`` count rows,
+        copies included; ``new_ids`` counts ids.
+        """
+        per_id = candidates.groupBy("id").agg(F.count(F.lit(1)).alias("_rows"))
+        seen = Observation("candidates")
+        flagged = flag_loaded(per_id, self.handled_keys(target_rows), key_count=handled_count).observe(
+            seen,
+            F.coalesce(F.sum("_rows"), F.lit(0)).alias("total"),
+            F.coalesce(F.sum(F.when(F.col(LOADED_FLAG), F.col("_rows"))), F.lit(0)).alias("old"),
+            F.count_if(~F.col(LOADED_FLAG)).alias("new_ids"),
+        )
+        path = f"{self.work_folder}/new_ids"
+        flagged.where(~F.col(LOADED_FLAG)).select("id").write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path), seen.get
+
     def stage_new_rows(
         self, houses: DataFrame, persons: DataFrame, target_rows: DataFrame, handled_count: int | None = None
     ):
         """Write the new, enriched rows to the work folder; return them with the observed counts.
 
-        ``handled_count`` bounds the number of handled ids; with it the id set
-        and the owner names are broadcast when their measured sizes allow.
+        Two passes over the houses, so that the full rows never shuffle for the
+        id test: the first finds the new ids (``find_new_ids``), the second keeps
+        the rows carrying them, with the id set broadcast when its measured size
+        allows (in the steady state few ids are new). ``handled_count`` bounds the
+        number of handled ids; the owner names are broadcast when their measured
+        size allows.
 
         Counts are observed only in a job's final stage: Spark applies metric
         updates of a re-executed shuffle-map task again, but those of a final
-        stage once per partition, so a lost executor cannot inflate them. When
-        the names are too large to broadcast, their join needs a shuffle after
-        the id test, so the new rows are first written as they are (the id test
-        and its counts then sit in that job's final stage) and enriched in a
-        second job.
+        stage once per partition, so a lost executor cannot inflate them.
         """
         candidates = clean_houses(houses)
-        if self.dedupe:
-            candidates = candidates.distinct()
         names, names_bytes = self.stage_owner_names(persons)
-        seen = Observation("candidates")
-        flagged = flag_loaded(
-            candidates, self.handled_keys(target_rows), key_count=handled_count
-        ).observe(
-            seen,
-            F.count(F.lit(1)).alias("total"),
-            F.count_if(F.col(LOADED_FLAG)).alias("old"),
-        )
-        new = flagged.where(~F.col(LOADED_FLAG)).drop(LOADED_FLAG)
-        if not fits_broadcast(names_bytes):
-            unenriched_path = f"{self.work_folder}/new_rows_unenriched"
-            new.write.mode("errorifexists").parquet(unenriched_path)
-            new = self.spark.read.parquet(unenriched_path)
+        tested = candidates.distinct() if self.dedupe else candidates
+        new_ids, seen = self.find_new_ids(tested, target_rows, handled_count)
+        ids = broadcast_if_measured_small(new_ids, key_set_bytes(seen["new_ids"]))
+        new = candidates.join(ids, "id", "left_semi")
+        if self.dedupe:
+            new = new.distinct()
         enriched = add_owner_name(new, names, names_bytes=names_bytes).select(*schemas.ENRICHED_COLUMNS)
         staged_path = f"{self.work_folder}/new_rows"
         written = Observation("new_rows")
@@ -135,7 +149,7 @@ class IncrementalLoad:
             F.count_if(~fits_target()).alias("misfits"),
         ).write.mode("errorifexists").parquet(staged_path)
         staged = read_declared(self.spark, staged_path, schemas.ENRICHED)
-        return staged, seen.get, written.get
+        return staged, seen, written.get
 
     def run(self, houses: DataFrame, persons: DataFrame) -> LoadResult:
         target_rows = self.target.open(self.spark)
