@@ -89,8 +89,8 @@ def audit_append(spark: SparkSession, folder: str) -> DataFrame:
 def load_gauges(spark: SparkSession, folder: str) -> DataFrame:
     """The load's four last-value gauges, kept as a one-row table that stays readable after the run."""
     run = new_run_folder(spark, "load_gauges")
-    houses, persons = read_houses(spark, folder), read_persons(spark, folder)
-    gauges_of(houses, target_table(folder).read(spark)).write.parquet(f"{run}/gauges")
+    # Enrichment keeps one row per candidate, so the counts need no persons join.
+    gauges_of(read_houses(spark, folder), target_table(folder).read(spark)).write.parquet(f"{run}/gauges")
     return spark.read.parquet(f"{run}/gauges")
 
 
