@@ -21,9 +21,8 @@ def norm(value):
     if isinstance(value, int):
         return value
     if isinstance(value, dt.datetime):
-        if value.tzinfo is None:
-            value = value.replace(tzinfo=dt.timezone.utc)
-        return int(value.timestamp() * 1_000_000)
+        # Naive values are local wall-clock times of this process (as PySpark returns them).
+        return round(value.timestamp() * 1_000_000)
     if isinstance(value, dt.date):
         return value.isoformat()
     if isinstance(value, (list, tuple)):
