@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -83,7 +83,15 @@ def any_of(conditions: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, conditions)
 
 
-def rule_names(rules: dict[str, Column]) -> Column:
-    """Array of the names whose condition is true; NULL conditions count as not broken."""
-    flags = [F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules.items()]
-    return F.filter(F.array(*flags), lambda x: x.isNotNull())
+def rule_flags(rules: dict[str, Column]) -> Column:
+    """Array holding each name whose condition is true and NULL for the others.
+
+    Exploding it and dropping the NULLs gives one row per broken rule; unlike an
+    array ``filter`` with a lambda, that stays inside generated code.
+    """
+    return F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules.items()])
+
+
+def broken_rules(df: DataFrame, rules: dict[str, Column], keep: list, name: str = "rule") -> DataFrame:
+    """One row per (row of ``df``, true condition): the ``keep`` columns plus ``name``."""
+    return df.select(*keep, F.explode(rule_flags(rules)).alias(name)).where(F.col(name).isNotNull())

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.functions.columns import rule_names, utc_date
+from sluice.functions.columns import broken_rules, utc_date
 from sluice.schemas import AUDIT
 
 COUNT_COLUMNS = [
@@ -96,9 +96,8 @@ def audit_consistency(audit: DataFrame) -> DataFrame:
         "replayed": F.col("copies") > 1,
     }
     distinct_rows = audit.groupBy(*audit.columns).agg(F.count(F.lit(1)).alias("copies"))
-    return distinct_rows.select(
-        *audit.columns, F.explode(rule_names(rules)).alias("rule"), F.col("copies").cast("bigint")
-    )
+    flagged = broken_rules(distinct_rows, rules, [*audit.columns, "copies"])
+    return flagged.select(*audit.columns, "rule", F.col("copies").cast("bigint"))
 
 
 def audit_daily_summary(audit: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions.birthplace import parse_point
-from sluice.functions.columns import ascii_digits, fits_int32, rule_names, utc_year
+from sluice.functions.columns import ascii_digits, broken_rules, fits_int32, utc_year
 
 # Houses ids carried by two or more rows.
 DUPLICATE_HOUSE_IDS_SQL = (
@@ -153,7 +153,7 @@ def orphan_keys(df: DataFrame, known: DataFrame, key: str = "id") -> DataFrame:
 
 
 def _violations(df: DataFrame, rules: dict) -> DataFrame:
-    return df.select("id", F.explode(rule_names(rules)).alias("rule")).distinct()
+    return broken_rules(df, rules, ["id"]).distinct()
 
 
 def house_domain_violations(houses: DataFrame) -> DataFrame:

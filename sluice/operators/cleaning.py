@@ -82,8 +82,12 @@ def clean_houses(houses: DataFrame) -> DataFrame:
 
 
 def with_reasons(df: DataFrame) -> DataFrame:
-    """Rows that cleaning would drop, with ``reasons``: their NULL or NaN columns in table order."""
-    return df.withColumn("reasons", incomplete_columns(df.schema)).where(F.size("reasons") > 0)
+    """Rows that cleaning would drop, with ``reasons``: their NULL or NaN columns in table order.
+
+    Rows are tested with the plain completeness predicate first, so the reason
+    array is built only for the few incomplete rows.
+    """
+    return df.where(~complete_row(df.schema)).withColumn("reasons", incomplete_columns(df.schema))
 
 
 def quarantine_houses(houses: DataFrame) -> DataFrame:

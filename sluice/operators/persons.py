@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.functions.birthplace import pack_point, parse_point
+from sluice.functions.columns import broken_rules
 from sluice.operators.enrich import owner_full_names
 from sluice.operators.selection import ENRICH_HOUSES_SQL
 
@@ -94,9 +95,4 @@ def owner_name_issues(clean: DataFrame, persons: DataFrame) -> DataFrame:
         "padded": name.rlike("(?U)^\\s|\\s$"),
         "not_nfc": F.col("_not_nfc"),
     }
-    flags = [F.when(F.coalesce(c, F.lit(False)), F.lit(k)) for k, c in issues.items()]
-    return enriched.select(
-        "id",
-        F.explode(F.filter(F.array(*flags), lambda x: x.isNotNull())).alias("issue"),
-        "person_id",
-    )
+    return broken_rules(enriched, issues, ["id", "person_id"], name="issue").select("id", "issue", "person_id")
