@@ -116,6 +116,12 @@ def duplicate_keys(df: DataFrame, key: str = "id") -> DataFrame:
     )
 
 
+def split_duplicate_keys(df: DataFrame, key: str = "id") -> tuple[DataFrame, DataFrame]:
+    """``(kept, set_aside)``: rows whose key occurs once, and rows whose key occurs more than once."""
+    repeated = duplicate_keys(df, key).select(key)
+    return df.join(repeated, key, "left_anti"), df.join(repeated, key, "left_semi")
+
+
 def shared_values(df: DataFrame, value: str, key: str, out: str) -> DataFrame:
     """Non-NULL ``value``s held by two or more distinct ``key``s, with those keys sorted in ``out``.
 

@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 
 from sluice import schemas
 from sluice.operators.audit import audit_row
+from sluice.operators.checks import duplicate_keys, raise_if_any, split_duplicate_keys
 from sluice.operators.cleaning import clean_houses
 from sluice.operators.conform import conform_to_target, fits_target, misfits
 from sluice.operators.enrich import add_owner_name, owner_full_names
@@ -65,6 +66,12 @@ class IncrementalLoad:
     ``work_folder`` must be unique to the run and on storage every executor
     reaches; the staged rows stay there. With ``dedupe`` repeated deliveries of
     a row are appended once and counted once.
+
+    ``repeated_persons`` says what to do with persons ids that occur in more
+    than one row: ``"collapse"`` keeps one row per id (a person delivered twice
+    must not double a house), ``"fail"`` raises ``ConstraintViolation`` before
+    anything is written, ``"set_aside"`` writes those persons rows to the work
+    folder and enriches without them.
     """
 
     spark: SparkSession
@@ -73,6 +80,7 @@ class IncrementalLoad:
     quarantine: ParquetTable
     work_folder: str
     dedupe: bool = False
+    repeated_persons: str = "collapse"
 
     def handled_keys(self, target_rows: DataFrame) -> DataFrame:
         """Ids a load must not append again: those in the target and those an earlier load set aside.
@@ -84,8 +92,22 @@ class IncrementalLoad:
         set_aside = self.quarantine.read_or_none(self.spark)
         return keys if set_aside is None else keys.unionByName(set_aside.select("id"))
 
+    def usable_persons(self, persons: DataFrame) -> DataFrame:
+        """Persons after applying the ``repeated_persons`` policy."""
+        if self.repeated_persons == "collapse":
+            return persons
+        if self.repeated_persons == "fail":
+            raise_if_any(duplicate_keys(persons), "persons ids occur in more than one row")
+            return persons
+        if self.repeated_persons == "set_aside":
+            kept, set_aside = split_duplicate_keys(persons)
+            set_aside.write.mode("errorifexists").parquet(f"{self.work_folder}/persons_set_aside")
+            return kept
+        raise ValueError(f"unknown repeated_persons policy {self.repeated_persons!r}")
+
     def stage_owner_names(self, persons: DataFrame) -> tuple[DataFrame, int]:
         """Owner names (one row per person id) staged in the work folder, with their measured size."""
+        persons = self.usable_persons(persons)
         path = f"{self.work_folder}/owner_names"
         measured = Observation("owner_names")
         owner_full_names(persons).select("id", "full_name").observe(

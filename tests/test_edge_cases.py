@@ -202,3 +202,23 @@ def test_sorted_write_gives_files_with_disjoint_id_ranges(spark, data_dir):
         assert high <= low
     assert len(ranges) > 1
     assert ParquetTable(f"{run}/sorted", schemas.TARGET).read(spark).count() == rows.count()
+
+
+def test_repeated_persons_fail_or_are_set_aside_as_chosen(spark):
+    from sluice.operators.checks import ConstraintViolation
+
+    houses = houses_df(spark, [house(1, owner=1), house(2, owner=2)])
+    persons = persons_df(spark, [(1, "a", "b"), (1, "a", "b"), (2, "c", None)])
+    with pytest.raises(ConstraintViolation):
+        run = new_run_folder(spark, "test-persons-fail")
+        load = _load(spark, run)
+        load.repeated_persons = "fail"
+        load.run(houses, persons)
+    assert ParquetTable(f"{run}/target", schemas.TARGET).read_or_none(spark).count() == 0
+    run = new_run_folder(spark, "test-persons-aside")
+    load = _load(spark, run)
+    load.repeated_persons = "set_aside"
+    result = load.run(houses, persons)
+    names = dict((r["id"], r["owner_full_name"]) for r in result.rows.collect())
+    assert names == {1: None, 2: "c"}
+    assert spark.read.parquet(f"{load.work_folder}/persons_set_aside").count() == 2
