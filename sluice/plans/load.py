@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 from sluice import schemas
 from sluice.operators.audit import audit_row
 from sluice.operators.checks import duplicate_keys, raise_if_any, split_duplicate_keys
-from sluice.operators.cleaning import clean_houses
+from sluice.operators.cleaning import clean_houses, with_reasons
 from sluice.operators.conform import conform_to_target, fits_target, misfits
 from sluice.operators.enrich import add_owner_name, owner_full_names
 from sluice.operators.joins import broadcast_if_measured_small, key_set_bytes, keyed_text_bytes, text_size
@@ -67,6 +67,10 @@ class IncrementalLoad:
     reaches; the staged rows stay there. With ``dedupe`` repeated deliveries of
     a row are appended once and counted once.
 
+    With ``incomplete`` the houses rows that cleaning drops are written there
+    with their reasons (an extra pass over the houses) before the load goes on
+    with the rest.
+
     ``repeated_persons`` says what to do with persons ids that occur in more
     than one row: ``"collapse"`` keeps one row per id (a person delivered twice
     must not double a house), ``"fail"`` raises ``ConstraintViolation`` before
@@ -81,6 +85,7 @@ class IncrementalLoad:
     work_folder: str
     dedupe: bool = False
     repeated_persons: str = "collapse"
+    incomplete: ParquetTable | None = None
 
     def handled_keys(self, target_rows: DataFrame) -> DataFrame:
         """Ids a load must not append again: those in the target and those an earlier load set aside.
@@ -174,6 +179,8 @@ class IncrementalLoad:
         return staged, seen, written.get
 
     def run(self, houses: DataFrame, persons: DataFrame) -> LoadResult:
+        if self.incomplete is not None:
+            self.incomplete.append(with_reasons(houses))
         target_rows = self.target.open(self.spark)
         self.audit.ensure(self.spark)
         existing = distinct_key_count(target_rows).first()[0]

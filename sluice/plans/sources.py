@@ -16,9 +16,6 @@ from sluice.session import new_run_folder
 from sluice.sources.files import ParquetTable
 from sluice.sources.tables import read_houses, read_persons
 
-HOUSES_QUARANTINE = T.StructType(
-    schemas.HOUSES.fields + [T.StructField("reasons", T.ArrayType(T.StringType()))]
-)
 
 
 def scan_houses(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,7 +36,7 @@ def clean_houses(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_houses(spark: SparkSession, folder: str) -> DataFrame:
     """Write the houses rows cleaning drops, with their reasons, to a quarantine table; return ``id, reasons``."""
     run = new_run_folder(spark, "quarantine_houses")
-    table = ParquetTable(f"{run}/houses_quarantine", HOUSES_QUARANTINE)
+    table = ParquetTable(f"{run}/houses_quarantine", schemas.HOUSES_QUARANTINE)
     table.append(with_reasons(read_houses(spark, folder)))
     return table.read(spark).select("id", "reasons")
 

@@ -21,7 +21,7 @@ from sluice.operators.selection import NEW_HOUSES_CTE, select_new_houses
 from sluice.plans.load import IncrementalLoad, LoadResult, quarantine_table
 from sluice.session import new_run_folder
 from sluice.sources.files import ParquetTable, read_declared
-from sluice.sources.sinks import write_sorted
+from sluice.sources.sinks import compact, write_sorted
 from sluice.sources.tables import (
     audit_table,
     continued_audit,
@@ -140,6 +140,5 @@ def dedupe_target(spark: SparkSession, folder: str) -> DataFrame:
     (see ``sluice.sources.sinks.publish``), so none sees a partly replaced target.
     """
     run = new_run_folder(spark, "dedupe_target")
-    path = f"{run}/loaded_houses"
-    write_sorted(target_table(folder).read(spark).distinct(), path, schemas.TARGET)
-    return ParquetTable(path, schemas.TARGET).read(spark)
+    compact(spark, target_table(folder).read(spark), f"{run}/loaded_houses", schemas.TARGET)
+    return ParquetTable(f"{run}/loaded_houses", schemas.TARGET).read(spark)

@@ -77,3 +77,6 @@ PERSONS_COLUMNS = PERSONS.fieldNames()
 TARGET_COLUMNS = TARGET.fieldNames()
 ENRICHED_COLUMNS = ENRICHED.fieldNames()
 AUDIT_COLUMNS = AUDIT.fieldNames()
+
+# Houses rows set aside by cleaning, with the columns that made them incomplete.
+HOUSES_QUARANTINE = T.StructType(HOUSES.fields + [T.StructField("reasons", T.ArrayType(T.StringType()))])

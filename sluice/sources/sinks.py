@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sluice.sources.files import require_columns
-from pyspark.sql import types as T
 
 
 def sort_by_key(df: DataFrame, key: str = "id", seed: int = 11) -> DataFrame:
@@ -46,3 +46,17 @@ def publish(spark: SparkSession, table_name: str, path: str) -> None:
         spark.catalog.refreshTable(table_name)
     else:
         spark.catalog.createTable(table_name, path=path, source="parquet")
+
+
+def compact(
+    spark: SparkSession, rows: DataFrame, new_path: str, schema: T.StructType, table_name: str | None = None
+) -> DataFrame:
+    """Write ``rows`` made distinct and sorted by id as a new version at ``new_path``; return it.
+
+    The old version is left in place until readers move: with ``table_name`` the
+    catalog table is pointed at the new version in one metadata update.
+    """
+    write_sorted(rows.distinct(), new_path, schema)
+    if table_name is not None:
+        publish(spark, table_name, new_path)
+    return spark.read.schema(schema).parquet(new_path)

@@ -222,3 +222,27 @@ def test_repeated_persons_fail_or_are_set_aside_as_chosen(spark):
     names = dict((r["id"], r["owner_full_name"]) for r in result.rows.collect())
     assert names == {1: None, 2: "c"}
     assert spark.read.parquet(f"{load.work_folder}/persons_set_aside").count() == 2
+
+
+def test_load_can_set_incomplete_houses_aside(spark):
+    run = new_run_folder(spark, "test-incomplete")
+    load = _load(spark, run)
+    load.incomplete = ParquetTable(f"{run}/incomplete", schemas.HOUSES_QUARANTINE)
+    houses = houses_df(spark, [house(1), house(2, owner=None), house(3, bathroom=float("nan"))])
+    result = load.run(houses, persons_df(spark, [(1, "a", "b")]))
+    assert result.total == 1
+    aside = {r["id"]: r["reasons"] for r in load.incomplete.read(spark).collect()}
+    assert aside == {2: ["owner_id"], 3: ["number_of_bathroom"]}
+
+
+def test_compaction_publishes_a_new_version(spark):
+    from sluice.sources.sinks import compact
+
+    run = new_run_folder(spark, "test-compact")
+    rows = clean_houses(houses_df(spark, [house(2), house(1), house(1)])).withColumn("owner_full_name", F.lit("x"))
+    first = compact(spark, conform_to_target(rows), f"{run}/v1", schemas.TARGET, table_name="compacted_target")
+    assert sorted(r["id"] for r in first.collect()) == [1, 2]
+    extra = conform_to_target(clean_houses(houses_df(spark, [house(3)])).withColumn("owner_full_name", F.lit("y")))
+    compact(spark, first.unionByName(extra), f"{run}/v2", schemas.TARGET, table_name="compacted_target")
+    assert sorted(r["id"] for r in spark.table("compacted_target").collect()) == [1, 2, 3]
+    spark.sql("DROP TABLE compacted_target")
