@@ -126,3 +126,34 @@ def test_approximate_key_count_within_five_percent(spark, data_dir):
         assert abs(estimate - exact) <= 0.05 * exact
         doubled = approx_key_count(target.unionByName(target)).first()[0]
         assert abs(doubled - exact) <= 0.05 * exact
+
+
+def test_audit_row_agrees_with_the_load_counts(spark, data_dir):
+    from sluice.plans import reports, warehouse
+
+    for name in ("sf0.001", "odd"):
+        folder = str(data_dir / name)
+        expected = reports.load_metrics(spark, folder).first()
+        row = warehouse.audit_append(spark, folder).first()
+        assert row["existing_rows_in_clickhouse"] == expected["target_keys"]
+        assert row["new_rows_to_insert"] == expected["new"]
+        assert row["old_rows_in_clickhouse"] == expected["old"]
+        assert row["total_rows_in_postgres"] == expected["total"]
+
+
+def test_packed_birthplaces_parse_back_to_rounded_coordinates(spark, data_dir):
+    from sluice.plans import sources
+
+    for name in ("sf0.001", "odd"):
+        folder = str(data_dir / name)
+        parsed = sources.parse_birthplace(spark, folder)
+        packed = sources.pack_birthplace(spark, folder)
+        both = parsed.where(F.col("lat").isNotNull() & F.col("long").isNotNull())
+        assert packed.count() == both.count()
+        again = packed.select("id", parse_point(F.col("place_of_birth")).alias("p")).join(both, "id")
+        mismatched = again.where(
+            (F.col("p.lat") != F.round("lat", 8)) | (F.col("p.long") != F.round("long", 8))
+        )
+        assert mismatched.count() == 0
+        text = packed.first()["place_of_birth"]
+        assert text.startswith('{"lat":') and '"long":' in text
