@@ -214,7 +214,7 @@ def test_repeated_persons_fail_or_are_set_aside_as_chosen(spark):
         load = _load(spark, run)
         load.repeated_persons = "fail"
         load.run(houses, persons)
-    assert ParquetTable(f"{run}/target", schemas.TARGET).read_or_none(spark).count() == 0
+    assert ParquetTable(f"{run}/target", schemas.TARGET).read_or_none(spark) is None  # nothing written
     run = new_run_folder(spark, "test-persons-aside")
     load = _load(spark, run)
     load.repeated_persons = "set_aside"
