@@ -39,7 +39,12 @@ from sluice.sources.tables import continued_target, read_persons
 
 
 def stream_path(path: str) -> str:
-    """A glob matching exactly ``path``: the file stream source lists a glob's matches, file or folder."""
+    """A glob matching exactly ``path``: the file stream source lists a glob's matches, file or folder.
+
+    A path that already is a glob is returned unchanged.
+    """
+    if any(ch in path for ch in "*?[{"):
+        return path
     return f"{path[:-1]}[{path[-1]}]"
 
 
@@ -89,17 +94,25 @@ class StreamingLoad:
             distinct_key_count(self.target.read(self.spark)).write.mode("overwrite").parquet(start_path)
         self.start_keys = self.spark.read.parquet(start_path).first()[0]
 
-    def _existing_before(self, batch_id: int) -> int:
+    def _rows_before(self, path: str, batch_id: int) -> int:
+        """Rows an earlier micro-batch wrote under ``path`` (partitioned by ``batch_id``)."""
         try:
-            earlier = self.spark.read.parquet(self.audit_path).where(F.col("batch_id") < batch_id)
+            rows = self.spark.read.parquet(path)
         except AnalysisException as exc:
             if is_path_missing(exc):
-                return self.start_keys
+                return 0
             raise
-        last = earlier.orderBy(F.col("batch_id").desc()).limit(1).collect()
-        if not last:
-            return self.start_keys
-        return last[0]["existing_rows_in_clickhouse"] + last[0]["new_rows_to_insert"]
+        return rows.where(F.col("batch_id") < batch_id).count()
+
+    def _existing_before(self, batch_id: int) -> int:
+        """Distinct target ids before ``batch_id``: those at start plus the rows earlier batches stored.
+
+        Each batch stages one row per new id; the ones set aside never reached the
+        target. Only the stream's own small logs are read, not the target.
+        """
+        taken = self._rows_before(self.appended_path, batch_id)
+        set_aside = self._rows_before(self.quarantine_path, batch_id)
+        return self.start_keys + taken - set_aside
 
     def _target_keys_between(self, low, high) -> DataFrame:
         return self.target.read(self.spark).where(F.col("id").between(low, high)).select("id")
@@ -113,7 +126,7 @@ class StreamingLoad:
             if is_path_missing(exc):
                 return keys
             raise
-        earlier = taken.where((F.col("batch_id") != batch_id) & F.col("id").between(low, high))
+        earlier = taken.where((F.col("batch_id") < batch_id) & F.col("id").between(low, high))
         return keys.unionByName(earlier.select("id"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

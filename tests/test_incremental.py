@@ -148,3 +148,21 @@ def test_load_without_broadcasts_gives_the_same_rows_and_counts(spark, data_dir,
 
     assert counts(with_broadcasts) == counts(shuffled)
     assert multiset(with_broadcasts.rows.collect()) == multiset(shuffled.rows.collect())
+
+
+def test_stream_audit_counts_ids_the_target_holds(spark, data_dir):
+    folder = str(data_dir / "odd")
+    run = new_run_folder(spark, "test-stream-audit")
+    houses = read_houses(spark, folder)
+    for part in range(3):
+        houses.where(F.col("id") % 3 == part).coalesce(1).write.mode("append").parquet(f"{run}/houses_in")
+    load = StreamingLoad(spark, continued_target(folder, run), run)
+    run_to_end(load, f"{run}/houses_in", read_persons(spark, folder), max_files_per_trigger=1)
+    target = continued_target(folder, run).read(spark)
+    audits = load.audit().orderBy("batch_id").collect()
+    assert len(audits) > 1
+    last = audits[-1]
+    stored_before_last = target.select("id").distinct().count() - (
+        last["new_rows_to_insert"] - spark.read.parquet(f"{run}/quarantine").where(f"batch_id = {last['batch_id']}").count()
+    )
+    assert last["existing_rows_in_clickhouse"] == stored_before_last
