@@ -104,6 +104,7 @@ class ChunkedBackfill:
     def run(self, houses: DataFrame, persons: DataFrame) -> DataFrame:
         self.target.ensure(self.spark)
         self.audit.ensure(self.spark)
+        self.ledger.ensure(self.spark)
         done = self._committed()
         target_rows = self.target.read(self.spark)
         keys_before = distinct_key_count(target_rows).first()[0]

@@ -166,3 +166,34 @@ def test_stream_audit_counts_ids_the_target_holds(spark, data_dir):
         last["new_rows_to_insert"] - spark.read.parquet(f"{run}/quarantine").where(f"batch_id = {last['batch_id']}").count()
     )
     assert last["existing_rows_in_clickhouse"] == stored_before_last
+
+
+def test_backfill_and_load_of_no_houses_write_nothing_but_their_records(spark, data_dir):
+    from sluice.plans.load import IncrementalLoad
+
+    folder = str(data_dir / "sf0.001")
+    run = new_run_folder(spark, "test-empty")
+    empty = read_houses(spark, folder).limit(0)
+    ledger = backfill.ChunkedBackfill(
+        spark,
+        target=continued_target(folder, run),
+        audit=ParquetTable(f"{run}/audit", schemas.AUDIT),
+        quarantine=quarantine_table(run),
+        ledger=backfill._ledger(run, "load_date", "date"),
+        work_folder=f"{run}/work",
+        chunk_of=backfill.utc_date(F.col("time_stamp")),
+        chunk_name="load_date",
+    ).run(empty, read_persons(spark, folder))
+    assert ledger.count() == 0
+    assert continued_target(folder, run).read(spark).count() == read_target(spark, folder).count()
+    load = IncrementalLoad(
+        spark,
+        target=ParquetTable(f"{run}/fresh_target", schemas.TARGET),
+        audit=ParquetTable(f"{run}/fresh_audit", schemas.AUDIT),
+        quarantine=quarantine_table(run),
+        work_folder=f"{run}/load-work",
+    )
+    result = load.run(empty, read_persons(spark, folder))
+    assert (result.total, result.new, result.old, result.existing) == (0, 0, 0, 0)
+    assert result.rows.count() == 0
+    assert ParquetTable(f"{run}/fresh_audit", schemas.AUDIT).read(spark).count() == 1
