@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.birthplace import parse_point
 from sluice.functions.columns import ascii_digits, broken_rules, fits_int32, utc_year
+from sluice.operators.keys import Key, key_columns
 
 # Houses ids carried by two or more rows.
 DUPLICATE_HOUSE_IDS_SQL = (
@@ -107,19 +108,20 @@ def raise_if_any(violations: DataFrame, what: str) -> DataFrame:
     return violations
 
 
-def duplicate_keys(df: DataFrame, key: str = "id") -> DataFrame:
-    """Keys carried by two or more rows, with ``row_count`` (exact copies count separately)."""
+def duplicate_keys(df: DataFrame, key: Key = "id") -> DataFrame:
+    """Keys (one column or several) carried by two or more rows, with ``row_count``; copies count separately."""
     return (
-        df.groupBy(key)
+        df.groupBy(*key_columns(key))
         .agg(F.count(F.lit(1)).alias("row_count"))
         .where(F.col("row_count") > 1)
     )
 
 
-def split_duplicate_keys(df: DataFrame, key: str = "id") -> tuple[DataFrame, DataFrame]:
+def split_duplicate_keys(df: DataFrame, key: Key = "id") -> tuple[DataFrame, DataFrame]:
     """``(kept, set_aside)``: rows whose key occurs once, and rows whose key occurs more than once."""
-    repeated = duplicate_keys(df, key).select(key)
-    return df.join(repeated, key, "left_anti"), df.join(repeated, key, "left_semi")
+    columns = key_columns(key)
+    repeated = duplicate_keys(df, columns).select(*columns)
+    return df.join(repeated, columns, "left_anti"), df.join(repeated, columns, "left_semi")
 
 
 def shared_values(df: DataFrame, value: str, key: str, out: str) -> DataFrame:
@@ -148,14 +150,15 @@ def dangling_references(child: DataFrame, parent: DataFrame, fk: str, key: str =
     )
 
 
-def orphan_keys(df: DataFrame, known: DataFrame, key: str = "id") -> DataFrame:
+def orphan_keys(df: DataFrame, known: DataFrame, key: Key = "id") -> DataFrame:
     """Distinct keys of ``df`` absent from ``known``, with ``row_count`` in ``df``.
 
     Both sides are reduced to one row per key first, so they meet in the join
     already partitioned alike.
     """
-    counted = df.groupBy(key).agg(F.count(F.lit(1)).alias("row_count"))
-    return counted.join(known.select(key).distinct(), key, "left_anti")
+    columns = key_columns(key)
+    counted = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("row_count"))
+    return counted.join(known.select(*columns).distinct(), columns, "left_anti")
 
 
 def _violations(df: DataFrame, rules: dict) -> DataFrame:

@@ -2,11 +2,14 @@
 
 "New" is decided on the key alone: a candidate is new when the target holds no
 row with its key, so every copy of a new row passes and a NULL key always
-passes (``NOT EXISTS`` semantics, not ``NOT IN``).
+passes (``NOT EXISTS`` semantics, not ``NOT IN``). A key is one column name or a
+list of them (a composite key); a NULL in any part makes the key match nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,14 +20,21 @@ TARGET_KEYS_SQL = "SELECT DISTINCT id FROM loaded_houses"
 
 LOADED_FLAG = "_loaded"
 
+Key = str | Sequence[str]
+
+
+def key_columns(key: Key) -> list[str]:
+    """The column names of a key given as one name or a list of names."""
+    return [key] if isinstance(key, str) else list(key)
+
 
-def distinct_keys(df: DataFrame, key: str = "id") -> DataFrame:
+def distinct_keys(df: DataFrame, key: Key = "id") -> DataFrame:
     """Distinct values of ``key``; copies collapse in a partial aggregation before the shuffle."""
-    return df.select(key).distinct()
+    return df.select(*key_columns(key)).distinct()
 
 
 def flag_loaded(
-    candidates: DataFrame, target: DataFrame, key: str = "id", key_count: int | None = None
+    candidates: DataFrame, target: DataFrame, key: Key = "id", key_count: int | None = None
 ) -> DataFrame:
     """``candidates`` plus a boolean ``_loaded``: whether the target holds the row's key.
 
@@ -32,14 +42,16 @@ def flag_loaded(
     rows and the old-row count. With ``key_count`` (a measured count of those
     keys) the key set is broadcast when it is small enough.
     """
-    marks = distinct_keys(target, key).withColumn(LOADED_FLAG, F.lit(True))
+    columns = key_columns(key)
+    marks = distinct_keys(target, columns).withColumn(LOADED_FLAG, F.lit(True))
     if key_count is not None:
-        marks = broadcast_if_measured_small(marks, key_set_bytes(key_count))
-    return candidates.join(marks, key, "left").withColumn(
+        marks = broadcast_if_measured_small(marks, key_set_bytes(key_count) * len(columns))
+    return candidates.join(marks, columns, "left").withColumn(
         LOADED_FLAG, F.coalesce(F.col(LOADED_FLAG), F.lit(False))
     )
 
 
-def new_records(candidates: DataFrame, target: DataFrame, key: str = "id") -> DataFrame:
+def new_records(candidates: DataFrame, target: DataFrame, key: Key = "id") -> DataFrame:
     """Candidates whose key the target does not hold (left anti join on distinct target keys)."""
-    return candidates.join(distinct_keys(target, key), key, "left_anti")
+    columns = key_columns(key)
+    return candidates.join(distinct_keys(target, columns), columns, "left_anti")

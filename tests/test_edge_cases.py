@@ -246,3 +246,22 @@ def test_compaction_publishes_a_new_version(spark):
     compact(spark, first.unionByName(extra), f"{run}/v2", schemas.TARGET, table_name="compacted_target")
     assert sorted(r["id"] for r in spark.table("compacted_target").collect()) == [1, 2, 3]
     spark.sql("DROP TABLE compacted_target")
+
+
+def test_composite_keys_test_new_rows_and_duplicates(spark):
+    from sluice.operators.checks import duplicate_keys, orphan_keys
+    from sluice.operators.keys import flag_loaded
+
+    schema = "region string, id bigint, v string"
+    source = spark.createDataFrame(
+        [("a", 1, "x"), ("a", 1, "x"), ("b", 1, "y"), ("a", 2, "z"), (None, 3, "n")], schema
+    )
+    target = spark.createDataFrame([("a", 1, "x"), (None, 3, "n"), ("c", 9, "q")], schema)
+    key = ["region", "id"]
+    got = sorted((r["region"] or "", r["id"]) for r in new_records(source, target, key).collect())
+    assert got == [("", 3), ("a", 2), ("b", 1)]  # a NULL part never matches
+    flagged = {(r["region"], r["id"], r["_loaded"]) for r in flag_loaded(source, target, key, key_count=3).collect()}
+    assert ("a", 1, True) in flagged and ("b", 1, False) in flagged
+    assert [(r["region"], r["id"], r["row_count"]) for r in duplicate_keys(source, key).collect()] == [("a", 1, 2)]
+    orphans = sorted((r["region"] or "", r["id"]) for r in orphan_keys(target, source, key).collect())
+    assert orphans == [("", 3), ("c", 9)]
