@@ -16,15 +16,20 @@ from pyspark.sql import functions as F
 
 from sluice.schemas import HOUSES_COLUMNS, PERSONS_COLUMNS
 from sluice.sources.tables import read_houses, read_persons
-from sluice.synth.houses import house_columns, uniform_int
+from sluice.synth.houses import house_values_sql, house_columns, sql_uniform_int, uniform_int
 from sluice.synth.persons import person_columns
 
 _MICROS = 1_000_000
 
 
+def _micros(moment: dt.datetime) -> int:
+    """Microseconds since the epoch, exactly (no float rounding); naive times are local times."""
+    aware = moment if moment.tzinfo else moment.astimezone()
+    return (aware - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+
+
 def _cycle_time(start: dt.datetime, cycle, pause_seconds: int):
-    start_micros = int(start.timestamp() * _MICROS)
-    return F.timestamp_micros(F.lit(start_micros) + cycle * F.lit(pause_seconds * _MICROS))
+    return F.timestamp_micros(F.lit(_micros(start)) + cycle * F.lit(pause_seconds * _MICROS))
 
 
 def generate_batches(
@@ -109,3 +114,29 @@ def feed_streams(
         .alias("owner_id"),
     )
     return persons.select(*PERSONS_COLUMNS), houses.select(*HOUSES_COLUMNS)
+
+
+def _feed_houses_sql(seed: int, persons_per_cycle: int = 7, houses_per_cycle: int = 130, pause_seconds: int = 5) -> str:
+    values = house_values_sql(seed, "h.id", "year(timezone('UTC', h.start))")
+    drawn = ",\n       ".join(f"{sql} AS {name}" for name, sql in values.items())
+    slot = sql_uniform_int(seed, "owner", "h.id", "0", str(persons_per_cycle))
+    return f"""
+WITH p AS (SELECT count(*) AS n, coalesce(max(id), 0) AS last_id, max(time_stamp) AS newest FROM houses),
+q AS (SELECT coalesce(max(id), 0) AS last_person FROM persons),
+g AS (SELECT greatest(1, CAST(ceil(n / {houses_per_cycle}.0) AS BIGINT)) AS cycles, last_id,
+             newest + INTERVAL {pause_seconds} SECOND AS start FROM p),
+h AS (SELECT g.last_id + 1 + i AS id, i // {houses_per_cycle} AS cycle, g.start, q.last_person
+      FROM g, q, (SELECT unnest(range(0, (SELECT cycles * {houses_per_cycle} FROM g))) AS i)),
+d AS (SELECT h.id, h.cycle, h.start, h.last_person, {drawn}, {slot} AS slot FROM h)
+SELECT id, area, number_of_bedroom, number_of_bathroom, year, plot_size, floor, is_plot_owned,
+       parking_lot_owned, is_single_unit,
+       CASE WHEN slot < {persons_per_cycle} THEN last_person + 1 + cycle * {persons_per_cycle} + slot END
+         AS owner_id,
+       house_price, start + to_microseconds(cycle * {pause_seconds * _MICROS}) AS time_stamp
+FROM d
+"""
+
+
+# ``generate_batches_like`` with its default seed: the houses of the feed cycles that continue the
+# folder's tables.
+FEED_HOUSES_SQL = _feed_houses_sql(42)

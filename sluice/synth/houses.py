@@ -2,7 +2,9 @@
 
 Every random value is a hash of (seed, column name, house id) mapped to
 [0, 1), so the same parameters give the same rows however Spark splits the
-work. Owners are picked uniformly among the distinct person ids plus "no
+work. The hash is the first 13 hex digits of an MD5, divided by 2^52: exact in
+a double, and computable by other SQL engines too, so generated tables can be
+checked against plain SQL. Owners are picked uniformly among the distinct person ids plus "no
 owner": the ids are numbered 0..k-1 in parallel and each house joins the
 person whose number it drew, so no list of ids ever passes through the driver.
 """
@@ -18,12 +20,30 @@ from sluice.operators.ids import number_rows
 from sluice.schemas import HOUSES_COLUMNS
 from sluice.sources.tables import read_houses, read_persons
 
-_SCALE = float(1 << 53)
+_HEX_DIGITS = 13
+_SCALE = float(16**_HEX_DIGITS)
 
 
 def uniform(seed: int, name: str, key: Column) -> Column:
-    """A value in [0, 1) determined by (seed, name, key) alone."""
-    return F.pmod(F.xxhash64(F.lit(seed), F.lit(name), key), F.lit(1 << 53)).cast("double") / F.lit(_SCALE)
+    """A value in [0, 1) determined by (seed, name, key) alone: md5("seed|name|key") read as a fraction."""
+    text = F.concat_ws("|", F.lit(str(seed)), F.lit(name), key.cast("string"))
+    prefix = F.substring(F.md5(text), 1, _HEX_DIGITS)
+    return F.conv(prefix, 16, 10).cast("bigint").cast("double") / F.lit(_SCALE)
+
+
+def sql_uniform(seed: int, name: str, key_sql: str) -> str:
+    """``uniform`` written as DuckDB SQL over the key expression ``key_sql``."""
+    return (
+        f"(CAST('0x' || substr(md5('{seed}|{name}|' || CAST({key_sql} AS VARCHAR)), 1, {_HEX_DIGITS}) AS BIGINT)"
+        f" / {_SCALE!r})"
+    )
+
+
+def sql_uniform_int(seed: int, name: str, key_sql: str, low: str, high: str) -> str:
+    """``uniform_int`` written as DuckDB SQL; ``low`` and ``high`` are SQL expressions."""
+    return (
+        f"CAST(({low}) + floor({sql_uniform(seed, name, key_sql)} * CAST(({high}) - ({low}) + 1 AS DOUBLE)) AS BIGINT)"
+    )
 
 
 def uniform_int(seed: int, name: str, key: Column, low, high) -> Column:
@@ -53,7 +73,7 @@ def house_columns(
     area = uniform_int(seed, "area", key, 60, 200)
     plot = uniform_int(seed, "plot_size", key, 0, 60)
     floor = uniform_int(seed, "floor", key, 0, 10)
-    creation_year = created_at.astimezone(dt.timezone.utc).year if created_at.tzinfo else created_at.year
+    creation_year = created_at.astimezone(dt.timezone.utc).year  # a naive time counts as local time
     return [
         key.alias("id"),
         area.cast("int").alias("area"),
@@ -104,3 +124,43 @@ def generate_houses_like(spark: SparkSession, folder: str, seed: int = 42) -> Da
     return generate_houses(
         spark, read_persons(spark, folder), stats["n"], seed, (stats["last"] or 0) + 1, created
     )
+
+
+def house_values_sql(seed: int, key: str, year_sql: str) -> dict[str, str]:
+    """DuckDB SQL for the drawn houses columns of ``house_columns`` (all but owner and time)."""
+    area = sql_uniform_int(seed, "area", key, "60", "200")
+    plot = sql_uniform_int(seed, "plot_size", key, "0", "60")
+    floor = sql_uniform_int(seed, "floor", key, "0", "10")
+    return {
+        "area": f"CAST({area} AS INTEGER)",
+        "number_of_bedroom": f"CAST({sql_uniform_int(seed, 'number_of_bedroom', key, '1', '4')} AS DOUBLE)",
+        "number_of_bathroom": f"CAST(1 + 0.5 * {sql_uniform_int(seed, 'number_of_bathroom', key, '0', '3')} AS DOUBLE)",
+        "year": f"CAST({sql_uniform_int(seed, 'year', key, '2000', year_sql)} AS VARCHAR)",
+        "plot_size": f"CAST({plot} AS INTEGER)",
+        "floor": f"CAST({floor} AS INTEGER)",
+        "is_plot_owned": f"CASE WHEN {plot} <> 0 AND {floor} <= 1 THEN {sql_uniform(seed, 'is_plot_owned', key)} < 0.5 ELSE false END",
+        "parking_lot_owned": f"CAST({sql_uniform_int(seed, 'parking_lot_owned', key, '0', '5')} AS INTEGER)",
+        "is_single_unit": f"CASE WHEN {floor} <= 1 THEN {sql_uniform(seed, 'is_single_unit', key)} < 0.5 ELSE false END",
+        "house_price": sql_uniform_int(seed, "house_price", key, f"{area} * 70", f"{area} * 180"),
+    }
+
+
+def _generated_houses_sql(seed: int) -> str:
+    values = house_values_sql(seed, "h.id", "year(timezone('UTC', h.created))")
+    drawn = ",\n       ".join(f"{sql} AS {name}" for name, sql in values.items())
+    return f"""
+WITH p AS (SELECT count(*) AS n, max(id) AS last_id, max(time_stamp) AS created FROM houses),
+owners AS (SELECT id, row_number() OVER (ORDER BY id) - 1 AS slot FROM (SELECT DISTINCT id FROM persons)),
+k AS (SELECT count(*) AS k FROM owners),
+h AS (SELECT p.last_id + 1 + i AS id, p.created, k.k FROM p, k, (SELECT unnest(range(0, (SELECT n FROM p))) AS i)),
+d AS (SELECT h.id, {drawn},
+       {sql_uniform_int(seed, "owner", "h.id", "0", "h.k")} AS slot, h.created AS time_stamp FROM h)
+SELECT d.id, area, number_of_bedroom, number_of_bathroom, year, plot_size, floor, is_plot_owned,
+       parking_lot_owned, is_single_unit, o.id AS owner_id, house_price, time_stamp
+FROM d LEFT JOIN owners o ON o.slot = d.slot
+"""
+
+
+# ``generate_houses_like`` with its default seed: as many houses as the folder holds, ids after its
+# largest, owners drawn from its persons, stamped with its newest creation time.
+GENERATED_HOUSES_SQL = _generated_houses_sql(42)
