@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sluice.functions.birthplace import pack_point
 from sluice.schemas import PERSONS_COLUMNS
 from sluice.sources.tables import read_persons
-from sluice.synth.houses import uniform, uniform_int
+from sluice.synth.houses import sql_uniform, sql_uniform_int, uniform, uniform_int
 
 # First names the generator draws from.
 FIRST_NAMES = [
@@ -90,3 +90,34 @@ def generate_persons_like(spark: SparkSession, folder: str, seed: int = 42) -> D
     ).first()
     created = stats["newest"] or dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
     return generate_persons(spark, stats["n"], seed, (stats["last"] or 0) + 1, created)
+
+
+def _sql_words(words: list[str]) -> str:
+    return "[" + ", ".join(f"'{w}'" for w in words) + "]"
+
+
+def _generated_persons_sql(seed: int) -> str:
+    key = "g.id"
+    days = (_LAST_BIRTHDAY - _FIRST_BIRTHDAY).days
+    first = sql_uniform_int(seed, "f_name", key, "1", str(len(FIRST_NAMES)))
+    last = sql_uniform_int(seed, "l_name", key, "1", str(len(LAST_NAMES)))
+    lat = f"round(35.6 + {sql_uniform(seed, 'lat', key)} * 0.2, 8)"
+    lon = f"round(51.24 + {sql_uniform(seed, 'long', key)} * 0.26, 8)"
+    birthday = sql_uniform_int(seed, "birthday", key, "0", str(days))
+    return f"""
+WITH p AS (SELECT count(*) AS n, coalesce(max(id), 0) AS last_id, max(time_stamp) AS created FROM persons),
+g AS (SELECT p.last_id + 1 + i AS id, p.created FROM p, (SELECT unnest(range(0, (SELECT n FROM p))) AS i))
+SELECT g.id,
+       list_extract({_sql_words(FIRST_NAMES)}, CAST({first} AS INTEGER)) AS f_name,
+       list_extract({_sql_words(LAST_NAMES)}, CAST({last} AS INTEGER)) AS l_name,
+       lpad(CAST((g.id * {_CODE_MULTIPLIER} + {seed}) % {_CODE_SPACE} AS VARCHAR), 10, '0') AS national_code,
+       to_json({{'lat': {lat}, 'long': {lon}}}) AS place_of_birth,
+       CAST(DATE '{_FIRST_BIRTHDAY.isoformat()}' + CAST({birthday} AS INTEGER) AS DATE) AS birthday,
+       g.created AS time_stamp
+FROM g
+"""
+
+
+# ``generate_persons_like`` with its default seed: as many persons as the folder holds, ids after its
+# largest, stamped with its newest creation time.
+GENERATED_PERSONS_SQL = _generated_persons_sql(42)
