@@ -26,6 +26,13 @@ SELECT DISTINCT id,
 FROM persons
 """
 
+# Each person's coordinates written back as JSON, rounded to eight decimals, where both parse.
+PACK_BIRTHPLACE_SQL = (
+    "SELECT id, to_json({'lat': round(lat, 8), 'long': round(long, 8)}) AS place_of_birth FROM ("
+    + PARSE_BIRTHPLACE_SQL
+    + ") WHERE lat IS NOT NULL AND long IS NOT NULL"
+)
+
 # Owner-name issues of enriched houses, one row per (id, issue).
 _OWNER_NAME_ISSUES_TEMPLATE = """
 WITH e AS (SELECT DISTINCT id, person_id, owner_full_name FROM ({enriched}))
