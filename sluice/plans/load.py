@@ -24,6 +24,7 @@ writer per target is assumed.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -143,23 +144,27 @@ class IncrementalLoad:
         return self.spark.read.parquet(path), seen.get
 
     def stage_new_rows(
-        self, houses: DataFrame, persons: DataFrame, target_rows: DataFrame, handled_count: int | None = None
+        self,
+        houses: DataFrame,
+        names: tuple[DataFrame, int],
+        target_rows: DataFrame,
+        handled_count: int | None = None,
     ):
         """Write the new, enriched rows to the work folder; return them with the observed counts.
 
         Two passes over the houses, so that the full rows never shuffle for the
         id test: the first finds the new ids (``find_new_ids``), the second keeps
         the rows carrying them, with the id set broadcast when its measured size
-        allows (in the steady state few ids are new). ``handled_count`` bounds the
-        number of handled ids; the owner names are broadcast when their measured
-        size allows.
+        allows (in the steady state few ids are new). ``names`` are the staged
+        owner names with their measured size; they are broadcast when it allows.
+        ``handled_count`` bounds the number of handled ids.
 
         Counts are observed only in a job's final stage: Spark applies metric
         updates of a re-executed shuffle-map task again, but those of a final
         stage once per partition, so a lost executor cannot inflate them.
         """
         candidates = clean_houses(houses)
-        names, names_bytes = self.stage_owner_names(persons)
+        names, names_bytes = names
         tested = candidates.distinct() if self.dedupe else candidates
         new_ids, seen = self.find_new_ids(tested, target_rows, handled_count)
         ids = broadcast_if_measured_small(new_ids, key_set_bytes(seen["new_ids"]))
@@ -183,10 +188,15 @@ class IncrementalLoad:
             self.incomplete.append(with_reasons(houses))
         target_rows = self.target.open(self.spark)
         self.audit.ensure(self.spark)
-        existing = distinct_key_count(target_rows).first()[0]
         set_aside = self.quarantine.read_or_none(self.spark)
-        handled = existing + (set_aside.count() if set_aside is not None else 0)
-        staged, seen, written = self.stage_new_rows(houses, persons, target_rows, handled)
+        # Three independent jobs; submitted together, Spark runs their tasks side by side.
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            existing_job = pool.submit(lambda: distinct_key_count(target_rows).first()[0])
+            aside_job = pool.submit(lambda: set_aside.count() if set_aside is not None else 0)
+            names_job = pool.submit(self.stage_owner_names, persons)
+            existing, names = existing_job.result(), names_job.result()
+            handled = existing + aside_job.result()
+        staged, seen, written = self.stage_new_rows(houses, names, target_rows, handled)
         new, quarantined = written["new"], written["misfits"]
         if new - quarantined > 0:
             self.target.append(conform_to_target(staged))
