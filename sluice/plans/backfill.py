@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -85,8 +86,7 @@ class ChunkedBackfill:
             return set()
         return {r[0] for r in done.select(self.chunk_name).distinct().collect()}
 
-    def _stage(self, houses: DataFrame, persons: DataFrame, target_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        candidates = clean_houses(houses).withColumn(CHUNK, self.chunk_of)
+    def _stage(self, candidates: DataFrame, persons: DataFrame, target_rows: DataFrame) -> DataFrame:
         flagged = flag_loaded(candidates, target_rows)
         new = flagged.where(~F.col(LOADED_FLAG)).drop(LOADED_FLAG)
         first = new.groupBy("id").agg(F.min(CHUNK).alias("_first"))
@@ -96,10 +96,9 @@ class ChunkedBackfill:
         )
         path = f"{self.work_folder}/attempt-{uuid.uuid4().hex[:8]}/appended"
         enriched.write.partitionBy(CHUNK).parquet(path)
-        staged = self.spark.read.schema(
+        return self.spark.read.schema(
             T.StructType(schemas.ENRICHED.fields + [T.StructField(CHUNK, candidates.schema[CHUNK].dataType)])
         ).parquet(path)
-        return candidates, staged
 
     def run(self, houses: DataFrame, persons: DataFrame) -> DataFrame:
         self.target.ensure(self.spark)
@@ -107,33 +106,40 @@ class ChunkedBackfill:
         self.ledger.ensure(self.spark)
         done = self._committed()
         target_rows = self.target.read(self.spark)
-        keys_before = distinct_key_count(target_rows).first()[0]
-        candidates, staged = self._stage(houses, persons, target_rows)
-        per_chunk = (
-            candidates.groupBy(CHUNK)
-            .agg(F.count(F.lit(1)).alias("candidates"))
-            .join(
-                staged.groupBy(CHUNK).agg(
+        candidates = clean_houses(houses).withColumn(CHUNK, self.chunk_of)
+        # The id count, the per-chunk candidate counts and the staging are independent jobs;
+        # submitted together, Spark runs their tasks side by side. One row per chunk returns.
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            keys_job = pool.submit(lambda: distinct_key_count(target_rows).first()[0])
+            counts_job = pool.submit(
+                lambda: candidates.groupBy(CHUNK).agg(F.count(F.lit(1)).alias("n")).collect()
+            )
+            staged = pool.submit(self._stage, candidates, persons, target_rows).result()
+            appended_per_chunk = {
+                r[CHUNK]: r
+                for r in staged.groupBy(CHUNK)
+                .agg(
                     F.count(F.lit(1)).alias("appended"),
                     F.count_distinct("id").alias("new_ids"),
                     F.count_if(~fits_target()).alias("misfits"),
-                ),
-                CHUNK,
-                "left",
-            )
-            .orderBy(CHUNK)
-            .collect()
-        )
+                )
+                .collect()
+            }
+            keys_before = keys_job.result()
+            candidates_per_chunk = {r[CHUNK]: r["n"] for r in counts_job.result()}
         keys = keys_before
-        for row in per_chunk:
-            chunk, candidates_n = row[CHUNK], row["candidates"]
-            appended_n, new_ids = row["appended"] or 0, row["new_ids"] or 0
+        for chunk in sorted(candidates_per_chunk):
+            candidates_n = candidates_per_chunk[chunk]
+            summary = appended_per_chunk.get(chunk)
+            appended_n = summary["appended"] if summary else 0
+            new_ids = summary["new_ids"] if summary else 0
+            misfit_n = summary["misfits"] if summary else 0
             if chunk in done:
                 continue
             rows = staged.where(F.col(CHUNK) == F.lit(chunk)).drop(CHUNK)
-            if appended_n > (row["misfits"] or 0):
+            if appended_n > misfit_n:
                 self.target.append(conform_to_target(rows))
-            if row["misfits"]:
+            if misfit_n:
                 self.quarantine.append(misfits(rows))
             self.audit.append(
                 audit_row(self.spark, keys, appended_n, candidates_n - appended_n, candidates_n)
