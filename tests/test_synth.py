@@ -73,3 +73,22 @@ def test_streamed_feed_equals_the_batch_feed(spark):
     streamed = spark.read.parquet(f"{run}/houses")
     _, batch = generate_batches(spark, 2, 3, 100, 5000, START)
     assert multiset(streamed.collect()) == multiset(batch.collect())
+
+
+def test_streamed_persons_equal_the_batch_feed(spark):
+    from sluice.session import new_run_folder
+    from sluice.synth.feed import feed_streams
+
+    run = new_run_folder(spark, "test-feed-persons")
+    persons_stream, _ = feed_streams(spark, 3, 100, 5000, START)
+    for _ in range(3):  # each run adds the next cycle
+        (
+            persons_stream.writeStream.format("parquet")
+            .option("path", f"{run}/persons")
+            .option("checkpointLocation", f"{run}/checkpoint")
+            .trigger(availableNow=True)
+            .start()
+            .awaitTermination()
+        )
+    batch, _ = generate_batches(spark, 3, 3, 100, 5000, START)
+    assert multiset(spark.read.parquet(f"{run}/persons").collect()) == multiset(batch.collect())
