@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.tables import ROW, read_table, small_side, staged, with_row_key
+from sluice.llm.tables import ROW, read_table, small_side, staged, with_row_key, without_ids
 from sluice.session import new_run_folder
 
 STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -131,6 +131,24 @@ def find_copies(
     )
 
 
+def without_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``documents`` with one row of each group of equal texts, all columns kept."""
+    found = staged(find_copies(documents, doc_id, text), "found_copies")
+    ids = found.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("rows"))
+    # An id tells which row to drop unless several rows, or none, carry it; those are told apart by text.
+    named = documents.where(F.col(doc_id).isNotNull())
+    one_row = without_ids(named, staged(ids.where("NOT kept OR rows > 1").select(F.col("doc_id").alias(doc_id)), "settled_ids"), doc_id)
+    shared = staged(ids.where("kept AND rows > 1").select("doc_id"), "shared_ids")
+    unclear = found.where("kept").join(small_side(shared, 64), "doc_id", "left_semi").unionByName(found.where("kept AND doc_id IS NULL"))
+    digests = staged(unclear.select("digest").distinct(), "unclear_digests")
+    if digests.isEmpty():
+        return one_row
+    several = documents.where(F.col(doc_id).isNull()).unionByName(named.join(small_side(shared.withColumnRenamed("doc_id", doc_id), 64), doc_id, "left_semi").select(*documents.columns))
+    marked = several.withColumn("_digest", sha256(without_white_space(F.col(text))))
+    kept = marked.join(small_side(digests.withColumnRenamed("digest", "_digest"), 128), "_digest", "left_semi").dropDuplicates(["_digest"])
+    return one_row.unionByName(kept.select(*documents.columns))
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document of the folder with the document that stands for its group of equal texts."""
     return find_copies(read_table(spark, folder, "documents")).select(

@@ -261,6 +261,19 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, doc_id: str = "do
     return rows.mapInArrow(score, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, score double")
 
 
+def without_toxic(documents: DataFrame, model: ToxicityModel, text: str = "text", threshold: float = 0.5) -> DataFrame:
+    """The rows of ``documents`` whose text scores below ``threshold``, all columns kept."""
+    place = documents.columns.index(text)
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = shared.value(x.as_py() for x in batch.column(place))
+            yield batch.filter(pa.array([s < threshold for s in scores], pa.bool_()))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
 def toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Every document of the folder scored for toxicity by a model that learns from its labels."""
     documents = read_table(spark, folder, "documents")
