@@ -20,8 +20,11 @@ from pyspark.sql import functions as F
 from sluice.llm.tables import ROW, read_table, small_side, staged, with_row_key, without_ids
 from sluice.session import new_run_folder
 
-STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Session settings while the stream runs. Without preallocation, many small state partitions take little disk.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -48,8 +51,9 @@ def accumulate(fingerprints: DataFrame, checkpoint: str) -> DataFrame:
     files = sorted({f.rsplit("/", 1)[0] for f in fingerprints.inputFiles()})
     if files:
         stream = spark.readStream.schema(fingerprints.schema).parquet(files[0])
-        before = spark.conf.get(STORE_SETTING)
-        spark.conf.set(STORE_SETTING, ROCKSDB)
+        before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+        for key, value in STATE_SETTINGS.items():
+            spark.conf.set(key, value)
         try:
             query = (
                 stream.groupBy("digest")
@@ -62,7 +66,8 @@ def accumulate(fingerprints: DataFrame, checkpoint: str) -> DataFrame:
             )
             query.awaitTermination()
         finally:
-            spark.conf.set(STORE_SETTING, before)
+            for key, value in before.items():
+                spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     state = spark.read.format("statestore").load(checkpoint)
     first, size = (f"value.{f.name}" for f in state.schema["value"].dataType.fields)
     return state.select("key.digest", F.col(first).alias("first"), F.col(size).alias("group_size"))
