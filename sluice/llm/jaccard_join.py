@@ -6,12 +6,15 @@ linked with one of ``n`` shingles must share at least ``T`` of them, so it occur
 documents by merging the short lists, keeping what occurs often enough there, and
 probing the few longest lists for the rest by binary search.
 
-The lists are never built for the whole corpus. Of ``n`` shingles, any ``n - T + 1``
-must include a shared one, so documents can only be linked if their rarest
-``n - T + 1`` shingles meet. Documents that meet directly or through others form
-a group; groups are spread over the cluster and searched on their own. Groups
-with too many shingles for one task are cut into blocks, and every pair of blocks
-is searched.
+The lists are never built for the whole corpus. First, documents that can't be
+linked are set aside: one of ``n`` shingles may have ``n - T`` that no other document
+holds, and most documents have more. They are counted on a fixed share of all
+shingles (those with the smallest hashes), so a count is never too high. Of the
+rest, any ``n - T + 1`` shingles of a document must include a shared one, so it is
+enough to see whose rarest ``n - T + 1`` meet. Documents that meet directly or through
+others form a group; groups are spread over the cluster and searched on their
+own. Groups with too many shingles for one task are cut into blocks, and every
+pair of blocks is searched.
 
 Documents with equal shingle sets are one class from the start, so thousands of
 copies cost as much as one. Links that join what is already joined are not
@@ -32,7 +35,7 @@ from sluice.llm.shingles import mix, shingle_sets
 from sluice.llm.tables import read_table, small_side, staged
 
 # Most frequent shingles known to all tasks; only the order of shingles depends on it, not the result.
-COMMON_SHINGLES = 100_000
+COMMON_SHINGLES = 400_000
 # Shingles that one task indexes at once.
 BLOCK_SHINGLES = 4_000_000
 # Weight of the longest list in the share of lists that are probed instead of merged.
@@ -44,70 +47,139 @@ def least_overlap(n: int, percent: int) -> int:
     return -(-percent * n // 100)
 
 
-def _count_common(size: int):
-    """Count, per stretch of documents, the shingles that at least three of them hold."""
+def _sampled(found: np.ndarray, percent: int) -> np.ndarray:
+    """The shingles among the smallest hashes: a share well above what similar documents may not share."""
+    return found[: np.searchsorted(found, np.uint64(int(2**64 * min(0.99, 1.6 * (100 - percent) / 100 + 0.01))))]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            held, total = [], 0
-            for number, found in enumerate(shingle_sets(batch.column(0), size), 1):
-                held.append(found)
-                total += len(found)
-                if total >= 2_000_000 or number == batch.num_rows:
-                    values, counts = np.unique(np.concatenate(held), return_counts=True)
-                    common = counts >= 3
-                    yield pa.record_batch([values[common].view(np.int64), counts[common]], ["shingle", "n"])
-                    held, total = [], 0
-
-    return count
 
-
-def _signatures(size: int, percent: int, common: np.ndarray, counts: np.ndarray):
-    """Per document its set size, two digests of the set, and its rarest shingles."""
+def _signatures(size: int, percent: int):
+    """Per document its set size, two digests of the set, and how many of its shingles are sampled."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows: list[tuple] = []
+            rows = []
             for found in shingle_sets(batch.column(1), size):
-                n = len(found)
-                if not n:
-                    rows.append((0, 0, 0, found))
-                    continue
-                needed = n - least_overlap(n, percent) + 1
-                at = np.minimum(np.searchsorted(common, found), max(0, len(common) - 1))
-                known = common[at] == found if len(common) else np.zeros(n, bool)
-                rare = found[~known][:needed]
-                if len(rare) < needed:
-                    rest, often = found[known], counts[at[known]]
-                    rare = np.concatenate([rare, rest[np.lexsort((rest, often))][: needed - len(rare)]])
-                scrambled = mix(found)
-                rows.append((n, int(scrambled.sum().view(np.int64)), int(np.bitwise_xor.reduce(mix(scrambled)).view(np.int64)), rare))
-            n, a, b, rare = zip(*rows) if rows else ((), (), (), ())
-            ends = np.concatenate([[0], np.cumsum([len(x) for x in rare])]).astype(np.int32)
-            values = np.concatenate(rare).view(np.int64) if rare else np.zeros(0, np.int64)
-            yield pa.record_batch(
-                [batch.column(0), pa.array(n, pa.int64()), pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.ListArray.from_arrays(ends, values)],
-                ["doc_id", "n", "a", "b", "rare"],
-            )
+                once = mix(found)
+                digests = once.sum(dtype=np.uint64).view(np.int64), np.bitwise_xor.reduce(mix(once)).view(np.int64)
+                rows.append((len(found), *map(int, digests), len(_sampled(found, percent))))
+            columns = zip(*rows) if rows else ((), (), (), ())
+            yield pa.record_batch([batch.column(0), *(pa.array(c, pa.int64()) for c in columns)], ["doc_id", "n", "a", "b", "sampled"])
 
     return sign
 
 
+def _postings(size: int, percent: int):
+    """Sampled shingles and a document holding each, combined per stretch of documents.
+
+    A row (shingle, document, 0) stands for one occurrence. Where several documents
+    of the stretch share a shingle, one row (shingle, document, -1) tells the others,
+    and rows (any, document, n) carry how many shared ones are counted already. So a
+    shingle of very many documents makes one row per stretch.
+    """
+
+    def combine(held: list[np.ndarray], docs: list[int]) -> pa.RecordBatch:
+        shingle = np.concatenate(held)
+        doc = np.repeat(np.array(docs, np.int64), [len(x) for x in held])
+        order = np.argsort(shingle, kind="stable")
+        shingle, doc = shingle[order], doc[order]
+        first = np.ones(len(shingle), bool)
+        first[1:] = shingle[1:] != shingle[:-1]
+        many = ~(first & np.append(first[1:], True))
+        counted, n = np.unique(doc[many], return_counts=True)
+        key = np.concatenate([shingle[first].view(np.int64), mix(counted.view(np.uint64)).view(np.int64)])
+        return pa.record_batch(
+            [key, np.concatenate([doc[first], counted]), np.concatenate([-many[first].astype(np.int64), n])], ["shingle", "doc_id", "n"]
+        )
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, docs, total = [], [], 0
+        for batch in batches:
+            for doc, found in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1), size)):
+                held.append(_sampled(found, percent).copy())
+                docs.append(doc)
+                total += len(held[-1])
+                if total >= 1_000_000:
+                    yield combine(held, docs)
+                    held, docs, total = [], [], 0
+        if held:
+            yield combine(held, docs)
+
+    return post
+
+
+def _shared_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per document how many of its sampled shingles others hold, from postings sorted by shingle."""
+    last = None
+    for batch in batches:
+        if last is not None:
+            batch = pa.concat_batches([last, batch])
+        shingle, doc, n = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(3))
+        # The last shingle may go on in the next batch, with at most one row per stretch.
+        whole = int(np.searchsorted(shingle, shingle[-1])) if len(shingle) else 0
+        last = batch.slice(whole)
+        yield _count(shingle[:whole], doc[:whole], n[:whole])
+    if last is not None:
+        yield _count(*(last.column(i).to_numpy(zero_copy_only=False) for i in range(3)))
+
+
+def _count(shingle: np.ndarray, doc: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    posted = n <= 0
+    same = shingle[posted][1:] == shingle[posted][:-1]
+    shared = np.append(same, False) | np.insert(same, 0, False) if posted.any() else np.zeros(0, bool)
+    new = doc[posted][shared & (n[posted] == 0)]
+    docs, place = np.unique(np.concatenate([new, doc[~posted]]), return_inverse=True)
+    counts = np.bincount(place, np.concatenate([np.ones(len(new)), n[~posted]]), len(docs)).astype(np.int64)
+    return pa.record_batch([docs, counts], ["doc_id", "shared"])
+
+
 def _sets(size: int):
-    """Pass on document id and cell with the document's shingles instead of its text."""
+    """Each document's shingles instead of its text."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, batch.num_rows, 1000):
                 part = batch.slice(first, 1000)
-                sets = list(shingle_sets(part.column(2), size))
+                sets = list(shingle_sets(part.column(1), size))
                 ends = np.concatenate([[0], np.cumsum([len(x) for x in sets])]).astype(np.int32)
                 values = np.concatenate(sets).view(np.int64)
-                yield pa.record_batch([part.column(0), part.column(1), pa.ListArray.from_arrays(ends, values)], ["doc_id", "cell", "shingles"])
+                yield pa.record_batch([part.column(0), pa.ListArray.from_arrays(ends, values)], ["doc_id", "shingles"])
 
     return build
 
 
+def _arrays(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """Offsets and values of a column of shingle sets."""
+    return np.asarray(column.offsets), np.asarray(column.values).view(np.uint64)
+
+
+def _count_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count, per batch of documents, the shingles that at least three of them hold."""
+    for batch in batches:
+        ends, values = _arrays(batch.column(0))
+        shingle, n = np.unique(values[ends[0] : ends[-1]], return_counts=True)
+        yield pa.record_batch([shingle[n >= 3].view(np.int64), n[n >= 3]], ["shingle", "n"])
+
+
+def _rarest(percent: int, common: np.ndarray, counts: np.ndarray):
+    """Pass on each document's id with as many of its rarest shingles as must include a shared one."""
+
+    def pick(found: np.ndarray) -> np.ndarray:
+        needed = len(found) - least_overlap(len(found), percent) + 1
+        at = np.minimum(np.searchsorted(common, found), max(0, len(common) - 1))
+        known = common[at] == found if len(common) else np.zeros(len(found), bool)
+        rest, often = found[known], counts[at[known]] if len(common) else counts
+        return np.concatenate([found[~known], rest[np.lexsort((rest, often))]])[:needed]
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends, values = _arrays(batch.column(1))
+            rare = [pick(values[a:b]) for a, b in zip(ends[:-1], ends[1:])]
+            docs = np.repeat(batch.column(0).to_numpy(), [len(r) for r in rare])
+            yield pa.record_batch([docs, np.concatenate([*rare, np.zeros(0, np.uint64)]).view(np.int64)], ["doc_id", "shingle"])
+
+    return choose
+
+
 def linked_documents(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that join the similar ones of ``sets`` into their components: at most one less than there are sets."""
     sizes = np.array([len(s) for s in sets])
@@ -165,9 +237,7 @@ def _search(percent: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, ids, sets = None, [], []
         for batch in batches:
-            shingles = batch.column(2)
-            ends = np.asarray(shingles.offsets)
-            values = np.asarray(shingles.values).view(np.uint64)
+            ends, values = _arrays(batch.column(2))
             for row, (doc, cell) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())):
                 if cell != current:
                     yield links_of(ids, sets)
@@ -207,14 +277,7 @@ def find_near_copies(
     no component. Other columns are ignored.
     """
     source = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"))
-    counted = source.select("text").mapInArrow(_count_common(words), "shingle long, n long")
-    common = counted.groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).toPandas()
-    order = np.argsort(common["shingle"].to_numpy(np.int64).view(np.uint64))
-    hashes, counts = (common[c].to_numpy(np.int64)[order] for c in ("shingle", "n"))
-    signed = staged(
-        source.mapInArrow(_signatures(words, percent, hashes.view(np.uint64), counts), "doc_id long, n long, a long, b long, rare array<long>"),
-        "signatures",
-    )
+    signed = staged(source.mapInArrow(_signatures(words, percent), "doc_id long, n long, a long, b long, sampled long"), "signatures")
     identified = signed.where("n > 0 AND doc_id IS NOT NULL")
     classes = staged(
         identified.groupBy("n", "a", "b").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last"),
@@ -224,23 +287,40 @@ def find_near_copies(
         identified.select("doc_id", "n", "a", "b").join(small_side(classes, 96), ["n", "a", "b"]).select("doc_id", "first").where("doc_id != first"),
         "copies",
     )
-    firsts = identified.join(small_side(copies, 64), "doc_id", "left_anti")
+    known = small_side(copies.select("doc_id"), 64)
+    firsts = source.where("doc_id IS NOT NULL").join(known, "doc_id", "left_anti")
+
+    # Set aside documents with more shingles of their own than a linked one can have.
+    postings = firsts.mapInArrow(_postings(words, percent), "shingle long, doc_id long, n long")
+    shared = (
+        postings.repartition("shingle").sortWithinPartitions("shingle").mapInArrow(_shared_counts, "doc_id long, shared long")
+        .groupBy("doc_id").agg(F.sum("shared").alias("shared"))
+    )
+    spare = F.col("n") - F.ceil(F.col("n") * percent / 100)
+    open_ids = staged(
+        identified.join(known, "doc_id", "left_anti").join(shared, "doc_id", "left")
+        .where(F.col("sampled") - F.coalesce("shared", F.lit(0)) <= spare).select("doc_id"),
+        "open_documents",
+    )
+    sets = staged(
+        firsts.join(small_side(open_ids, 64), "doc_id", "left_semi").select("doc_id", "text").mapInArrow(_sets(words), "doc_id long, shingles array<long>"),
+        "shingle_sets",
+    )
 
-    lists = firsts.select("doc_id", F.explode("rare").alias("shingle"))
+    counted = sets.select("shingles").mapInArrow(_count_common, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    common = counted.orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).toPandas()
+    order = np.argsort(common["shingle"].to_numpy(np.int64).view(np.uint64))
+    hashes, counts = (common[c].to_numpy(np.int64)[order] for c in ("shingle", "n"))
+    lists = sets.mapInArrow(_rarest(percent, hashes.view(np.uint64), counts), "doc_id long, shingle long")
     met = staged(
         lists.groupBy("shingle").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last"),
         "shared_shingles",
     )
     meetings = lists.join(small_side(met, 48), "shingle").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
     groups = connected_components(meetings)
-    cells = staged(_cells(groups, firsts.select("doc_id", "n")), "cells")
-
-    sets = (
-        source.join(small_side(cells, 64), "doc_id")
-        .select("doc_id", "cell", "text")
-        .mapInArrow(_sets(words), "doc_id long, cell long, shingles array<long>")
-    )
-    links = sets.repartition("cell").sortWithinPartitions("cell").mapInArrow(_search(percent), "a long, b long")
+    cells = staged(_cells(groups, sets.select("doc_id", F.size("shingles").alias("n"))), "cells")
+    dealt = sets.join(small_side(cells, 64), "doc_id").select("doc_id", "cell", "shingles").repartition("cell").sortWithinPartitions("cell")
+    links = dealt.mapInArrow(_search(percent), "a long, b long")
     found = connected_components(links.unionByName(copies.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))))
     return (
         signed.select("doc_id", F.col("n").alias("n_shingles"))
