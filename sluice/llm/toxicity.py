@@ -13,6 +13,7 @@ lookup tables.
 from __future__ import annotations
 
 import math
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 
@@ -30,6 +31,8 @@ INPUTS = 4
 # Labelled documents of each kind to learn from.
 TRAINING_TEXTS = 2500
 EPOCHS = 8
+# Few labelled texts are gone through more often.
+LEAST_STEPS = 250
 LEAST_SEEN = 4
 
 
@@ -63,7 +66,8 @@ class WordInputs:
         clean, toxic = counts
         seen = {k for k in clean.keys() | toxic.keys() if clean[k] + toxic[k] >= LEAST_SEEN}
         odds = {k: math.log((toxic[k] + share) / (clean[k] + 1) / share) for k in seen}
-        return {k: v for k, v in odds.items() if abs(v) > 0.3}
+        # Most of the vocabulary speaks against the label a little; only what speaks for it is kept and sent around.
+        return {k: v for k, v in odds.items() if v > 0.7}
 
     def __call__(self, word: str) -> tuple[float, float, float, float]:
         found = [self.sequences.get(s, 0.0) for s in character_sequences(word)] or [0.0]
@@ -145,6 +149,7 @@ class AttentionGRU:
     def fit(self, inputs: np.ndarray, real: np.ndarray, labels: np.ndarray, epochs: int = EPOCHS, seed: int = 11) -> None:
         """Adam on cross-entropy; ``inputs`` are (position, window, input)."""
         rng, step = np.random.default_rng(seed), 0
+        epochs = max(epochs, LEAST_STEPS // max(1, len(labels) // 128))
         first, second = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2))
         for _ in range(epochs):
             order = rng.permutation(len(labels))
@@ -200,17 +205,19 @@ class ToxicityModel:
             yield from (self.constant if (t or "").split() else 0.0 for t in texts)
             return
         numbers: dict[str, int] = {}
-        values: list[tuple] = []
+        values = array("f")
         words: list[int] = []
         texts_windows: list[int] = []
         starts: list[np.ndarray] = []
 
         def flush() -> Iterator[float]:
-            gates = {k: np.vstack([v, np.zeros((1, 3 * HIDDEN), np.float32)]) for k, v in self.network.gates(np.array(values, np.float32).reshape(-1, INPUTS)).items()}
+            used, every = np.unique(np.array(words, np.int64), return_inverse=True)
+            inputs = np.array(values, np.float32).reshape(-1, INPUTS)[used]
+            gates = {k: np.vstack([v, np.zeros((1, 3 * HIDDEN), np.float32)]) for k, v in self.network.gates(inputs).items()}
             at = np.concatenate(starts) if starts else np.zeros((0, 2), np.int64)
-            every, found = np.array(words + [-1], np.int64), []
-            for first in range(0, len(at), 2048):
-                begin, end = at[first : first + 2048].T
+            every, found = np.append(every, -1), []
+            for first in range(0, len(at), 1024):
+                begin, end = at[first : first + 1024].T
                 place = begin + np.arange(WINDOW)[:, None]
                 found.append(self.network.scores(gates, np.where(place < end, every[np.minimum(place, len(words))], -1)))
             scores = np.concatenate(found) if found else np.zeros(0)
@@ -223,17 +230,17 @@ class ToxicityModel:
             begin = len(words)
             own = (text or "").lower().split()
             for word in set(own).difference(numbers):
-                numbers[word] = len(values)
-                values.append(self.known(word))
+                numbers[word] = len(numbers)
+                values.extend(self.known(word))
             words.extend(map(numbers.__getitem__, own))
             spans = np.array([(begin + s, len(words)) for s in window_starts(len(own))]) if own else np.zeros((0, 2), np.int64)
             starts.append(spans)
             texts_windows.append(len(spans))
-            if len(words) > 500_000:
+            if len(words) > 200_000:
                 yield from flush()
                 words, texts_windows, starts = [], [], []
-                if len(values) > 200_000:
-                    numbers, values = {}, []
+                if len(numbers) > 200_000:
+                    numbers, values = {}, array("f")
         yield from flush()
 
 
