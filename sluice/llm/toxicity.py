@@ -180,7 +180,9 @@ class ToxicityModel:
         # Log odds of one half of the texts are inputs when learning from the other half, so that
         # words seen once are not mistaken for evidence; the final inputs use both halves.
         inputs, real, targets = [], [], []
-        half = np.arange(len(words)) % 2
+        half = np.zeros(len(words), int)
+        for label in (0, 1):
+            half[labels == label] = np.arange(np.count_nonzero(labels == label)) % 2
         for side in (0, 1):
             known = WordInputs([w for w, s in zip(words, half) if s != side], labels[half != side])
             for text, label in ((w, y) for w, y, s in zip(words, labels, half) if s == side and w):
