@@ -15,7 +15,6 @@ own partition. Only one summary row per chunk reaches the driver.
 
 from __future__ import annotations
 
-import math
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -59,11 +58,12 @@ CHUNKED_BACKFILL_SQL = _CHUNKED_TEMPLATE.replace(
     "{chunk}", "CAST(timezone('UTC', time_stamp) AS DATE)"
 ).replace("{name}", "load_date")
 
-# The same per id range of about a tenth of the largest houses id.
+# Ids per range of a key range backfill.
+RANGE_WIDTH = 50_000
+
+# The same per id range of RANGE_WIDTH ids.
 KEYRANGE_BACKFILL_SQL = _CHUNKED_TEMPLATE.replace(
-    "{chunk}",
-    "CAST(floor((id - 1) / (SELECT ceil(max(id) / 10) FROM houses)) "
-    "* (SELECT ceil(max(id) / 10) FROM houses) + 1 AS BIGINT)",
+    "{chunk}", f"CAST(floor((id - 1) / {RANGE_WIDTH}) * {RANGE_WIDTH} + 1 AS BIGINT)"
 ).replace("{name}", "range_start")
 
 
@@ -80,11 +80,10 @@ class ChunkedBackfill:
     chunk_of: Column
     chunk_name: str
 
-    def _committed(self) -> set:
-        done = self.ledger.read_or_none(self.spark)
-        if done is None:
-            return set()
-        return {r[0] for r in done.select(self.chunk_name).distinct().collect()}
+    def _committed(self) -> dict:
+        """Chunks the ledger holds, each with the distinct target ids after it."""
+        done = self.ledger.read(self.spark).select(self.chunk_name, "target_keys_after")
+        return {r[0]: r[1] for r in done.collect()}
 
     def _stage(self, candidates: DataFrame, persons: DataFrame, target_rows: DataFrame) -> DataFrame:
         flagged = flag_loaded(candidates, target_rows)
@@ -127,7 +126,8 @@ class ChunkedBackfill:
             }
             keys_before = keys_job.result()
             candidates_per_chunk = {r[CHUNK]: r["n"] for r in counts_job.result()}
-        keys = keys_before
+        # After a restart the count goes on from the ledger: it includes ids the target could not store.
+        keys = max([keys_before, *done.values()])
         for chunk in sorted(candidates_per_chunk):
             candidates_n = candidates_per_chunk[chunk]
             summary = appended_per_chunk.get(chunk)
@@ -187,12 +187,9 @@ def range_start(width: int) -> Column:
     return (r * width + 1).cast("bigint")
 
 
-def keyrange_backfill(spark: SparkSession, folder: str, ranges: int = 10) -> DataFrame:
-    """Load houses in consecutive id ranges, one range after another; one ledger row per range.
+def keyrange_backfill(spark: SparkSession, folder: str, width: int = RANGE_WIDTH) -> DataFrame:
+    """Load houses in consecutive ranges of ``width`` ids, one range after another; one ledger row per range.
 
-    The range width is chosen so the ids of the houses table fall in about
-    ``ranges`` ranges, which keeps the number of commits fixed as data grows.
+    The width is fixed, so the ranges stay where they are as the table grows.
     """
-    largest = read_houses(spark, folder).agg(F.max("id")).first()[0] or 1
-    width = max(1, math.ceil(largest / ranges))
     return _backfill(spark, folder, "keyrange_backfill", range_start(width), "range_start", "bigint")

@@ -111,14 +111,10 @@ class ParquetTable:
     def read_or_none(self, spark: SparkSession) -> DataFrame | None:
         """All parts read together, or None when no part exists. Other read errors propagate."""
         frames = []
-        for part in self.earlier:
+        for part in (*self.earlier, self.path):
             frame = self._read_part(spark, part)
-            if frame is None:
-                raise TableAbsent(f"earlier part {part} does not exist")
-            frames.append(frame)
-        own = self._read_part(spark, self.path)
-        if own is not None:
-            frames.append(own)
+            if frame is not None:
+                frames.append(frame)
         return union_all(frames) if frames else None
 
     def read(self, spark: SparkSession) -> DataFrame:
