@@ -2,8 +2,12 @@
 
 Each chunk is loaded against the target as the earlier chunks left it and is
 committed on its own: its rows are appended to the target, then one audit row,
-then one ledger row. A restart reads the ledger and resumes at the first chunk
-not yet committed.
+then one ledger row.
+
+What a run is going to write is decided and stored before its first write: the
+rows, and a plan with every chunk's counts. A restart with the same folders
+finishes the stored plan, and looks at what the interrupted chunk already wrote,
+so nothing is stored or counted twice. Then it loads chunks that arrived since.
 
 The heavy work runs once, not once per chunk. All candidates are tested
 against the target's ids in one join; a new id is appended in the first chunk
@@ -15,11 +19,12 @@ own partition. Only one summary row per chunk reaches the driver.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,7 +34,8 @@ from sluice.operators.audit import audit_row
 from sluice.operators.cleaning import clean_houses
 from sluice.operators.conform import conform_to_target, fits_target, misfits
 from sluice.operators.enrich import add_owner_name, owner_full_names
-from sluice.operators.keys import LOADED_FLAG, flag_loaded
+from sluice.operators.joins import broadcast_if_measured_small, key_set_bytes
+from sluice.operators.keys import new_records
 from sluice.operators.metrics import distinct_key_count
 from sluice.operators.selection import NEW_HOUSES_CTE
 from sluice.plans.load import quarantine_table
@@ -67,9 +73,22 @@ KEYRANGE_BACKFILL_SQL = _CHUNKED_TEMPLATE.replace(
 ).replace("{name}", "range_start")
 
 
+# What a plan stores of each chunk, beside the chunk itself.
+PLAN = T.StructType(
+    [T.StructField(n, T.LongType()) for n in ("candidates", "appended", "misfits", "existing", "target_keys_after")]
+    + [T.StructField("read_at", T.TimestampType())]
+    + [T.StructField(n, T.StringType()) for n in ("folder", "chunk_rule")]
+)
+
+
 @dataclass
 class ChunkedBackfill:
-    """Backfill ``target`` chunk by chunk; ``chunk_of`` maps a clean houses row to its chunk key."""
+    """Backfill ``target`` chunk by chunk; ``chunk_of`` maps a clean houses row to its chunk key.
+
+    ``work_folder`` and the tables identify the backfill: give the same ones to
+    resume it. ``chunk_rule`` describes how chunks are cut; a restart with
+    another rule is refused, as its chunks would not match the ledger's.
+    """
 
     spark: SparkSession
     target: ParquetTable
@@ -79,77 +98,125 @@ class ChunkedBackfill:
     work_folder: str
     chunk_of: Column
     chunk_name: str
+    chunk_rule: str = ""
+
+    @property
+    def plan(self) -> ParquetTable:
+        """Every chunk's counts, audit time and folder of staged rows, stored before the chunk is written."""
+        chunk = T.StructField(CHUNK, self.ledger.schema[self.chunk_name].dataType)
+        return ParquetTable(f"{self.work_folder}/plan", T.StructType([chunk, *PLAN.fields]))
 
     def _committed(self) -> dict:
         """Chunks the ledger holds, each with the distinct target ids after it."""
         done = self.ledger.read(self.spark).select(self.chunk_name, "target_keys_after")
         return {r[0]: r[1] for r in done.collect()}
 
-    def _stage(self, candidates: DataFrame, persons: DataFrame, target_rows: DataFrame) -> DataFrame:
-        flagged = flag_loaded(candidates, target_rows)
-        new = flagged.where(~F.col(LOADED_FLAG)).drop(LOADED_FLAG)
-        first = new.groupBy("id").agg(F.min(CHUNK).alias("_first"))
-        appended = new.join(first, "id").where(F.col(CHUNK) == F.col("_first")).drop("_first")
-        enriched = add_owner_name(appended, owner_full_names(persons)).select(
-            *schemas.ENRICHED_COLUMNS, CHUNK
-        )
-        path = f"{self.work_folder}/attempt-{uuid.uuid4().hex[:8]}/appended"
-        enriched.write.partitionBy(CHUNK).parquet(path)
-        return self.spark.read.schema(
-            T.StructType(schemas.ENRICHED.fields + [T.StructField(CHUNK, candidates.schema[CHUNK].dataType)])
-        ).parquet(path)
+    def _handled(self, target_rows: DataFrame) -> DataFrame:
+        """Ids in the target and ids set aside because the target cannot store them."""
+        set_aside = self.quarantine.read_or_none(self.spark)
+        ids = target_rows.select("id")
+        return ids if set_aside is None else ids.unionByName(set_aside.select("id"))
 
-    def run(self, houses: DataFrame, persons: DataFrame) -> DataFrame:
-        self.target.ensure(self.spark)
-        self.audit.ensure(self.spark)
-        self.ledger.ensure(self.spark)
-        done = self._committed()
-        target_rows = self.target.read(self.spark)
+    def _stage(self, candidates: DataFrame, persons: DataFrame, target_rows: DataFrame, folder: str) -> DataFrame:
+        """Write the new, enriched rows partitioned by chunk.
+
+        Only ids are shuffled for the id test. New ids and owner names are stored
+        before they are joined, so that rows sharing one id or owner can be split
+        across tasks.
+        """
+        firsts = candidates.groupBy("id").agg(F.min(CHUNK).alias("_first"))
+        new_records(firsts, self._handled(target_rows)).write.parquet(f"{folder}/new_ids")
+        owner_full_names(persons).select("id", "full_name").write.parquet(f"{folder}/owner_names")
+        new_ids = self.spark.read.parquet(f"{folder}/new_ids")
+        new_ids = broadcast_if_measured_small(new_ids, 2 * key_set_bytes(new_ids.count()))
+        appended = candidates.join(new_ids, "id").where(F.col(CHUNK) == F.col("_first")).drop("_first")
+        names = self.spark.read.parquet(f"{folder}/owner_names")
+        enriched = add_owner_name(appended, names).select(*schemas.ENRICHED_COLUMNS, CHUNK)
+        # A few files per chunk; a large chunk is split over several tasks.
+        enriched.hint("rebalance", CHUNK).write.partitionBy(CHUNK).parquet(f"{folder}/appended")
+        return self._staged(folder)
+
+    def _staged(self, folder: str) -> DataFrame:
+        chunk = T.StructField(CHUNK, self.ledger.schema[self.chunk_name].dataType)
+        return self.spark.read.schema(T.StructType([*schemas.ENRICHED.fields, chunk])).parquet(f"{folder}/appended")
+
+    def _make_plan(self, houses: DataFrame, persons: DataFrame, done: dict) -> list[Row]:
+        """Stage the rows of all chunks not committed yet and store what each chunk will write."""
+        read_at = dt.datetime.now(dt.timezone.utc)
         candidates = clean_houses(houses).withColumn(CHUNK, self.chunk_of)
-        # The id count, the per-chunk candidate counts and the staging are independent jobs;
-        # submitted together, Spark runs their tasks side by side. One row per chunk returns.
-        with ThreadPoolExecutor(max_workers=3) as pool:
+        counts = {r[CHUNK]: r["n"] for r in candidates.groupBy(CHUNK).agg(F.count(F.lit(1)).alias("n")).collect()}
+        chunks = sorted(c for c in counts if c not in done)
+        if not chunks:
+            return []
+        if done:
+            candidates = candidates.where(~F.col(CHUNK).isin(list(done)))
+        target_rows = self.target.read(self.spark)
+        folder = f"{self.work_folder}/attempt-{uuid.uuid4().hex[:8]}"
+        # The id count and the staging are independent jobs; submitted together, their tasks run side by side.
+        with ThreadPoolExecutor(max_workers=2) as pool:
             keys_job = pool.submit(lambda: distinct_key_count(target_rows).first()[0])
-            counts_job = pool.submit(
-                lambda: candidates.groupBy(CHUNK).agg(F.count(F.lit(1)).alias("n")).collect()
-            )
-            staged = pool.submit(self._stage, candidates, persons, target_rows).result()
-            appended_per_chunk = {
-                r[CHUNK]: r
-                for r in staged.groupBy(CHUNK)
-                .agg(
-                    F.count(F.lit(1)).alias("appended"),
-                    F.count_distinct("id").alias("new_ids"),
-                    F.count_if(~fits_target()).alias("misfits"),
-                )
-                .collect()
-            }
-            keys_before = keys_job.result()
-            candidates_per_chunk = {r[CHUNK]: r["n"] for r in counts_job.result()}
-        # After a restart the count goes on from the ledger: it includes ids the target could not store.
-        keys = max([keys_before, *done.values()])
-        for chunk in sorted(candidates_per_chunk):
-            candidates_n = candidates_per_chunk[chunk]
-            summary = appended_per_chunk.get(chunk)
-            appended_n = summary["appended"] if summary else 0
-            new_ids = summary["new_ids"] if summary else 0
-            misfit_n = summary["misfits"] if summary else 0
-            if chunk in done:
-                continue
-            rows = staged.where(F.col(CHUNK) == F.lit(chunk)).drop(CHUNK)
-            if appended_n > misfit_n:
-                self.target.append(conform_to_target(rows))
-            if misfit_n:
-                self.quarantine.append(misfits(rows))
-            self.audit.append(
-                audit_row(self.spark, keys, appended_n, candidates_n - appended_n, candidates_n)
-            )
+            staged = pool.submit(self._stage, candidates, persons, target_rows, folder).result()
+            stored = keys_job.result()
+        summaries = staged.groupBy(CHUNK).agg(
+            F.count(F.lit(1)).alias("appended"),
+            F.count_distinct("id").alias("new_ids"),
+            F.count_if(~fits_target()).alias("misfits"),
+            F.count_distinct(F.when(fits_target(), F.col("id"))).alias("stored_ids"),
+        )
+        found = {r[CHUNK]: r for r in summaries.collect()}
+        # The ledger's key count includes ids the target could not store, so it goes on from its last value.
+        keys, rows = max([stored, *done.values()]), []
+        for place, chunk in enumerate(chunks):
+            appended, new_ids, misfit_n, stored_ids = found[chunk][1:] if chunk in found else (0, 0, 0, 0)
             keys += new_ids
-            self.ledger.append(
-                self.spark.createDataFrame(
-                    [(chunk, candidates_n, appended_n, keys)], self.ledger.schema
-                )
+            at = read_at + dt.timedelta(microseconds=place)
+            rows.append((chunk, counts[chunk], appended, misfit_n, stored, keys, at, folder, self.chunk_rule))
+            stored += stored_ids
+        self.plan.append(self.spark.createDataFrame(rows, self.plan.schema).coalesce(1))
+        return self._open_plan(done)
+
+    def _open_plan(self, done: dict) -> list[Row]:
+        """Planned chunks the ledger lacks, in order; one row per chunk reaches the driver."""
+        planned = self.plan.read_or_none(self.spark)
+        rows = planned.collect() if planned is not None else []
+        if any(r["chunk_rule"] != self.chunk_rule for r in rows):
+            raise ValueError(f"this backfill was started with chunks of {rows[0]['chunk_rule']!r}, not {self.chunk_rule!r}")
+        return sorted((r for r in rows if r[CHUNK] not in done), key=lambda r: r[CHUNK])
+
+    def _commit(self, step: Row, interrupted: bool) -> None:
+        """Write one planned chunk; if an earlier run was ``interrupted`` in it, only what that run did not write.
+
+        The audit row carries the time the houses were read, which also identifies it.
+        """
+        rows = self._staged(step["folder"]).where(F.col(CHUNK) == F.lit(step[CHUNK])).drop(CHUNK)
+        fitting, others = conform_to_target(rows), misfits(rows)
+        audited = False
+        if interrupted:
+            fitting = new_records(fitting, self.target.read(self.spark))
+            set_aside = self.quarantine.read_or_none(self.spark)
+            others = others if set_aside is None else new_records(others, set_aside)
+            earlier = self.audit.read(self.spark).where(F.col("timestamp") == F.lit(step["read_at"]))
+            audited = not earlier.isEmpty()
+        if step["appended"] > step["misfits"]:
+            self.target.append(fitting)
+        if step["misfits"]:
+            self.quarantine.append(others)
+        if not audited:
+            old = step["candidates"] - step["appended"]
+            self.audit.append(
+                audit_row(self.spark, step["existing"], step["appended"], old, step["candidates"], at=step["read_at"])
             )
+        record = (step[CHUNK], step["candidates"], step["appended"], step["target_keys_after"])
+        self.ledger.append(self.spark.createDataFrame([record], self.ledger.schema))
+
+    def run(self, houses: DataFrame, persons: DataFrame) -> DataFrame:
+        for table in (self.target, self.audit, self.ledger):
+            table.ensure(self.spark)
+        # Chunks are committed in order, so only the first open one can be half written.
+        for place, step in enumerate(self._open_plan(self._committed())):
+            self._commit(step, interrupted=place == 0)
+        for step in self._make_plan(houses, persons, self._committed()):
+            self._commit(step, interrupted=False)
         return self.ledger.read(self.spark)
 
 
@@ -161,8 +228,8 @@ def _ledger(run: str, chunk_name: str, chunk_type: str) -> ParquetTable:
     )
 
 
-def _backfill(spark: SparkSession, folder: str, label: str, chunk_of: Column, chunk_name: str, chunk_type: str) -> DataFrame:
-    run = new_run_folder(spark, label)
+def _backfill(spark: SparkSession, folder: str, label: str, chunk_of: Column, chunk_name: str, chunk_type: str, rule: str, run: str | None) -> DataFrame:
+    run = run or new_run_folder(spark, label)
     job = ChunkedBackfill(
         spark,
         target=continued_target(folder, run),
@@ -172,13 +239,17 @@ def _backfill(spark: SparkSession, folder: str, label: str, chunk_of: Column, ch
         work_folder=f"{run}/work",
         chunk_of=chunk_of,
         chunk_name=chunk_name,
+        chunk_rule=rule,
     )
     return job.run(read_houses(spark, folder), read_persons(spark, folder))
 
 
-def chunked_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """Load houses one UTC day of ``time_stamp`` at a time, in date order; one ledger row per day."""
-    return _backfill(spark, folder, "chunked_backfill", utc_date(F.col("time_stamp")), "load_date", "date")
+def chunked_backfill(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """Load houses one UTC day of ``time_stamp`` at a time, in date order; one ledger row per day.
+
+    Name the ``run`` folder of an interrupted backfill to resume it.
+    """
+    return _backfill(spark, folder, "chunked_backfill", utc_date(F.col("time_stamp")), "load_date", "date", "UTC days", run)
 
 
 def range_start(width: int) -> Column:
@@ -187,9 +258,10 @@ def range_start(width: int) -> Column:
     return (r * width + 1).cast("bigint")
 
 
-def keyrange_backfill(spark: SparkSession, folder: str, width: int = RANGE_WIDTH) -> DataFrame:
+def keyrange_backfill(spark: SparkSession, folder: str, width: int = RANGE_WIDTH, run: str | None = None) -> DataFrame:
     """Load houses in consecutive ranges of ``width`` ids, one range after another; one ledger row per range.
 
     The width is fixed, so the ranges stay where they are as the table grows.
+    Name the ``run`` folder of an interrupted backfill to resume it.
     """
-    return _backfill(spark, folder, "keyrange_backfill", range_start(width), "range_start", "bigint")
+    return _backfill(spark, folder, "keyrange_backfill", range_start(width), "range_start", "bigint", f"{width} ids", run)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from rows import multiset
@@ -110,6 +111,49 @@ def test_backfill_restart_resumes_after_last_committed_chunk(spark, data_dir):
     assert target.select("id").distinct().count() == new_ids.count()
 
 
+class Stopped(Exception):
+    """Stands for a job that ends right after a write."""
+
+
+class StoppingTable(ParquetTable):
+    def append(self, df):
+        super().append(df)
+        raise Stopped
+
+
+def test_backfill_stopped_after_any_write_ends_like_an_unbroken_one(spark, data_dir):
+    folder = str(data_dir / "sf0.001")
+    # The target cannot store a price beyond 32 bits.
+    price = F.when(F.col("id") % 50 == 0, F.lit(2**40)).otherwise(F.col("house_price"))
+    houses = read_houses(spark, folder).withColumn("house_price", price)
+
+    def backfill_in(run, stop=None, width=2000):
+        tables = {
+            "target": continued_target(folder, run),
+            "audit": ParquetTable(f"{run}/audit", schemas.AUDIT),
+            "quarantine": quarantine_table(run),
+            "ledger": backfill._ledger(run, "range_start", "bigint"),
+        }
+        if stop:
+            table = tables[stop]
+            tables[stop] = StoppingTable(table.path, table.schema, table.earlier)
+        job = backfill.ChunkedBackfill(
+            spark, **tables, work_folder=f"{run}/work", chunk_of=backfill.range_start(width), chunk_name="range_start", chunk_rule=str(width)
+        )
+        job.run(houses, read_persons(spark, folder))
+        return {k: sorted(map(str, t.read(spark).drop("timestamp").collect())) for k, t in tables.items()}
+
+    unbroken = backfill_in(new_run_folder(spark, "test-unbroken"))
+    assert unbroken["quarantine"]
+    for table in ("target", "quarantine", "audit", "ledger"):
+        run = new_run_folder(spark, f"test-stopped-{table}")
+        with pytest.raises(Stopped):
+            backfill_in(run, stop=table)
+        with pytest.raises(ValueError, match="started with chunks"):
+            backfill_in(run, width=500)
+        assert backfill_in(run) == unbroken
+
+
 def test_serial_numbers_are_consecutive_and_ordered(spark):
     rows = [(i % 5, i) for i in range(200)] + [(0, 0)] * 50  # many equal keys
     df = spark.createDataFrame(rows, "ts long, id long").repartition(7)
