@@ -138,16 +138,25 @@ def shared_values(df: DataFrame, value: str, key: str, out: str) -> DataFrame:
     )
 
 
-def dangling_references(child: DataFrame, parent: DataFrame, fk: str, key: str = "id") -> DataFrame:
-    """Child rows whose non-NULL ``fk`` names no parent ``key``, one row per (child key, fk)."""
+def absent_references(child: DataFrame, parent: DataFrame, fk: str, key: str = "id") -> DataFrame:
+    """The distinct non-NULL ``fk`` values of ``child`` that name no parent ``key``."""
     parents = parent.select(F.col(key).alias(fk)).distinct()
-    return (
-        child.where(F.col(fk).isNotNull())
-        .select(key, fk)
-        .join(parents, fk, "left_anti")
-        .distinct()
-        .select(key, fk)
-    )
+    return child.where(F.col(fk).isNotNull()).select(fk).distinct().join(parents, fk, "left_anti")
+
+
+def dangling_references(
+    child: DataFrame, parent: DataFrame, fk: str, key: str = "id", absent: DataFrame | None = None
+) -> DataFrame:
+    """Child rows whose non-NULL ``fk`` names no parent ``key``, one row per (child key, fk).
+
+    ``absent`` may hold the result of ``absent_references``, stored beforehand:
+    Spark can then split the rows of a parent that very many children name.
+    """
+    if absent is None:
+        absent = absent_references(child, parent, fk, key)
+    found = child.select(key, fk).join(absent, fk, "left_semi")
+    # Made distinct on a wrapped value: on the plain one Spark would reuse the join's partitions, and so not split them.
+    return found.select(key, F.struct(fk).alias("_fk")).distinct().select(key, F.col("_fk")[fk].alias(fk))
 
 
 def orphan_keys(df: DataFrame, known: DataFrame, key: Key = "id") -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.session import shared_folder
@@ -28,11 +28,16 @@ def number_rows(
 
     Rows equal in ``order_by`` get consecutive numbers in an arbitrary order.
     The numbering does not depend on how the input is split across machines.
+
+    The input is pinned before the tie-breaker is drawn: a task that runs again
+    after a lost executor then draws the same values for the same rows, so no row
+    changes partition and gets lost or doubled.
     """
-    shared_folder(df.sparkSession)  # the checkpoint below needs the shared folder
+    shared_folder(df.sparkSession)  # the checkpoints below need the shared folder
     keys = [F.col(c) for c in order_by]
     ordered = (
-        df.withColumn(_SALT, F.rand(seed))
+        df.checkpoint(eager=True)
+        .withColumn(_SALT, F.rand(seed))
         .repartitionByRange(*keys, F.col(_SALT))
         .sortWithinPartitions(*keys, F.col(_SALT))
     )
@@ -46,8 +51,3 @@ def number_rows(
     position = F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), _POSITION_BITS)
     offset = F.element_at(F.array([F.lit(o).cast("long") for o in offsets]), part + 1)
     return pinned.withColumn(out, F.lit(start).cast("long") + offset + position + 1).drop(_SALT)
-
-
-def max_key(df: DataFrame, key: str = "id") -> Column:
-    """The largest ``key`` of ``df`` (0 when empty), as a scalar subquery."""
-    return df.agg(F.coalesce(F.max(key), F.lit(0)).cast("long")).scalar()

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.functions.columns import complete_row
 from sluice.operators.cleaning import clean_houses
 from sluice.operators.selection import NEW_HOUSES_CTE
 
@@ -79,12 +78,14 @@ def candidate_counts(houses: DataFrame, target: DataFrame) -> DataFrame:
     """One row: ``total`` candidates (clean rows, copies counted) and ``old``, those whose id is loaded.
 
     Enrichment never changes the candidate count (the names side has one row per
-    id), so the persons join is not needed for counting.
+    id), so the persons join is not needed for counting. Candidates are reduced to
+    one row per id first, so an id delivered very often meets the target once.
     """
     marks = keyed_rows(target).select("id", F.lit(True).alias("_loaded"))
-    flagged = clean_houses(houses).select("id").join(marks, "id", "left")
+    flagged = keyed_rows(clean_houses(houses)).join(marks, "id", "left")
     return flagged.agg(
-        F.count(F.lit(1)).alias("total"), F.count_if(F.col("_loaded").isNotNull()).alias("old")
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("total"),
+        F.coalesce(F.sum(F.when(F.col("_loaded"), F.col("_rows"))), F.lit(0)).alias("old"),
     )
 
 
@@ -151,8 +152,3 @@ def table_counts(df: DataFrame, table_name: str) -> DataFrame:
         F.coalesce(F.sum("_distinct"), F.lit(0)).cast("bigint").alias("distinct_rows"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_keys"),
     )
-
-
-def complete_flag(houses: DataFrame) -> DataFrame:
-    """Houses with ``_complete``: whether the row survives cleaning."""
-    return houses.withColumn("_complete", complete_row(houses.schema))

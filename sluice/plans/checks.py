@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sluice.operators import checks
+from sluice.operators.joins import broadcast_if_measured_small, key_set_bytes
+from sluice.session import new_run_folder
 from sluice.sources.tables import read_houses, read_persons, read_target
 
 
@@ -29,8 +31,16 @@ def check_unique_national_code(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_references(spark: SparkSession, folder: str) -> DataFrame:
-    """Houses whose non-NULL owner id names no person (foreign key), one row per house id."""
-    return checks.dangling_references(read_houses(spark, folder), read_persons(spark, folder), "owner_id")
+    """Houses whose non-NULL owner id names no person (foreign key), one row per house id.
+
+    Owner ids are tested once each and the absent ones stored; only then are their houses looked up.
+    """
+    houses, persons = read_houses(spark, folder), read_persons(spark, folder)
+    path = f"{new_run_folder(spark, 'check_references')}/absent_owners"
+    checks.absent_references(houses, persons, "owner_id").write.parquet(path)
+    absent = spark.read.parquet(path)
+    absent = broadcast_if_measured_small(absent, key_set_bytes(absent.count()))
+    return checks.dangling_references(houses, persons, "owner_id", absent=absent)
 
 
 def check_target_orphans(spark: SparkSession, folder: str) -> DataFrame:

@@ -182,6 +182,20 @@ class IncrementalLoad:
         staged = read_declared(self.spark, staged_path, schemas.ENRICHED)
         return staged, seen, written.get
 
+    def new_candidates(self, houses: DataFrame) -> DataFrame:
+        """Complete houses whose id the target lacks, copies kept, without owner names.
+
+        Only the ids are stored in the work folder; nothing is appended or audited.
+        """
+        candidates = clean_houses(houses)
+        new_ids, seen = self.find_new_ids(candidates, self.target.read(self.spark))
+        ids = broadcast_if_measured_small(new_ids, key_set_bytes(seen["new_ids"]))
+        return candidates.join(ids, "id", "left_semi")
+
+    def new_rows(self, houses: DataFrame, persons: DataFrame) -> DataFrame:
+        """The rows a run would append, staged in the work folder; nothing is appended or audited."""
+        return self.stage_new_rows(houses, self.stage_owner_names(persons), self.target.read(self.spark))[0]
+
     def run(self, houses: DataFrame, persons: DataFrame) -> LoadResult:
         persons = self.usable_persons(persons)
         if self.incomplete is not None:

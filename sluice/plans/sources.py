@@ -8,8 +8,9 @@ from sluice import schemas
 from sluice.operators import persons as person_ops
 from sluice.operators.cleaning import clean_houses as clean_rows
 from sluice.operators.cleaning import with_reasons
-from sluice.operators.enrich import enrich_houses as enrich_rows
+from sluice.operators.enrich import add_owner_name
 from sluice.operators.enrich import owner_full_names as names_of
+from sluice.plans.warehouse import prepare_load
 from sluice.session import new_run_folder
 from sluice.sources.files import ParquetTable
 from sluice.sources.tables import read_houses, read_persons
@@ -45,8 +46,14 @@ def owner_full_names(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrich_houses(spark: SparkSession, folder: str) -> DataFrame:
-    """Every complete house with its owner's full name (NULL when no person has that id)."""
-    return enrich_rows(clean_rows(read_houses(spark, folder)), read_persons(spark, folder))
+    """Every complete house with its owner's full name (NULL when no person has that id).
+
+    The names are stored and measured first, so that they are broadcast if small and
+    Spark can split the houses of a large owner if not.
+    """
+    load, _ = prepare_load(spark, folder, "enrich_houses")
+    names, names_bytes = load.stage_owner_names(read_persons(spark, folder))
+    return add_owner_name(clean_rows(read_houses(spark, folder)), names, names_bytes=names_bytes)
 
 
 def dedupe_houses(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,14 +11,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sluice import schemas
 from sluice.operators.conform import conform_to_target as conform_rows
 from sluice.operators.conform import misfits
 from sluice.operators.ids import number_rows
 from sluice.operators.metrics import load_gauges as gauges_of
-from sluice.operators.selection import NEW_HOUSES_CTE, select_new_houses
-from sluice.plans.load import IncrementalLoad, LoadResult, quarantine_table
+from sluice.operators.selection import NEW_HOUSES_CTE
+from sluice.plans.load import QUARANTINE, IncrementalLoad, LoadResult, quarantine_table
 from sluice.session import new_run_folder
 from sluice.sources.files import ParquetTable, read_declared
 from sluice.sources.sinks import compact, write_sorted
@@ -38,8 +39,12 @@ FROM new_houses, m
 """
 
 
-def load_folder(spark: SparkSession, folder: str, label: str, dedupe: bool = False) -> tuple[LoadResult, IncrementalLoad, str]:
-    """Run one incremental load of ``folder``'s houses into its target, continued in a new run folder."""
+# Rows set aside after they were given a target id.
+NUMBERED_QUARANTINE = T.StructType([T.StructField("target_id", T.LongType()), *QUARANTINE.fields])
+
+
+def prepare_load(spark: SparkSession, folder: str, label: str, dedupe: bool = False) -> tuple[IncrementalLoad, str]:
+    """A load into ``folder``'s target, continued in a new run folder, and that run folder; nothing runs yet."""
     run = new_run_folder(spark, label)
     load = IncrementalLoad(
         spark,
@@ -49,6 +54,12 @@ def load_folder(spark: SparkSession, folder: str, label: str, dedupe: bool = Fal
         work_folder=f"{run}/work",
         dedupe=dedupe,
     )
+    return load, run
+
+
+def load_folder(spark: SparkSession, folder: str, label: str, dedupe: bool = False) -> tuple[LoadResult, IncrementalLoad, str]:
+    """Run one incremental load of ``folder``'s houses into its target, continued in a new run folder."""
+    load, run = prepare_load(spark, folder, label, dedupe)
     result = load.run(read_houses(spark, folder), read_persons(spark, folder))
     return result, load, run
 
@@ -96,14 +107,9 @@ def load_gauges(spark: SparkSession, folder: str) -> DataFrame:
 
 def conform_to_target(spark: SparkSession, folder: str) -> DataFrame:
     """The load's new rows in the target's order and types; rows that can't be stored go to quarantine."""
-    run = new_run_folder(spark, "conform_to_target")
-    new = select_new_houses(
-        read_houses(spark, folder), read_persons(spark, folder), target_table(folder).read(spark)
-    )
-    staged_path = f"{run}/new_rows"
-    new.write.parquet(staged_path)
-    staged = read_declared(spark, staged_path, schemas.ENRICHED)
-    quarantine_table(run).append(misfits(staged))
+    load, _ = prepare_load(spark, folder, "conform_to_target")
+    staged = load.new_rows(read_houses(spark, folder), read_persons(spark, folder))
+    load.quarantine.append(misfits(staged))
     return conform_rows(staged)
 
 
@@ -111,17 +117,15 @@ def append_with_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Number the load's new rows after the target's largest id, append them, return the ids given.
 
     Ranks follow ascending ``time_stamp``, ties by ascending source id; rows that
-    are exact copies take consecutive ranks. The stored rows carry the new id.
+    are exact copies take consecutive ranks. The stored rows carry the new id; rows
+    the target can't hold go to quarantine with the id they were given.
     """
-    run = new_run_folder(spark, "append_with_ids")
-    target = continued_target(folder, run)
-    existing = target.read(spark)
-    largest = existing.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
-    new = select_new_houses(read_houses(spark, folder), read_persons(spark, folder), existing)
+    load, run = prepare_load(spark, folder, "append_with_ids")
+    largest = load.target.read(spark).agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    new = load.new_rows(read_houses(spark, folder), read_persons(spark, folder))
     numbered = number_rows(new, ["time_stamp", "id"], start=largest, out="target_id")
-    fitting = numbered.where(F.col("house_price").between(-(2**31), 2**31 - 1))
-    target.append(conform_rows(fitting.withColumn("id", F.col("target_id")).drop("target_id")))
-    quarantine_table(run).append(misfits(numbered.drop("target_id")))
+    load.target.append(conform_rows(numbered.withColumn("id", F.col("target_id")).drop("target_id")))
+    ParquetTable(f"{run}/numbered_quarantine", NUMBERED_QUARANTINE).append(misfits(numbered))
     return numbered.select("target_id", "id", "time_stamp")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sluice.session import shared_folder
 from sluice.sources.files import require_columns
 
 
@@ -15,11 +16,14 @@ def sort_by_key(df: DataFrame, key: str = "id", seed: int = 11) -> DataFrame:
     A random tie-breaker in the partitioning lets a key carried by a large share
     of the rows spread over neighbouring partitions; file key ranges then overlap
     only at their end values. Within a partition rows are ordered by the key and
-    then every other column, so equal rows are stored next to each other.
+    then every other column, so equal rows are stored next to each other. The rows
+    are pinned first, so that a task running again draws the same tie-breakers.
     """
+    shared_folder(df.sparkSession)  # the checkpoint below needs the shared folder
     others = [c for c in df.columns if c != key]
     return (
-        df.repartitionByRange(F.col(key), F.rand(seed))
+        df.checkpoint(eager=True)
+        .repartitionByRange(F.col(key), F.rand(seed))
         .sortWithinPartitions(key, *others)
     )
 

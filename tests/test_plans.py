@@ -113,6 +113,23 @@ def final_plan(df) -> str:
     return out.getvalue()
 
 
+def test_jobs_split_a_hot_owner_across_tasks(spark, skew_settings, folder, tmp_path, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from sluice.plans import sources as source_jobs
+
+    # A third of the houses belong to one owner, who is in persons for one job and absent for the other.
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    hot = F.xxhash64("id") % 3 == 0
+    for name, owner in (("known", 1), ("absent", -5)):
+        houses = read_houses(spark, folder).withColumn("owner_id", F.when(hot, F.lit(owner)).otherwise(F.col("owner_id")).cast("long"))
+        # Several files, as Spark splits a hot partition by the tasks that read them.
+        houses.repartition(8).write.parquet(f"{tmp_path}/{name}/houses.parquet")
+        read_persons(spark, folder).write.parquet(f"{tmp_path}/{name}/persons.parquet")
+    assert "SortMergeJoin(skew=true)" in final_plan(source_jobs.enrich_houses(spark, f"{tmp_path}/known"))
+    assert "SortMergeJoin(skew=true)" in final_plan(check_jobs.check_references(spark, f"{tmp_path}/absent"))
+
+
 def test_hot_owner_and_hot_id_are_split_across_tasks(spark, skew_settings):
     from pyspark.sql import functions as F
 
