@@ -5,7 +5,7 @@ Other pages are judged by their host. Trust starts at hosts with allowed pages
 and follows links (a host vouches for what it links to); distrust starts at hosts
 with blocked pages and follows links backwards (linking to a bad host is
 suspicious). Both are personalised PageRanks. Subdomains count as linked with
-their parent domain in both directions, so hosts of one owner share a verdict
+their parent domain in both directions, level by level, so hosts of one owner share a verdict
 even where pages link to no other host.
 """
 
@@ -59,17 +59,29 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def parent_steps(hosts: DataFrame) -> DataFrame:
+    """Every step ``from`` a domain ``to`` its parent on the way up from the hosts, once each.
+
+    a.blog.example.org leads to blog.example.org and that to example.org, whether or
+    not they have pages. A top-level domain is nobody's host, and numeric addresses
+    have no parents.
+    """
+    deep = hosts.where(r"size(split(host, '[.]')) > 2 AND NOT host RLIKE '^[0-9.]+(:|$)'")
+    steps = "transform(sequence(3, size(split(host, '[.]'))), k -> struct(substring_index(host, '.', -k) AS from, substring_index(host, '.', 1 - k) AS to))"
+    return deep.select(F.explode(F.expr(steps)).alias("step")).select("step.*").where("from NOT LIKE '.%' AND to RLIKE '^[^.]+[.].'").distinct()
+
+
 def host_links(pages: DataFrame) -> DataFrame:
     """Links between hosts with their numbers: from the pages' markup, and between domains and subdomains.
 
     ``pages`` has ``host`` and ``html``.
     """
     found = pages.select("host", F.explode(F.array_distinct(F.transform(F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(LINK), F.lit(1)), host_of))).alias("to"))
-    links = found.where("host != '' AND to != '' AND host != to").groupBy(F.col("host").alias("from"), "to").agg(F.count(F.lit(1)).alias("n"))
-    # example.org for blog.example.org; a top-level domain is nobody's host.
-    parent = F.regexp_extract("host", r"^[^.]+\.([^.]+\..+)$", 1)
-    children = pages.select("host").distinct().withColumn("parent", parent).where("parent != ''")
-    up = children.select(F.col("host").alias("from"), F.col("parent").alias("to"), F.lit(1).cast("long").alias("n"))
+    links = staged(
+        found.where("host != '' AND to != '' AND host != to").groupBy(F.col("host").alias("from"), "to").agg(F.count(F.lit(1)).alias("n")),
+        "page_links",
+    )
+    up = parent_steps(pages.select("host").unionByName(links.select(F.col("to").alias("host"))).distinct()).withColumn("n", F.lit(1).cast("long"))
     return links.unionByName(up).unionByName(up.select(F.col("to").alias("from"), F.col("from").alias("to"), "n"))
 
 

@@ -180,6 +180,17 @@ def test_url_rules_and_odd_urls(spark):
     assert found[7][:2] == ("b.org", "/a")
 
 
+def test_distrust_reaches_subdomains_over_hosts_without_pages(spark):
+    # Made-up hosts: neither b.net nor x.b.net has a page, and z.y.b.net is only linked to.
+    urls = ["http://y.b.net/es/", "http://blog.x.b.net/", "http://10.0.3.4/", "http://9.9.3.4/es/", "http://c.org/"]
+    pages = spark.createDataFrame([(i, u, "<a href='http://z.y.b.net/'>" if i == 4 else None) for i, u in enumerate(urls)], "page_id long, url string, html string")
+    rules = (url_filter.Rule(False, "y.b.net"), url_filter.Rule(False, "9.9.3.4"))
+    found = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, rules).collect()}
+    assert found == {0: "block", 1: "block", 2: "allow", 3: "block", 4: "block"}
+    steps = url_filter.parent_steps(spark.createDataFrame([("a.b.c.org",), ("c.org",), ("org",), ("",), ("z.c.org.",)], "host string"))
+    assert {tuple(r) for r in steps.collect()} == {("a.b.c.org", "b.c.org"), ("b.c.org", "c.org"), ("z.c.org.", "c.org.")}
+
+
 def test_models_learn_and_take_odd_texts(spark):
     # Made-up words: texts are toxic when they hold one beginning with "grumb".
     rng = random.Random(1)
