@@ -17,8 +17,8 @@ own. Groups with too many shingles for one task are cut into blocks, and every
 pair of blocks is searched.
 
 Documents with equal shingle sets are one class from the start, so thousands of
-copies cost as much as one. Links that join what is already joined are not
-looked for, as they change no component.
+copies cost as much as one. Every link between classes is verified and counted
+with the sizes of both; only one link per class goes on to form the components.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from sluice.llm.components import connected_components
 from sluice.llm.shingles import mix, shingle_sets
-from sluice.llm.tables import read_table, small_side, staged
+from sluice.llm.tables import ROW, read_table, small_side, staged, with_row_key
 
 # Most frequent shingles known to all tasks; only the order of shingles depends on it, not the result.
 COMMON_SHINGLES = 400_000
@@ -52,6 +52,12 @@ def _sampled(found: np.ndarray, percent: int) -> np.ndarray:
     return found[: np.searchsorted(found, np.uint64(int(2**64 * min(0.99, 1.6 * (100 - percent) / 100 + 0.01))))]
 
 
+def _digests(found: np.ndarray) -> tuple[int, int]:
+    """Two numbers that tell a shingle set from others."""
+    once = mix(found)
+    return int(once.sum(dtype=np.uint64).view(np.int64)), int(np.bitwise_xor.reduce(mix(once)).view(np.int64))
+
+
 def _signatures(size: int, percent: int):
     """Per document its set size, two digests of the set, and how many of its shingles are sampled."""
 
@@ -59,9 +65,7 @@ def _signatures(size: int, percent: int):
         for batch in batches:
             rows = []
             for found in shingle_sets(batch.column(1), size):
-                once = mix(found)
-                digests = once.sum(dtype=np.uint64).view(np.int64), np.bitwise_xor.reduce(mix(once)).view(np.int64)
-                rows.append((len(found), *map(int, digests), len(_sampled(found, percent))))
+                rows.append((len(found), *_digests(found), len(_sampled(found, percent))))
             columns = zip(*rows) if rows else ((), (), (), ())
             yield pa.record_batch([batch.column(0), *(pa.array(c, pa.int64()) for c in columns)], ["doc_id", "n", "a", "b", "sampled"])
 
@@ -133,7 +137,7 @@ def _count(shingle: np.ndarray, doc: np.ndarray, n: np.ndarray) -> pa.RecordBatc
 
 
 def _sets(size: int):
-    """Each document's shingles instead of its text."""
+    """Each document's shingles, and their digests, instead of its text."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -142,7 +146,8 @@ def _sets(size: int):
                 sets = list(shingle_sets(part.column(1), size))
                 ends = np.concatenate([[0], np.cumsum([len(x) for x in sets])]).astype(np.int32)
                 values = np.concatenate(sets).view(np.int64)
-                yield pa.record_batch([part.column(0), pa.ListArray.from_arrays(ends, values)], ["doc_id", "shingles"])
+                a, b = (pa.array(c, pa.int64()) for c in zip(*map(_digests, sets)))
+                yield pa.record_batch([part.column(0), a, b, pa.ListArray.from_arrays(ends, values)], ["doc_id", "a", "b", "shingles"])
 
     return build
 
@@ -161,7 +166,7 @@ def _count_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _rarest(percent: int, common: np.ndarray, counts: np.ndarray):
-    """Pass on each document's id with as many of its rarest shingles as must include a shared one."""
+    """Pass on each document's row key with as many of its rarest shingles as must include a shared one."""
 
     def pick(found: np.ndarray) -> np.ndarray:
         needed = len(found) - least_overlap(len(found), percent) + 1
@@ -175,28 +180,39 @@ def _rarest(percent: int, common: np.ndarray, counts: np.ndarray):
             ends, values = _arrays(batch.column(1))
             rare = [pick(values[a:b]) for a, b in zip(ends[:-1], ends[1:])]
             docs = np.repeat(batch.column(0).to_numpy(), [len(r) for r in rare])
-            yield pa.record_batch([docs, np.concatenate([*rare, np.zeros(0, np.uint64)]).view(np.int64)], ["doc_id", "shingle"])
+            yield pa.record_batch([docs, np.concatenate([*rare, np.zeros(0, np.uint64)]).view(np.int64)], [ROW, "shingle"])
 
     return choose
 
 
-def linked_documents(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that join the similar ones of ``sets`` into their components: at most one less than there are sets."""
+def linked_sets(sets: list[np.ndarray], copies: np.ndarray, side: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each of ``sets``, how many documents hold a similar one, and a set that stands for all it is joined with.
+
+    ``copies`` says how many documents hold each set. Sets of the same ``side`` are
+    not compared, unless it is negative.
+    """
+    total = len(sets)
     sizes = np.array([len(s) for s in sets])
     values, shingle = np.unique(np.concatenate(sets), return_inverse=True)
-    owner = np.repeat(np.arange(len(sets)), sizes)
+    owner = np.repeat(np.arange(total), sizes)
     lists = owner[np.argsort(shingle, kind="stable")]
     length = np.bincount(shingle, minlength=len(values))
     begin = np.concatenate([[0], np.cumsum(length)])
     ends = np.cumsum(sizes)
-    root = np.arange(len(sets))
-    links: list[tuple[int, int]] = []
-    # Documents whose shingles are the most shared come first: they join a group of near copies soonest.
-    shared = np.add.reduceat(length[shingle] > 1, ends - sizes) / sizes
-    for query in np.argsort(-shared, kind="stable"):
-        if len(links) == len(sets) - 1:
-            break
-        n = sizes[query]
+    root = np.arange(total)
+    near = np.zeros(total, np.int64)
+    # Shingles that over a quarter of the sets hold, as a table: its product with itself counts those that two sets share.
+    usual = 4 * length > total
+    column = np.cumsum(usual) - 1
+    table = np.zeros((total, np.count_nonzero(usual)), np.float32)
+    table[owner[usual[shingle]], column[shingle[usual[shingle]]]] = 1
+    product, stretch = table[:0], -1
+
+    def merged(ones: np.ndarray) -> np.ndarray:
+        span = length[ones]
+        return lists[np.repeat(begin[ones] - np.cumsum(span) + span, span) + np.arange(span.sum())]
+
+    for query, n in enumerate(sizes):
         own = shingle[ends[query] - n : ends[query]]
         own = own[np.argsort(length[own], kind="stable")]
         needed = least_overlap(int(n), percent)
@@ -205,86 +221,110 @@ def linked_documents(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> l
         short = short[length[short] > 1]
         if not len(short):
             continue
-        # Merge the short lists; equal documents end up side by side.
-        span = length[short]
-        place = np.repeat(begin[short] - np.concatenate([[0], np.cumsum(span)[:-1]]), span) + np.arange(span.sum())
-        found, overlap = np.unique(lists[place], return_counts=True)
-        overlap = overlap + (n - probed - np.count_nonzero(length[own[: n - probed]] > 1)) * (found == query)
-        fits = (overlap >= needed - probed) & (root[found] != root[query])
-        fits &= (100 * np.minimum(sizes[found], n) >= percent * np.maximum(sizes[found], n))
-        found, overlap = found[fits], overlap[fits]
-        for one in long:
-            if not len(found):
-                break
-            items = lists[begin[one] : begin[one + 1]]
-            at = np.minimum(np.searchsorted(items, found), len(items) - 1)
-            overlap += items[at] == found
-        for other in found[100 * overlap >= percent * (n + sizes[found] - overlap)]:
+        few = length[short].sum() <= total
+        if few:
+            found, overlap = np.unique(merged(short), return_counts=True)
+            found, overlap = found[overlap >= needed - probed], overlap[overlap >= needed - probed]
+            few = len(found) * len(long) <= total
+        if few:
+            for one in long:
+                items = lists[begin[one] : begin[one + 1]]
+                at = np.minimum(np.searchsorted(items, found), len(items) - 1)
+                overlap += items[at] == found
+        else:
+            # So many sets hold these shingles that counting the overlap with all sets is cheaper.
+            if query // 128 != stretch:
+                stretch = query // 128
+                product = table[128 * stretch : 128 * (stretch + 1)] @ table.T
+            overlap = product[query % 128].astype(np.int64) + np.bincount(merged(own[~usual[own]]), minlength=total)
+            found = np.flatnonzero(overlap >= needed)
+            overlap = overlap[found]
+        fits = (found != query) & ((side[found] != side[query]) | (side[query] < 0))
+        similar = found[fits & (100 * overlap >= percent * (n + sizes[found] - overlap))]
+        near[query] = copies[similar].sum()
+        for other in similar[root[similar] != root[query]]:
             if root[other] != root[query]:
-                links.append((int(ids[query]), int(ids[other])))
                 root[root == root[other]] = root[query]
-    return links
+    return near, root
 
 
 def _search(percent: int):
-    """Search every cell of a partition sorted by cell."""
+    """Search every cell of a partition sorted by cell and digests."""
+    names = ["doc_id", "n", "a", "b", "near", "joined"]
 
-    def links_of(ids: list, sets: list[np.ndarray]) -> pa.RecordBatch:
-        links = linked_documents(np.array(ids), sets, percent) if len(ids) > 1 else []
-        a, b = zip(*links) if links else ((), ())
-        return pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+    def links_of(rows: list[tuple], sets: list[np.ndarray]) -> pa.RecordBatch:
+        if len(rows) < 2:
+            return pa.record_batch([pa.array([], pa.int64())] * len(names), names)
+        doc, a, b, copies, side = np.array(rows, np.int64).T
+        near, root = linked_sets(sets, copies, side, percent)
+        columns = doc, np.array([len(s) for s in sets]), a, b, near, doc[root]
+        return pa.record_batch([pa.array(c[near > 0]) for c in columns], names)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, ids, sets = None, [], []
+        current, last, rows, sets = None, None, [], []
         for batch in batches:
-            ends, values = _arrays(batch.column(2))
-            for row, (doc, cell) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())):
+            ends, values = _arrays(batch.column(6))
+            for at, (cell, *row) in enumerate(zip(*(batch.column(i).to_pylist() for i in range(6)))):
                 if cell != current:
-                    yield links_of(ids, sets)
-                    current, ids, sets = cell, [], []
-                ids.append(doc)
-                sets.append(values[ends[row] : ends[row + 1]].copy())
-        yield links_of(ids, sets)
+                    yield links_of(rows, sets)
+                    current, last, rows, sets = cell, None, [], []
+                # Rows that repeat an id and its text are one set, counted in its copies.
+                if row[1:3] != last:
+                    last = row[1:3]
+                    rows.append(tuple(row))
+                    sets.append(values[ends[at] : ends[at + 1]].copy())
+        yield links_of(rows, sets)
 
     return search
 
 
 def _cells(groups: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Documents and the cells they are searched in: their group, or all pairs of blocks with theirs."""
-    blocks = sizes.join(groups, sizes.doc_id == groups.node).select("doc_id", "component", "n")
+    """Sets and the cells they are searched in: their group, or all pairs of blocks with theirs.
+
+    In the cell of two blocks, ``side`` tells them apart: pairs within a block are
+    searched only in the block's own cell, where ``side`` is -1.
+    """
+    blocks = sizes.join(groups, sizes[ROW] == groups.node).drop("node")
     total = blocks.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    own = F.pmod(F.xxhash64("a", "b"), F.col("blocks"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     return (
         blocks.join(total, "component")
-        .select("doc_id", "component", own.alias("own"), other.alias("other"))
-        .select("doc_id", F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("cell"))
+        .select(ROW, "copies", "component", own.alias("own"), other.alias("other"))
+        .select(
+            ROW,
+            "copies",
+            F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("cell"),
+            F.when(F.col("own") == F.col("other"), -1).otherwise(F.col("own")).alias("side"),
+        )
     )
 
 
 def find_near_copies(
     documents: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80
 ) -> DataFrame:
-    """Group near copies: ``doc_id``, ``n_shingles``, ``component_id``.
+    """Group near copies: ``doc_id``, ``n_shingles``, ``component_id``, ``n_links``.
 
     Texts are compared by their sets of ``words`` neighbouring words, A-Z
     lower-cased; they are linked when the sets have at least ``percent`` per cent of
-    their union in common. ``component_id`` is the least id reachable over links.
+    their union in common. ``component_id`` is the least id reachable over links,
+    ``n_links`` the number of other rows whose text is linked with this row's.
 
     A text of fewer words has one shingle; an empty or NULL one has none and is
     linked with nothing. There is one output row per input row. Rows that share an
-    id count as one document; rows without an id are linked with nothing and have
+    id are in one component; rows without an id are linked with nothing and have
     no component. Other columns are ignored.
     """
     source = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"))
     signed = staged(source.mapInArrow(_signatures(words, percent), "doc_id long, n long, a long, b long, sampled long"), "signatures")
     identified = signed.where("n > 0 AND doc_id IS NOT NULL")
     classes = staged(
-        identified.groupBy("n", "a", "b").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last"),
+        identified.groupBy("n", "a", "b").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1"),
         "equal_sets",
     )
+    equal = small_side(classes, 112)
     copies = staged(
-        identified.select("doc_id", "n", "a", "b").join(small_side(classes, 96), ["n", "a", "b"]).select("doc_id", "first").where("doc_id != first"),
+        identified.select("doc_id", "n", "a", "b").join(equal, ["n", "a", "b"]).select("doc_id", "first").where("doc_id != first"),
         "copies",
     )
     known = small_side(copies.select("doc_id"), 64)
@@ -303,7 +343,7 @@ def find_near_copies(
         "open_documents",
     )
     sets = staged(
-        firsts.join(small_side(open_ids, 64), "doc_id", "left_semi").select("doc_id", "text").mapInArrow(_sets(words), "doc_id long, shingles array<long>"),
+        firsts.join(small_side(open_ids, 64), "doc_id", "left_semi").select("doc_id", "text").mapInArrow(_sets(words), "doc_id long, a long, b long, shingles array<long>").transform(with_row_key),
         "shingle_sets",
     )
 
@@ -311,21 +351,36 @@ def find_near_copies(
     common = counted.orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).toPandas()
     order = np.argsort(common["shingle"].to_numpy(np.int64).view(np.uint64))
     hashes, counts = (common[c].to_numpy(np.int64)[order] for c in ("shingle", "n"))
-    lists = sets.mapInArrow(_rarest(percent, hashes.view(np.uint64), counts), "doc_id long, shingle long")
+    lists = sets.select(ROW, "shingles").mapInArrow(_rarest(percent, hashes.view(np.uint64), counts), f"{ROW} long, shingle long")
     met = staged(
-        lists.groupBy("shingle").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last"),
+        lists.groupBy("shingle").agg(F.min(ROW).alias("first"), F.max(ROW).alias("last")).where("first < last").drop("last"),
         "shared_shingles",
     )
-    meetings = lists.join(small_side(met, 48), "shingle").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
+    meetings = lists.join(small_side(met, 48), "shingle").select(F.col("first").alias("a"), F.col(ROW).alias("b"))
     groups = connected_components(meetings)
-    cells = staged(_cells(groups, sets.select("doc_id", F.size("shingles").alias("n"))), "cells")
-    dealt = sets.join(small_side(cells, 64), "doc_id").select("doc_id", "cell", "shingles").repartition("cell").sortWithinPartitions("cell")
-    links = dealt.mapInArrow(_search(percent), "a long, b long")
+    sizes = sets.select(ROW, F.size("shingles").cast("long").alias("n"), "a", "b").join(equal, ["n", "a", "b"], "left")
+    cells = staged(_cells(groups, sizes.withColumn("copies", F.coalesce("copies", F.lit(1)))), "cells")
+    dealt = (
+        sets.join(small_side(cells, 96), ROW).select("cell", "doc_id", "a", "b", "copies", "side", "shingles")
+        .repartition("cell").sortWithinPartitions("cell", "a", "b")
+    )
+    linked = staged(dealt.mapInArrow(_search(percent), "doc_id long, n long, a long, b long, near long, joined long"), "linked_sets")
+    links = linked.select(F.col("doc_id").alias("a"), F.col("joined").alias("b"))
     found = connected_components(links.unionByName(copies.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))))
+    counts = staged(
+        linked.select("n", "a", "b", "near").unionByName(classes.select("n", "a", "b", (F.col("copies") - 1).alias("near")))
+        .groupBy("n", "a", "b").agg(F.sum("near").alias("n_links")),
+        "link_counts",
+    )
     return (
-        signed.select("doc_id", F.col("n").alias("n_shingles"))
-        .join(small_side(found, 64).withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+        signed.join(small_side(found, 64).withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        .join(small_side(counts, 96), ["n", "a", "b"], "left")
+        .select(
+            "doc_id",
+            F.col("n").alias("n_shingles"),
+            F.coalesce("component", "doc_id").alias("component_id"),
+            F.when(F.col("doc_id").isNull(), 0).otherwise(F.coalesce("n_links", F.lit(0))).alias("n_links"),
+        )
     )
 
 

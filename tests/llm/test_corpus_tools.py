@@ -108,13 +108,15 @@ def test_near_copies_equal_all_pairs(docs, texts, size, percent):
     for doc, text in texts.items():
         w = re.sub("[A-Z]", lambda m: m[0].lower(), text or "").encode().split()
         sets[doc] = {tuple(w[k : k + size]) for k in range(max(1, len(w) - size + 1))} if w else set()
-    component = {d: d for d in sets}
+    component, links = {d: d for d in sets}, dict.fromkeys(sets, 0)
     for a, b in itertools.combinations(sets, 2):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+            links[a] += 1
+            links[b] += 1
             low, high = sorted((component[a], component[b]))
             component = {d: low if c == high else c for d, c in component.items()}
     rows = jaccard_join.find_near_copies(docs, words=size, percent=percent).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {d: (len(sets[d]), component[d]) for d in sets}
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in rows} == {d: (len(sets[d]), component[d], links[d]) for d in sets}
 
 
 def test_blocks_find_the_same_groups(docs, monkeypatch):
