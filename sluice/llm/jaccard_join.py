@@ -59,7 +59,7 @@ def _digests(found: np.ndarray) -> tuple[int, int]:
 
 
 def _signatures(size: int, percent: int):
-    """Per document its set size, two digests of the set, and how many of its shingles are sampled."""
+    """Per document the digest of its text, its set size, two digests of the set, and how many of its shingles are sampled."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -67,7 +67,7 @@ def _signatures(size: int, percent: int):
             for found in shingle_sets(batch.column(1), size):
                 rows.append((len(found), *_digests(found), len(_sampled(found, percent))))
             columns = zip(*rows) if rows else ((), (), (), ())
-            yield pa.record_batch([batch.column(0), *(pa.array(c, pa.int64()) for c in columns)], ["doc_id", "n", "a", "b", "sampled"])
+            yield pa.record_batch([batch.column(0), batch.column(2), *(pa.array(c, pa.int64()) for c in columns)], ["doc_id", "digest", "n", "a", "b", "sampled"])
 
     return sign
 
@@ -315,8 +315,8 @@ def find_near_copies(
     id are in one component; rows without an id are linked with nothing and have
     no component. Other columns are ignored.
     """
-    source = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"))
-    signed = staged(source.mapInArrow(_signatures(words, percent), "doc_id long, n long, a long, b long, sampled long"), "signatures")
+    source = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text")).withColumn("digest", F.xxhash64("text"))
+    signed = staged(source.mapInArrow(_signatures(words, percent), "doc_id long, digest long, n long, a long, b long, sampled long"), "signatures")
     identified = signed.where("n > 0 AND doc_id IS NOT NULL")
     classes = staged(
         identified.groupBy("n", "a", "b").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1"),
@@ -324,11 +324,13 @@ def find_near_copies(
     )
     equal = small_side(classes, 112)
     copies = staged(
-        identified.select("doc_id", "n", "a", "b").join(equal, ["n", "a", "b"]).select("doc_id", "first").where("doc_id != first"),
+        identified.select("doc_id", "digest", "n", "a", "b").join(equal, ["n", "a", "b"]).select("doc_id", "digest", "first").where("doc_id != first"),
         "copies",
     )
-    known = small_side(copies.select("doc_id"), 64)
-    firsts = source.where("doc_id IS NOT NULL").join(known, "doc_id", "left_anti")
+    # An id may come with several texts, of which only some are copies.
+    text_key = ["doc_id", "digest"]
+    known = small_side(copies.select(text_key), 80)
+    firsts = source.where("doc_id IS NOT NULL").join(known, text_key, "left_anti").select("doc_id", "text", "digest")
 
     # Set aside documents with more shingles of their own than a linked one can have.
     postings = firsts.mapInArrow(_postings(words, percent), "shingle long, doc_id long, n long")
@@ -338,12 +340,12 @@ def find_near_copies(
     )
     spare = F.col("n") - F.ceil(F.col("n") * percent / 100)
     open_ids = staged(
-        identified.join(known, "doc_id", "left_anti").join(shared, "doc_id", "left")
-        .where(F.col("sampled") - F.coalesce("shared", F.lit(0)) <= spare).select("doc_id"),
+        identified.join(known, text_key, "left_anti").join(shared, "doc_id", "left")
+        .where(F.col("sampled") - F.coalesce("shared", F.lit(0)) <= spare).select(text_key),
         "open_documents",
     )
     sets = staged(
-        firsts.join(small_side(open_ids, 64), "doc_id", "left_semi").select("doc_id", "text").mapInArrow(_sets(words), "doc_id long, a long, b long, shingles array<long>").transform(with_row_key),
+        firsts.join(small_side(open_ids, 80), text_key, "left_semi").select("doc_id", "text").mapInArrow(_sets(words), "doc_id long, a long, b long, shingles array<long>").transform(with_row_key),
         "shingle_sets",
     )
 

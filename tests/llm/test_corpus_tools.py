@@ -125,6 +125,16 @@ def test_blocks_find_the_same_groups(docs, monkeypatch):
     assert {tuple(r) for r in jaccard_join.find_near_copies(docs).collect()} == whole
 
 
+def test_every_text_of_a_repeated_id_is_searched(spark):
+    # Made-up texts: id 5 has a copy of document 1's text, and one that documents 6 and 7 nearly or fully repeat.
+    first, second = (" ".join(f"{w}{i}" for i in range(60)) for w in "ab")
+    rows = [(1, first), (5, first), (5, second), (6, second), (7, second + " more"), (8, "other words"), (None, first)]
+    found = jaccard_join.find_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0, r.n_links) for r in found) == [
+        (0, 0, 0), (1, 1, 1), (5, 1, 1), (5, 1, 2), (6, 1, 2), (7, 1, 2), (8, 8, 0)
+    ]
+
+
 def test_mix_meets_targets_and_repeats_itself(docs):
     rows = mixing.mix_sources(docs).collect()
     totals = {}
