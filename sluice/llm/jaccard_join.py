@@ -5,6 +5,8 @@ linked with one of ``n`` shingles must share at least ``T`` of them, so it occur
 ``T`` times in the inverted lists of those shingles. DivideSkip finds such
 documents by merging the short lists, keeping what occurs often enough there, and
 probing the few longest lists for the rest by binary search.
+Where so many sets share a document's shingles that this would cost more than
+counting its overlap with all sets, a matrix product counts them.
 
 The lists are never built for the whole corpus. First, documents that can't be
 linked are set aside: one of ``n`` shingles may have ``n - T`` that no other document
