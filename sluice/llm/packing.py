@@ -10,9 +10,9 @@ offset in the stream, and with it the sequences it falls into.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +20,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sluice.llm.memo import RecentWords
 from sluice.llm.tables import read_table, small_side, staged
 
-# The vocabulary drops white space, so texts can be cut there; each distinct word is encoded once.
-WHITE_SPACE = " \t\n\r"
-# Characters of encoded words that a Python worker remembers before it starts anew.
+# The vocabulary drops white space, so texts can be cut there. Most distinct words are then encoded once.
+OTHER_SPACE = re.compile(r"[\t\n\r]")
+# Always tokens apart from a letter or digit before them.
+PUNCTUATION = ".,;:!?)"
+# Characters of words whose ids a Python worker remembers.
 KNOWN_CHARACTERS = 4_000_000
 # Tokens per stored batch, and per stored row: longer documents take several.
 BATCH_TOKENS, ROW_TOKENS = 2_000_000, 1 << 16
@@ -34,7 +37,7 @@ END_OF_DOCUMENT = 2
 
 
 class WordTokens:
-    """Encodes texts word by word, for a vocabulary without tokens over white space."""
+    """Encodes texts word by word, for a vocabulary of lower-case words without tokens over white space."""
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
@@ -42,24 +45,48 @@ class WordTokens:
         # Spark already runs one worker per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        if self.tokenizer.encode("a b", add_special_tokens=False).ids != self.tokenizer.encode("a \n b", add_special_tokens=False).ids:
-            raise ValueError(f"{path} keeps white space; texts can't be cut there")
-        self.known: dict[str, list[int]] = {}
-        self.known_size = 0
-
-    def ids(self, text: str | None) -> np.ndarray:
-        words = (text or "").split(" ") if text and not any(c in text for c in WHITE_SPACE[1:]) else (text or "").translate(_AS_SPACE).split(" ")
-        new = set(words).difference(self.known)
-        if new and self.known_size > KNOWN_CHARACTERS:
-            self.known, self.known_size, new = {}, 0, set(words)
-        if new:
-            new = list(new)
-            self.known_size += sum(map(len, new))
-            self.known.update(zip(new, (e.ids for e in self.tokenizer.encode_batch(new, add_special_tokens=False))))
-        return np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), np.uint32)
-
-
-_AS_SPACE = str.maketrans(dict.fromkeys(WHITE_SPACE, " "))
+        one, other = (self.tokenizer.encode(t, add_special_tokens=False).ids for t in ("It is.", "it \n is ."))
+        if one != other:
+            raise ValueError(f"{path} tells white space or case apart; texts can't be encoded word by word")
+        ids = self.tokenizer.get_vocab()
+        self.closing = np.zeros(max(ids.values()) + 1, bool)
+        self.closing[[i for token, i in ids.items() if token.endswith("</w>")]] = True
+        self.stems = RecentWords(self._encode, KNOWN_CHARACTERS)
+        self.words = RecentWords(self._by_stem, KNOWN_CHARACTERS)
+
+    def _encode(self, words: list[str]) -> list[bytes]:
+        """Ids of each word. Those of letters only are encoded as one text, which costs half as much."""
+        spelled = [word for word in words if word.isalpha()]
+        ids = np.array(self._ids([" ".join(spelled)])[0], "<u4")
+        ends = 4 * (np.flatnonzero(self.closing[ids]) + 1)
+        if len(ends) != len(spelled):
+            # A letter that becomes several characters in lower case can part its word.
+            return [np.array(i, "<u4").tobytes() for i in self._ids(words)]
+        whole, starts = ids.tobytes(), [0, *ends.tolist()]
+        found = dict(zip(spelled, (whole[a:b] for a, b in zip(starts, starts[1:]))))
+        others = [word for word in words if word not in found]
+        found.update(zip(others, (np.array(i, "<u4").tobytes() for i in self._ids(others))))
+        return [found[word] for word in words]
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _by_stem(self, words: list[str]) -> Iterator[bytes]:
+        """Words by their lower-case stems and the punctuation behind them, of which there are far fewer."""
+        parts = []
+        for word in words:
+            stem = word.rstrip(PUNCTUATION)
+            # In lower case, a letter can end in a mark that belongs to the punctuation.
+            if not stem or not stem[-1].isalnum() or len(stem[-1].lower()) > 1:
+                stem = word
+            # Names of special tokens are told apart by case.
+            parts += [stem.lower() if stem.isascii() and "<|" not in stem else stem, word[len(stem) :]]
+        ids = self.stems(parts)
+        return (stem + tail for stem, tail in zip(ids, ids))
+
+    def ids(self, text: str | None) -> bytes:
+        """The text's token ids as little-endian 32-bit numbers."""
+        return b"".join(self.words(OTHER_SPACE.sub(" ", text or "").split(" ")))
 
 
 @lru_cache(maxsize=1)
@@ -84,12 +111,13 @@ def tokenise(documents: DataFrame, vocabulary: str, doc_id: str = "doc_id", text
         rows, size = [], 0
         for batch in batches:
             for at in range(batch.num_rows):
-                ids = np.append(model.ids(batch.column(1)[at].as_py()), np.uint32(end)).astype("<u4")
-                for start in range(0, len(ids), ROW_TOKENS):
-                    held = ids[start : start + ROW_TOKENS]
-                    rows.append((batch.column(0)[at].as_py(), part, before, len(ids), start, len(held), held.tobytes()))
-                    before += len(held)
-                size += len(ids)
+                ids = model.ids(batch.column(1)[at].as_py()) + end.to_bytes(4, "little")
+                total = len(ids) // 4
+                for start in range(0, total, ROW_TOKENS):
+                    n = min(ROW_TOKENS, total - start)
+                    rows.append((batch.column(0)[at].as_py(), part, before, total, start, n, ids[4 * start : 4 * (start + n)]))
+                    before += n
+                size += total
                 if size > BATCH_TOKENS:
                     yield batch_of(rows)
                     rows, size = [], 0

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate, chain
@@ -28,6 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.llm.memo import RecentWords
 from sluice.llm.tables import read_table, staged
 
 # A space that both tokenizers put at the beginning of the word behind it.
@@ -35,7 +37,9 @@ WORD_GAP = re.compile(r"(?<=\S) (?=\S)")
 SPACE_MARK = "▁"
 # Links that share one list of distinct links; a longer document is a block of its own.
 BLOCK_LINKS = 1_000_000
-# Characters of aligned stretches that a Python worker remembers before it starts anew.
+# How byte-level vocabularies cut a text before they merge bytes.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Characters of aligned stretches that a Python worker remembers.
 KNOWN_CHARACTERS = 2_000_000
 ALIGNED = (
     "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, block long, links array<int>, "
@@ -76,6 +80,7 @@ class Aligner:
 
     def __init__(self, byte_level: str, pieces: str) -> None:
         import sentencepiece
+        import tiktoken
         from tokenizers import Tokenizer
 
         # Spark already runs one worker per core.
@@ -84,11 +89,13 @@ class Aligner:
         self.a.encode_special_tokens = True
         self.b = sentencepiece.SentencePieceProcessor(model_file=pieces)
         alphabet = _byte_alphabet()
-        written = self.a.get_vocab(with_added_tokens=False)
-        self.bytes_a = {i: bytes(alphabet[c] for c in token) for token, i in written.items() if all(c in alphabet for c in token)}
+        ids = self.a.get_vocab(with_added_tokens=False)
+        ordinary = {token: i for token, i in ids.items() if all(c in alphabet for c in token) and i not in self.a.get_added_tokens_decoder()}
+        self.bytes_a = {i: bytes(alphabet[c] for c in token) for token, i in ordinary.items()}
         self.bytes_b = {i: self._piece(i) for i in range(self.b.get_piece_size())}
-        self.known: dict[str, tuple | None] = {}
-        self.known_size = 0
+        # The same merges in a faster encoder: ids follow the order of merges.
+        self.quick_a = tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks={token: i for i, token in self.bytes_a.items()}, special_tokens={})
+        self.stretches = RecentWords(self._align, KNOWN_CHARACTERS)
 
     def _piece(self, i: int) -> bytes:
         piece = self.b.id_to_piece(i)
@@ -96,13 +103,25 @@ class Aligner:
             raise ValueError(f"piece {piece!r} reaches over a space; texts can't be cut there")
         return bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace(SPACE_MARK, " ").encode()
 
-    def _align(self, whole: bytes, ids_a: list[int], ids_b: list[int]) -> tuple | None:
-        """Token counts, groups, their text and the links of one stretch; None if the tokens' bytes differ from it."""
-        parts_a, parts_b = [self.bytes_a.get(i, b"") for i in ids_a], [self.bytes_b[i] for i in ids_b]
+    def _encode_a(self, text: str) -> list[int]:
+        # Very long runs of white space overflow the quick encoder's stack.
+        return self.quick_a.encode_ordinary(text) if len(text) < 1000 else self.a.encode(text, add_special_tokens=False).ids
+
+    def _align(self, stretches: list[str]) -> list[tuple | None]:
+        """Per stretch its token counts, groups, their text and its links; None if the tokens' bytes differ from it.
+
+        Stretches are aligned as one text; each one's end is an end that both sides know.
+        """
+        spaced = [" " + s for s in stretches]
+        by_a, by_b = [self._encode_a(s) for s in spaced], self.b.encode(stretches, num_threads=1)
+        ids_a, ids_b = list(chain.from_iterable(by_a)), list(chain.from_iterable(by_b))
+        parts_a, parts_b = [self.bytes_a[i] for i in ids_a], [self.bytes_b[i] for i in ids_b]
+        whole = "".join(spaced).encode()
         if b"".join(parts_a) != whole or b"".join(parts_b) != whole:
-            return None
+            return [None] if len(stretches) == 1 else [self._align([s])[0] for s in stretches]
         ends_a, ends_b = list(accumulate(map(len, parts_a))), list(accumulate(map(len, parts_b)))
-        groups, links = [], []
+        found, groups, links, first_a, first_b = [], [], [], 0, 0
+        last_a = len(by_a[0]) if by_a else 0
         for a, to_a, b, to_b in common_slices(ends_a, ends_b):
             if to_a - a == to_b - b == 1:
                 groups.append(f"{ids_a[a]}|{ids_b[b]}")
@@ -110,28 +129,19 @@ class Aligner:
             else:
                 groups.append(",".join(map(str, ids_a[a:to_a])) + "|" + ",".join(map(str, ids_b[b:to_b])))
                 links += [ids_a[a + i] << 32 | ids_b[b + j] for i, j in overlapping(ends_a[a:to_a], ends_b[b:to_b])]
-        return len(ids_a), len(ids_b), len(groups), ";".join(groups), links
-
-    def _learn(self, stretches: list[str]) -> None:
-        if self.known_size > KNOWN_CHARACTERS:
-            self.known, self.known_size = {}, 0
-        self.known_size += sum(map(len, stretches))
-        spaced = [" " + s for s in stretches]
-        encoded = zip(stretches, spaced, self.a.encode_batch(spaced, add_special_tokens=False), self.b.encode(stretches, num_threads=1))
-        for stretch, whole, a, b in encoded:
-            self.known[stretch] = self._align(whole.encode(), a.ids, b)
+            if to_a == last_a:
+                found.append((to_a - first_a, to_b - first_b, len(groups), ";".join(groups), array("q", links).tobytes()))
+                groups, links, first_a, first_b = [], [], to_a, to_b
+                last_a += len(by_a[len(found)]) if len(found) < len(by_a) else 0
+        return found
 
     def document(self, text: str | None) -> tuple[int, int, int, str, np.ndarray]:
         """Token counts of both sides, number of groups, their text, and all links as ``a << 32 | b``."""
-        stretches = WORD_GAP.split(text) if text else []
-        new = set(stretches).difference(self.known)
-        if new:
-            self._learn(list(new if self.known_size <= KNOWN_CHARACTERS else set(stretches)))
-        found = [self.known[s] for s in stretches]
+        found = list(self.stretches(WORD_GAP.split(text))) if text else []
         if not found or None in found:
             return 0, 0, 0, "", np.zeros(0, np.int64)
         n_a, n_b, n_groups, groups, links = zip(*found)
-        return sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), np.fromiter(chain.from_iterable(links), np.int64)
+        return sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), np.frombuffer(b"".join(links), np.int64)
 
 
 @lru_cache(maxsize=1)

@@ -148,7 +148,7 @@ def test_packed_pieces_hold_every_token_once(docs, rows):
 
 def test_word_by_word_encoding_equals_whole_texts():
     model, rng = packing.WordTokens(WORDS), random.Random(5)
-    bits = [*"ab'sΣσ1é. \n\t́\x1c\x85　", "<|endoftext|>", "<|startoftext|>", "'re", "İ", "ß", "👩‍👩‍👧"]
+    bits = [*"ab'sΣσ1é. \n\t́\x1c\x85　", "<|endoftext|>", "<|startoftext|>", "'re", "İ", "ß", "👩‍👩‍👧", "A", "Z", ".", ",)", "²", "<|EndOfText|>"]
     for _ in range(3000):
         text = "".join(rng.choice(bits) for _ in range(rng.randint(0, 20)))
-        assert model.ids(text).tolist() == model.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(model.ids(text), "<u4").tolist() == model.tokenizer.encode(text, add_special_tokens=False).ids
