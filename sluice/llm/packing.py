@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sluice.llm.memo import RecentWords
+from sluice.llm import memo
 from sluice.llm.tables import read_table, small_side, staged
 
 # The vocabulary drops white space, so texts can be cut there. Most distinct words are then encoded once.
@@ -51,8 +51,8 @@ class WordTokens:
         ids = self.tokenizer.get_vocab()
         self.closing = np.zeros(max(ids.values()) + 1, bool)
         self.closing[[i for token, i in ids.items() if token.endswith("</w>")]] = True
-        self.stems = RecentWords(self._encode, KNOWN_CHARACTERS)
-        self.words = RecentWords(self._by_stem, KNOWN_CHARACTERS)
+        self.stems = memo.RecentWords(self._encode, KNOWN_CHARACTERS)
+        self.words = memo.RecentWords(self._by_stem, KNOWN_CHARACTERS)
 
     def _encode(self, words: list[str]) -> list[bytes]:
         """Ids of each word. Those of letters only are encoded as one text, which costs half as much."""
@@ -81,12 +81,12 @@ class WordTokens:
                 stem = word
             # Names of special tokens are told apart by case.
             parts += [stem.lower() if stem.isascii() and "<|" not in stem else stem, word[len(stem) :]]
-        ids = self.stems(parts)
+        ids = iter(self.stems(parts))
         return (stem + tail for stem, tail in zip(ids, ids))
 
-    def ids(self, text: str | None) -> bytes:
-        """The text's token ids as little-endian 32-bit numbers."""
-        return b"".join(self.words(OTHER_SPACE.sub(" ", text or "").split(" ")))
+    def ids(self, texts: list[str | None]) -> Iterator[bytes]:
+        """Each text's token ids as little-endian 32-bit numbers."""
+        return map(b"".join, self.words.texts(texts, lambda text: OTHER_SPACE.sub(" ", text).split(" ")))
 
 
 @lru_cache(maxsize=1)
@@ -109,18 +109,17 @@ def tokenise(documents: DataFrame, vocabulary: str, doc_id: str = "doc_id", text
             return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), [*[pa.int64()] * 6, pa.binary()])], [c.split()[0] for c in TOKENS.split(", ")])
 
         rows, size = [], 0
-        for batch in batches:
-            for at in range(batch.num_rows):
-                ids = model.ids(batch.column(1)[at].as_py()) + end.to_bytes(4, "little")
-                total = len(ids) // 4
-                for start in range(0, total, ROW_TOKENS):
-                    n = min(ROW_TOKENS, total - start)
-                    rows.append((batch.column(0)[at].as_py(), part, before, total, start, n, ids[4 * start : 4 * (start + n)]))
-                    before += n
-                size += total
-                if size > BATCH_TOKENS:
-                    yield batch_of(rows)
-                    rows, size = [], 0
+        for number, ids in memo.rows(batches, model.ids):
+            ids += end.to_bytes(4, "little")
+            total = len(ids) // 4
+            for start in range(0, total, ROW_TOKENS):
+                n = min(ROW_TOKENS, total - start)
+                rows.append((number, part, before, total, start, n, ids[4 * start : 4 * (start + n)]))
+                before += n
+            size += total
+            if size > BATCH_TOKENS:
+                yield batch_of(rows)
+                rows, size = [], 0
         if rows:
             yield batch_of(rows)
 

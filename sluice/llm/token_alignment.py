@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.memo import RecentWords
+from sluice.llm import memo
 from sluice.llm.tables import read_table, staged
 
 # A space that both tokenizers put at the beginning of the word behind it.
@@ -95,7 +95,7 @@ class Aligner:
         self.bytes_b = {i: self._piece(i) for i in range(self.b.get_piece_size())}
         # The same merges in a faster encoder: ids follow the order of merges.
         self.quick_a = tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks={token: i for i, token in self.bytes_a.items()}, special_tokens={})
-        self.stretches = RecentWords(self._align, KNOWN_CHARACTERS)
+        self.stretches = memo.RecentWords(self._align, KNOWN_CHARACTERS)
 
     def _piece(self, i: int) -> bytes:
         piece = self.b.id_to_piece(i)
@@ -107,8 +107,8 @@ class Aligner:
         # Very long runs of white space overflow the quick encoder's stack.
         return self.quick_a.encode_ordinary(text) if len(text) < 1000 else self.a.encode(text, add_special_tokens=False).ids
 
-    def _align(self, stretches: list[str]) -> list[tuple | None]:
-        """Per stretch its token counts, groups, their text and its links; None if the tokens' bytes differ from it.
+    def _align(self, stretches: list[str]) -> list[tuple]:
+        """Per stretch its token counts, groups, their text and its links; empty if the tokens' bytes differ from it.
 
         Stretches are aligned as one text; each one's end is an end that both sides know.
         """
@@ -118,7 +118,7 @@ class Aligner:
         parts_a, parts_b = [self.bytes_a[i] for i in ids_a], [self.bytes_b[i] for i in ids_b]
         whole = "".join(spaced).encode()
         if b"".join(parts_a) != whole or b"".join(parts_b) != whole:
-            return [None] if len(stretches) == 1 else [self._align([s])[0] for s in stretches]
+            return [()] if len(stretches) == 1 else [self._align([s])[0] for s in stretches]
         ends_a, ends_b = list(accumulate(map(len, parts_a))), list(accumulate(map(len, parts_b)))
         found, groups, links, first_a, first_b = [], [], [], 0, 0
         last_a = len(by_a[0]) if by_a else 0
@@ -135,13 +135,14 @@ class Aligner:
                 last_a += len(by_a[len(found)]) if len(found) < len(by_a) else 0
         return found
 
-    def document(self, text: str | None) -> tuple[int, int, int, str, np.ndarray]:
-        """Token counts of both sides, number of groups, their text, and all links as ``a << 32 | b``."""
-        found = list(self.stretches(WORD_GAP.split(text))) if text else []
-        if not found or None in found:
-            return 0, 0, 0, "", np.zeros(0, np.int64)
-        n_a, n_b, n_groups, groups, links = zip(*found)
-        return sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), np.frombuffer(b"".join(links), np.int64)
+    def documents(self, texts: list[str | None]) -> Iterator[tuple[int, int, int, str, np.ndarray]]:
+        """Per text the token counts of both sides, the number of groups, their text, and all links as ``a << 32 | b``."""
+        for found in self.stretches.texts(texts, WORD_GAP.split):
+            if found and () not in found:
+                n_a, n_b, n_groups, groups, links = zip(*found)
+                yield sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), np.frombuffer(b"".join(links), np.int64)
+            else:
+                yield 0, 0, 0, "", np.zeros(0, np.int64)
 
 
 @lru_cache(maxsize=1)
@@ -189,14 +190,12 @@ def align_tokens(documents: DataFrame, byte_level: str, pieces: str, doc_id: str
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = aligner(byte_level, pieces)
         number, rows, size = TaskContext.get().partitionId() << 32, [], 0
-        for batch in batches:
-            for row in range(batch.num_rows):
-                *counts, links = model.document(batch.column(1)[row].as_py())
-                rows.append((batch.column(0)[row].as_py(), *counts, links))
-                size += len(links)
-                if size >= BLOCK_LINKS or len(rows) >= BLOCK_LINKS // 50:
-                    yield _block(number, rows)
-                    number, rows, size = number + 1, [], 0
+        for doc, found in memo.rows(batches, model.documents):
+            rows.append((doc, *found))
+            size += len(found[-1])
+            if size >= BLOCK_LINKS or len(rows) >= BLOCK_LINKS // 50:
+                yield _block(number, rows)
+                number, rows, size = number + 1, [], 0
         if rows:
             yield _block(number, rows)
 

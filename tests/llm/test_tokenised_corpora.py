@@ -84,7 +84,7 @@ def test_alignment_equals_whole_text_encoding(docs, rows):
 def test_documents_in_several_blocks_share_their_counts(spark):
     model = token_alignment.Aligner(BYTE_LEVEL, PIECES)
     texts = ["the house", "the", None, "the house of the"] * 3
-    blocks = [token_alignment._block(k, [(i, *model.document(t)) for i, t in enumerate(texts)]) for k in range(4)]
+    blocks = [token_alignment._block(k, [(i, *found) for i, found in enumerate(model.documents(texts))]) for k in range(4)]
     aligned = spark.createDataFrame([row for b in blocks for row in map(lambda r: tuple(r.values()), b.to_pylist())], token_alignment.ALIGNED)
     found = {(r.doc_id, r.n_best, r.count_sum) for r in token_alignment.weigh_links(aligned).collect()}
     # " the" is in 9 of the 12 texts, " house" in 6 and " of" in 3, each in all of 4 blocks.
@@ -149,6 +149,7 @@ def test_packed_pieces_hold_every_token_once(docs, rows):
 def test_word_by_word_encoding_equals_whole_texts():
     model, rng = packing.WordTokens(WORDS), random.Random(5)
     bits = [*"ab'sΣσ1é. \n\t́\x1c\x85　", "<|endoftext|>", "<|startoftext|>", "'re", "İ", "ß", "👩‍👩‍👧", "A", "Z", ".", ",)", "²", "<|EndOfText|>"]
-    for _ in range(3000):
-        text = "".join(rng.choice(bits) for _ in range(rng.randint(0, 20)))
-        assert np.frombuffer(model.ids(text), "<u4").tolist() == model.tokenizer.encode(text, add_special_tokens=False).ids
+    texts = ["".join(rng.choice(bits) for _ in range(rng.randint(0, 20))) for _ in range(3000)]
+    # Alone and together with others.
+    for found in (model.ids(texts), (next(packing.WordTokens.ids(model, [t])) for t in texts)):
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [model.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
