@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.functions.columns import complete_row, seconds_between, whole_second
+from sluice.functions.columns import complete_row, seconds_between, utc_date, whole_second
 from sluice.operators.metrics import combine_single_rows
 from sluice.operators.selection import NEW_HOUSES_CTE
 
@@ -120,3 +120,58 @@ def freshness(houses: DataFrame, target: DataFrame, new_rows: DataFrame) -> Data
         F.col("pending_ids").cast("bigint"),
         "oldest_pending",
     )
+
+
+# Per owner: distinct houses, their total area and price, and the name stored with the latest one.
+OWNER_PORTFOLIOS_SQL = """
+SELECT person_id, arg_max(owner_full_name, (time_stamp, id)) AS owner_full_name, count(*) AS houses,
+       CAST(sum(area) AS BIGINT) AS total_area, CAST(sum(house_price) AS BIGINT) AS total_price
+FROM (SELECT DISTINCT * FROM loaded_houses) GROUP BY person_id
+"""
+
+# Per month and number of bedrooms: distinct houses and the median price per square metre.
+PRICE_TRENDS_SQL = """
+SELECT CAST(date_trunc('month', time_stamp) AS DATE) AS month, number_of_bedroom, count(*) AS houses,
+       median(CAST(house_price AS DOUBLE) / area) AS median_price
+FROM (SELECT DISTINCT * FROM loaded_houses) WHERE area > 0
+GROUP BY ALL
+"""
+
+
+def owner_portfolios(target: DataFrame) -> DataFrame:
+    """Per ``person_id``: its latest stored name, distinct houses, and their total area and price."""
+    houses = target.select("id", "person_id", "owner_full_name", "area", "house_price", "time_stamp").dropDuplicates(["id"])
+    return houses.groupBy("person_id").agg(
+        F.max_by("owner_full_name", F.struct("time_stamp", "id")).alias("owner_full_name"),
+        F.count(F.lit(1)).alias("houses"),
+        F.sum("area").alias("total_area"),
+        F.sum("house_price").alias("total_price"),
+    )
+
+
+def price_trends(target: DataFrame) -> DataFrame:
+    """Per UTC month and ``number_of_bedroom``: distinct houses of positive area and their exact median price per square metre.
+
+    A group may hold a large part of all houses, so none is collected. Equal prices
+    are counted first, and the middle ones are found by running counts over slices
+    of the price range and, within the slice they fall into, over its prices.
+    """
+    group = ["month", "number_of_bedroom"]
+    month = F.trunc(utc_date(F.col("time_stamp")), "month")
+    price = F.col("house_price").cast("double") / F.col("area")
+    houses = target.where("area > 0").select("id", month.alias("month"), "number_of_bedroom", price.alias("price")).dropDuplicates(["id"])
+    # Slices are price ranges that grow with the price: 64 of them each time it doubles.
+    size = F.floor(64 * F.log2(1 + F.abs("price")))
+    counted = houses.groupBy(*group, "price").agg(F.count(F.lit(1)).alias("n")).withColumn("slice", F.when(F.col("price") < 0, -size - 1).otherwise(size))
+    slices = counted.groupBy(*group, "slice").agg(F.sum("n").alias("held"))
+    up_to = Window.partitionBy(*group).orderBy("slice")
+    placed = slices.withColumn("before", F.sum("held").over(up_to) - F.col("held")).withColumn("houses", F.sum("held").over(Window.partitionBy(*group)))
+    # The middle places, counted from 1: one for an odd number of houses, two for an even one.
+    low, high = F.floor((F.col("houses") + 1) / 2), F.floor(F.col("houses") / 2) + 1
+    middle = placed.where((F.col("before") < high) & (F.col("before") + F.col("held") >= low)).drop("held")
+    same = [F.col(f"c.{c}").eqNullSafe(F.col(f"m.{c}")) for c in [*group, "slice"]]
+    within = counted.alias("c").join(middle.alias("m"), same).select("c.*", "m.before", "m.houses")
+    ranked = within.withColumn("last", F.col("before") + F.sum("n").over(Window.partitionBy(*group, "slice").orderBy("price")))
+    first = F.col("last") - F.col("n") + 1
+    taken = F.when((first <= low) & (F.col("last") >= low), F.col("price")), F.when((first <= high) & (F.col("last") >= high), F.col("price"))
+    return ranked.groupBy(*group, "houses").agg(((F.max(taken[0]) + F.max(taken[1])) / 2).alias("median_price"))

@@ -20,8 +20,9 @@ from sluice.operators.ids import number_rows
 from sluice.operators.metrics import load_gauges as gauges_of
 from sluice.operators.selection import NEW_HOUSES_CTE
 from sluice.plans.load import QUARANTINE, IncrementalLoad, LoadResult, quarantine_table
-from sluice.session import new_run_folder
+from sluice.session import new_run_folder, shared_folder
 from sluice.sources.files import ParquetTable, read_declared
+from sluice.sources.gauges import LOAD_GAUGES, exposition, read_gauges, replace_text
 from sluice.sources.sinks import compact, write_sorted
 from sluice.sources.tables import (
     audit_table,
@@ -105,6 +106,18 @@ def load_gauges(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{run}/gauges")
 
 
+def publish_gauges(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Write the load's four gauges to the text file ``path`` and return them as read back from it.
+
+    The file is replaced as a whole and stays in its place, so a scraper always
+    finds the latest values there. By default it lies in the shared folder.
+    """
+    path = path or f"{shared_folder(spark)}/gauges/load.prom"
+    counts = gauges_of(read_houses(spark, folder), target_table(folder).read(spark)).first()
+    replace_text(spark, path, exposition([(*LOAD_GAUGES[name], counts[name]) for name in LOAD_GAUGES]))
+    return read_gauges(spark, path)
+
+
 def conform_to_target(spark: SparkSession, folder: str) -> DataFrame:
     """The load's new rows in the target's order and types; rows that can't be stored go to quarantine."""
     load, _ = prepare_load(spark, folder, "conform_to_target")

@@ -64,6 +64,12 @@ AUDIT = _schema(
     "old_rows_in_clickhouse bigint, total_rows_in_postgres bigint"
 )
 
+# The feed's own log: the id ranges each cycle inserted.
+FEED_LOG = _schema(
+    "cycle bigint, logged_at timestamp, first_person_id bigint, last_person_id bigint, "
+    "first_house_id bigint, last_house_id bigint"
+)
+
 # A load's candidate rows: clean houses with the owner key renamed, plus the owner's name.
 ENRICHED = _schema(
     "id bigint, area int, number_of_bedroom double, number_of_bathroom double, year string, "

@@ -21,6 +21,10 @@ def read_persons(spark: SparkSession, folder: str) -> DataFrame:
     return read_declared(spark, table_path(folder, "persons"), schemas.PERSONS)
 
 
+def read_feed_log(spark: SparkSession, folder: str) -> DataFrame:
+    return read_declared(spark, table_path(folder, "feed_log"), schemas.FEED_LOG)
+
+
 def target_table(folder: str) -> ParquetTable:
     """The warehouse target as it stands in ``folder``."""
     return ParquetTable(table_path(folder, "loaded_houses"), schemas.TARGET)

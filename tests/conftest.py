@@ -8,7 +8,7 @@ import pytest
 
 from sluice.session import build_session
 
-TABLES = ["persons", "houses", "loaded_houses", "monitoring_metrics"]
+TABLES = ["persons", "houses", "loaded_houses", "monitoring_metrics", "feed_log"]
 
 
 @pytest.fixture(scope="session")
