@@ -9,8 +9,10 @@ propagates, so a broken or unreadable table is never mistaken for an empty one.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +37,10 @@ _WIDENINGS = {
 }
 
 
+# File footers read side by side when a table's schema is checked.
+FOOTERS_AT_ONCE = 32
+
+
 def is_path_missing(exc: Exception) -> bool:
     """True when a read failed only because its path does not exist."""
     if not isinstance(exc, AnalysisException):
@@ -65,18 +71,44 @@ def schema_differences(
     return problems
 
 
+def stored_schemas(df: DataFrame) -> dict[str, str]:
+    """The different Parquet schemas among the files behind ``df``, each with one file that has it.
+
+    Only footers are read, many at a time. Spark itself consults a single file's and
+    fills columns that others lack with NULL.
+    """
+    jvm, conf = df.sparkSession._jvm, df.sparkSession._jsc.hadoopConfiguration()
+
+    def columns(uri: str) -> str:
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
+        reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(path, conf))
+        try:
+            return reader.getFileMetaData().getSchema().toString()
+        finally:
+            reader.close()
+
+    files = sorted(df.inputFiles())
+    with ThreadPoolExecutor(max_workers=FOOTERS_AT_ONCE) as pool:
+        return {schema: uri for uri, schema in zip(files, pool.map(columns, files))}
+
+
 def read_declared(
     spark: SparkSession, path: str, schema: T.StructType, allow_widening: bool = False
 ) -> DataFrame:
-    """Read a Parquet path and fail unless its columns are exactly the declared ones.
+    """Read a Parquet path and fail unless the columns of every file are exactly the declared ones.
 
     Only the file footers are consulted for the check, so it runs before any row
     is read. The result has the declared column order and types.
     """
     df = spark.read.parquet(path)
-    problems = schema_differences(df.schema, schema, allow_widening)
-    if problems:
-        raise SchemaMismatch(f"{path}: " + "; ".join(problems))
+    found = {path: df.schema}
+    different = stored_schemas(df)
+    if len(different) > 1:
+        found = {uri: spark.read.parquet(unquote(uri)).schema for uri in different.values()}
+    for place, columns in found.items():
+        problems = schema_differences(columns, schema, allow_widening)
+        if problems:
+            raise SchemaMismatch(f"{place}: " + "; ".join(problems))
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from sluice.functions.birthplace import parse_point
 from sluice.plans import warehouse
+from sluice.sources.files import SchemaMismatch
+from sluice.sources.tables import read_houses
 
 
 def test_only_whole_json_objects_are_parsed(spark):
@@ -33,3 +37,19 @@ def test_load_creates_absent_target_and_audit_tables(spark, data_dir, tmp_path):
     assert rows > warehouse.incremental_load(spark, str(data_dir / "sf0.001")).count()
     audit = warehouse.audit_append(spark, str(tmp_path)).collect()
     assert [r.existing_rows_in_clickhouse for r in audit] == [0]
+
+
+@pytest.mark.parametrize("names", [("a", "b"), ("b", "a")])
+def test_a_single_file_without_a_column_fails_the_read(spark, data_dir, tmp_path, names):
+    houses = read_houses(spark, str(data_dir / "sf0.001"))
+    # Spark takes a table's schema from one of its files; file names decide from which.
+    whole, lacking = (tmp_path / "houses.parquet" / f"part={name}" for name in names)
+    flat = tmp_path / "flat" / "houses.parquet"
+    flat.mkdir(parents=True)
+    houses.where("id % 2 = 0").coalesce(1).write.parquet(str(whole))
+    houses.where("id % 2 = 1").drop("area").coalesce(1).write.parquet(str(lacking))
+    for folder, name in zip((whole, lacking), names):
+        (file,) = folder.glob("*.parquet")
+        (flat / f"{name} +%.parquet").write_bytes(file.read_bytes())
+    with pytest.raises(SchemaMismatch, match="missing column area"):
+        read_houses(spark, str(tmp_path / "flat"))
