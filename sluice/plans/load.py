@@ -37,6 +37,7 @@ from sluice.operators.checks import duplicate_keys, raise_if_any, split_duplicat
 from sluice.operators.cleaning import clean_houses, with_reasons
 from sluice.operators.conform import conform_to_target, fits_target, misfits
 from sluice.operators.enrich import add_owner_name, owner_full_names
+from sluice.operators.id_bitmaps import flag_held
 from sluice.operators.joins import broadcast_if_measured_small, key_set_bytes, keyed_text_bytes, text_size
 from sluice.operators.keys import LOADED_FLAG, flag_loaded
 from sluice.operators.metrics import distinct_key_count
@@ -77,6 +78,9 @@ class IncrementalLoad:
     must not double a house), ``"fail"`` raises ``ConstraintViolation`` before
     anything is written, ``"set_aside"`` writes those persons rows to the work
     folder and enriches without them.
+
+    With ``loaded_ids`` (bitmaps of all ids that need no loading) the id test reads
+    those instead of the target.
     """
 
     spark: SparkSession
@@ -87,6 +91,7 @@ class IncrementalLoad:
     dedupe: bool = False
     repeated_persons: str = "collapse"
     incomplete: ParquetTable | None = None
+    loaded_ids: DataFrame | None = None
 
     def handled_keys(self, target_rows: DataFrame) -> DataFrame:
         """Ids a load must not append again: those in the target and those an earlier load set aside.
@@ -122,7 +127,7 @@ class IncrementalLoad:
         return self.spark.read.parquet(path), size
 
     def find_new_ids(
-        self, candidates: DataFrame, target_rows: DataFrame, handled_count: int | None = None
+        self, candidates: DataFrame, target_rows: DataFrame | None, handled_count: int | None = None
     ) -> tuple[DataFrame, dict]:
         """Write the ids of candidates the target lacks to the work folder; return them and the counts.
 
@@ -133,7 +138,11 @@ class IncrementalLoad:
         """
         per_id = candidates.groupBy("id").agg(F.count(F.lit(1)).alias("_rows"))
         seen = Observation("candidates")
-        flagged = flag_loaded(per_id, self.handled_keys(target_rows), key_count=handled_count).observe(
+        if self.loaded_ids is not None:
+            tested = flag_held(per_id, self.loaded_ids)
+        else:
+            tested = flag_loaded(per_id, self.handled_keys(target_rows), key_count=handled_count)
+        flagged = tested.observe(
             seen,
             F.coalesce(F.sum("_rows"), F.lit(0)).alias("total"),
             F.coalesce(F.sum(F.when(F.col(LOADED_FLAG), F.col("_rows"))), F.lit(0)).alias("old"),
@@ -147,7 +156,7 @@ class IncrementalLoad:
         self,
         houses: DataFrame,
         names: tuple[DataFrame, int],
-        target_rows: DataFrame,
+        target_rows: DataFrame | None,
         handled_count: int | None = None,
     ):
         """Write the new, enriched rows to the work folder; return them with the observed counts.

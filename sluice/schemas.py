@@ -19,10 +19,11 @@ _TYPES = {
     "boolean": T.BooleanType(),
     "date": T.DateType(),
     "timestamp": T.TimestampType(),
+    "binary": T.BinaryType(),
 }
 
 
-def _schema(spec: str) -> T.StructType:
+def table(spec: str) -> T.StructType:
     """Schema from ``"name type, name type, ..."`` with the flat types above (no session needed)."""
     fields = []
     for item in spec.split(","):
@@ -32,20 +33,20 @@ def _schema(spec: str) -> T.StructType:
 
 
 # Source fact table: one row per house, as extracted from the row store.
-HOUSES = _schema(
+HOUSES = table(
     "id bigint, area int, number_of_bedroom double, number_of_bathroom double, year string, "
     "plot_size int, floor int, is_plot_owned boolean, parking_lot_owned int, "
     "is_single_unit boolean, owner_id bigint, house_price bigint, time_stamp timestamp"
 )
 
 # Source dimension table: one row per person.
-PERSONS = _schema(
+PERSONS = table(
     "id bigint, f_name string, l_name string, national_code string, place_of_birth string, "
     "birthday date, time_stamp timestamp"
 )
 
 # Warehouse target: cleaned, enriched houses in the warehouse's narrower types.
-TARGET = _schema(
+TARGET = table(
     "id bigint, area int, number_of_bedroom float, number_of_bathroom float, year string, "
     "plot_size int, floor int, is_plot_owned boolean, parking_lot_owned int, "
     "is_single_unit boolean, house_price int, person_id bigint, owner_full_name string, "
@@ -53,25 +54,25 @@ TARGET = _schema(
 )
 
 # Audit history as stored by earlier runs (32-bit counts).
-AUDIT_STORED = _schema(
+AUDIT_STORED = table(
     "timestamp timestamp, existing_rows_in_clickhouse int, new_rows_to_insert int, "
     "old_rows_in_clickhouse int, total_rows_in_postgres int"
 )
 
 # Audit rows as this library writes and reads them: counts widened to 64 bits.
-AUDIT = _schema(
+AUDIT = table(
     "timestamp timestamp, existing_rows_in_clickhouse bigint, new_rows_to_insert bigint, "
     "old_rows_in_clickhouse bigint, total_rows_in_postgres bigint"
 )
 
 # The feed's own log: the id ranges each cycle inserted.
-FEED_LOG = _schema(
+FEED_LOG = table(
     "cycle bigint, logged_at timestamp, first_person_id bigint, last_person_id bigint, "
     "first_house_id bigint, last_house_id bigint"
 )
 
 # A load's candidate rows: clean houses with the owner key renamed, plus the owner's name.
-ENRICHED = _schema(
+ENRICHED = table(
     "id bigint, area int, number_of_bedroom double, number_of_bathroom double, year string, "
     "plot_size int, floor int, is_plot_owned boolean, parking_lot_owned int, "
     "is_single_unit boolean, person_id bigint, house_price bigint, time_stamp timestamp, "

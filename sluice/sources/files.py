@@ -100,7 +100,8 @@ def read_declared(
     Only the file footers are consulted for the check, so it runs before any row
     is read. The result has the declared column order and types.
     """
-    df = spark.read.parquet(path)
+    # A table's parts lie in folders of their own.
+    df = spark.read.option("recursiveFileLookup", "true").parquet(path)
     found = {path: df.schema}
     different = stored_schemas(df)
     if len(different) > 1:
@@ -184,6 +185,11 @@ class ParquetTable:
             "append"
         ).parquet(self.path)
 
+    def replace_part(self, part: str, df: DataFrame) -> None:
+        """Write rows as the table's part ``part``, in place of what an earlier attempt at it wrote."""
+        require_columns(df, self.schema)
+        df.select([F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.mode("overwrite").parquet(f"{self.path}/{part}")
+
 
 def table_path(folder: str, name: str) -> str:
     """Location of table ``name`` inside a folder of ``<name>.parquet`` tables."""

@@ -2,23 +2,24 @@
 
 Houses are read as a file stream with the declared schema; persons and the
 target as they stand. Each micro-batch is cleaned, made distinct (copies in one
-batch count once), tested against the target's ids and enriched, then:
+batch count once), tested against the ids already taken and enriched, then:
 
 1. staged under ``appended/batch_id=<n>`` (the stream's record of what it added);
-2. appended to the target in its types, skipping ids the target already holds;
-3. audited with one row under ``audit/batch_id=<n>``, written with overwrite.
-
-The target is the state: no watermark is needed and late rows load like any
-other. The id test reads only target ids inside the batch's id range, which
-Parquet min/max statistics prune on a target stored sorted by id. A replayed
-micro-batch (after a stop between the sink and the offset commit) finds its
-staged rows complete, re-appends only what the target still lacks and rewrites
-the same audit row, so nothing is lost or repeated. Progress lives in the
-checkpoint folder; ``available_now`` processes what is there and stops.
+2. written to the target in its types, as a part of its own;
+3. entered into the taken ids, and audited with one row under ``audit/batch_id=<n>``.
+
+The ids taken, those of the target at start included, are kept as bitmaps: one
+small part per micro-batch, merged every ``MERGED_BATCHES`` batches. A batch reads
+the bitmaps of its own id range, so the thousandth batch costs what the second
+does. No watermark is needed and late rows load like any other. A replayed
+micro-batch (after a stop between the sink and the offset commit) writes the same
+parts again, so nothing is lost or repeated. Progress lives in the checkpoint
+folder; ``available_now`` processes what is there and stops.
 """
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -29,14 +30,17 @@ from pyspark.sql.streaming import StreamingQuery
 from sluice import schemas
 from sluice.operators.audit import audit_row
 from sluice.operators.cleaning import clean_houses
-from sluice.operators.conform import conform_to_target, misfits
+from sluice.operators.conform import conform_to_target, fits_target, misfits
 from sluice.operators.enrich import add_owner_name, owner_full_names
-from sluice.operators.keys import new_records
-from sluice.operators.metrics import distinct_key_count
+from sluice.operators.id_bitmaps import bitmaps, flag_held, id_count, merged
+from sluice.operators.keys import LOADED_FLAG
 from sluice.session import new_run_folder
 from sluice.sources.files import ParquetTable, is_path_missing, read_declared, table_path
 from sluice.sources.tables import continued_target, read_persons
 
+# Micro-batches whose taken ids are merged into one set of bitmaps.
+MERGED_BATCHES = 64
+
 
 def stream_path(path: str) -> str:
     """A glob matching exactly ``path``: the file stream source lists a glob's matches, file or folder.
@@ -83,74 +87,61 @@ class StreamingLoad:
         return f"{self.run_folder}/quarantine"
 
     def prepare(self, persons: DataFrame) -> None:
-        """Create the target if absent, stage the owner names once and note the target's ids at start."""
+        """Create the target if absent; store the owner names and the ids the target holds at start, once."""
         self.target.ensure(self.spark)
         names_path = f"{self.run_folder}/owner_names"
         if not _completed(self.spark, names_path):
             owner_full_names(persons).select("id", "full_name").write.mode("overwrite").parquet(names_path)
         self.names = self.spark.read.parquet(names_path)
-        start_path = f"{self.run_folder}/start_keys"
-        if not _completed(self.spark, start_path):
-            distinct_key_count(self.target.read(self.spark)).write.mode("overwrite").parquet(start_path)
-        self.start_keys = self.spark.read.parquet(start_path).first()[0]
+        if not _completed(self.spark, self._ids_path(0)):
+            self._write_ids(bitmaps(self.target.read(self.spark)), self._ids_path(0))
+        if not _completed(self.spark, self._keys_path(-1)):
+            self._write_keys(id_count(self.spark.read.parquet(self._ids_path(0))), -1)
 
-    def _rows_before(self, path: str, batch_id: int) -> int:
-        """Rows an earlier micro-batch wrote under ``path`` (partitioned by ``batch_id``)."""
-        try:
-            rows = self.spark.read.parquet(path)
-        except AnalysisException as exc:
-            if is_path_missing(exc):
-                return 0
-            raise
-        return rows.where(F.col("batch_id") < batch_id).count()
+    def _ids_path(self, merged_before: int) -> str:
+        """Bitmaps of all ids taken before a micro-batch, the target's at start included."""
+        return f"{self.run_folder}/ids/before-{merged_before}"
 
-    def _existing_before(self, batch_id: int) -> int:
-        """Distinct target ids before ``batch_id``: those at start plus the rows earlier batches stored.
+    def _batch_ids_path(self, batch_id: int) -> str:
+        return f"{self.run_folder}/ids/batch-{batch_id}"
 
-        Each batch stages one row per new id; the ones set aside never reached the
-        target. Only the stream's own small logs are read, not the target.
-        """
-        taken = self._rows_before(self.appended_path, batch_id)
-        set_aside = self._rows_before(self.quarantine_path, batch_id)
-        return self.start_keys + taken - set_aside
+    def _keys_path(self, batch_id: int) -> str:
+        return f"{self.run_folder}/target_keys/batch-{batch_id}"
 
-    def _target_keys_between(self, low, high) -> DataFrame:
-        return self.target.read(self.spark).where(F.col("id").between(low, high)).select("id")
+    def _write_ids(self, taken: DataFrame, path: str) -> None:
+        taken.sort("bucket").write.mode("overwrite").parquet(path)
 
-    def _handled_keys_between(self, low, high, batch_id: int) -> DataFrame:
-        """Ids in [low, high] the target holds or an earlier micro-batch already took (stored or set aside)."""
-        keys = self._target_keys_between(low, high)
-        try:
-            taken = self.spark.read.parquet(self.appended_path)
-        except AnalysisException as exc:
-            if is_path_missing(exc):
-                return keys
-            raise
-        earlier = taken.where((F.col("batch_id") < batch_id) & F.col("id").between(low, high))
-        return keys.unionByName(earlier.select("id"))
+    def _write_keys(self, count: int, batch_id: int) -> None:
+        """Note how many distinct ids the target holds after a micro-batch."""
+        self.spark.range(1).select(F.lit(count).cast("long").alias("keys")).write.mode("overwrite").parquet(self._keys_path(batch_id))
+
+    def _taken_before(self, batch_id: int) -> DataFrame:
+        """Bitmaps of the ids that the target held at start or that earlier micro-batches took."""
+        base = batch_id - batch_id % MERGED_BATCHES
+        if base and not _completed(self.spark, self._ids_path(base)):
+            self._write_ids(merged(self._taken_before(base - 1).unionByName(self.spark.read.parquet(self._batch_ids_path(base - 1)))), self._ids_path(base))
+        return self.spark.read.parquet(self._ids_path(base), *(self._batch_ids_path(b) for b in range(base, batch_id)))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         staged_path = f"{self.appended_path}/batch_id={batch_id}"
         candidates = clean_houses(batch).distinct()
-        counts = candidates.agg(
-            F.count(F.lit(1)).alias("n"), F.min("id").alias("low"), F.max("id").alias("high")
-        ).first()
-        if counts["n"] == 0:
-            return
+        buckets = F.bitmap_bucket_number("id")
+        counts = candidates.agg(F.count(F.lit(1)).alias("n"), F.min(buckets).alias("low"), F.max(buckets).alias("high")).first()
         if not _completed(self.spark, staged_path):
-            keys = self._handled_keys_between(counts["low"], counts["high"], batch_id)
-            new = new_records(candidates, keys)
-            enriched = add_owner_name(new, self.names).select(*schemas.ENRICHED_COLUMNS)
-            enriched.write.mode("overwrite").parquet(staged_path)
+            taken = self._taken_before(batch_id).where(F.col("bucket").between(counts["low"], counts["high"]))
+            new = flag_held(candidates, taken).where(~F.col(LOADED_FLAG))
+            add_owner_name(new, self.names).select(*schemas.ENRICHED_COLUMNS).write.mode("overwrite").parquet(staged_path)
         staged = read_declared(self.spark, staged_path, schemas.ENRICHED)
-        pending = new_records(staged, self._target_keys_between(counts["low"], counts["high"]))
-        self.target.append(conform_to_target(pending))
+        new_n, aside = staged.agg(F.count(F.lit(1)), F.count_if(~fits_target())).first()
+        # Streams into one target keep their parts apart.
+        self.target.replace_part(f"stream-{zlib.crc32(self.run_folder.encode())}-{batch_id}", conform_to_target(staged))
         misfits(staged).write.mode("overwrite").parquet(f"{self.quarantine_path}/batch_id={batch_id}")
-        new_n = staged.count()
-        row = audit_row(
-            self.spark, self._existing_before(batch_id), new_n, counts["n"] - new_n, counts["n"]
-        )
-        row.write.mode("overwrite").parquet(f"{self.audit_path}/batch_id={batch_id}")
+        self._write_ids(bitmaps(staged), self._batch_ids_path(batch_id))
+        existing = self.spark.read.parquet(self._keys_path(batch_id - 1)).first()[0]
+        self._write_keys(existing + new_n - aside, batch_id)
+        if counts["n"]:
+            row = audit_row(self.spark, existing, new_n, counts["n"] - new_n, counts["n"])
+            row.write.mode("overwrite").parquet(f"{self.audit_path}/batch_id={batch_id}")
 
     def start(
         self,

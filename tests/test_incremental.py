@@ -14,6 +14,7 @@ from sluice.plans.load import quarantine_table
 from sluice.session import new_run_folder
 from sluice.sources.files import ParquetTable, table_path
 from sluice.sources.tables import continued_target, read_houses, read_persons, read_target
+from sluice.streaming import load as streaming
 from sluice.streaming.load import StreamingLoad, run_to_end
 
 
@@ -38,6 +39,25 @@ def test_streaming_equals_dedup_load_whatever_the_batch_sizes(spark, data_dir):
     assert got.groupBy("id").count().where("count > 1").count() == 0
 
 
+def test_late_micro_batches_read_no_more_than_early_ones(spark, data_dir, monkeypatch):
+    folder = str(data_dir / "sf0.001")
+    run = new_run_folder(spark, "test-stream-ids")
+    monkeypatch.setattr(streaming, "MERGED_BATCHES", 3)
+    load = StreamingLoad(spark, continued_target(folder, run), run)
+    load.prepare(read_persons(spark, folder))
+    houses = read_houses(spark, folder)
+    read = []
+    for batch_id in range(8):
+        # Ids of the two batches before arrive again.
+        load.process(houses.where(F.pmod("id", F.lit(8)).between(batch_id - 2, batch_id)), batch_id)
+        read.append(len({path.split("/")[-2] for path in load._taken_before(batch_id).inputFiles()}))
+    assert read == [1, 2, 3, 1, 2, 3, 1, 2]
+    assert multiset(load.appended().collect()) == multiset(_expected_distinct_new(spark, folder).collect())
+    audit = load.audit().orderBy("batch_id").collect()
+    target = load.target.read(spark)
+    assert audit[-1].existing_rows_in_clickhouse == target.where(F.pmod("id", F.lit(8)) != 7).select("id").unionByName(read_target(spark, folder).select("id")).distinct().count()
+
+
 def test_streaming_restart_repeats_nothing(spark, data_dir):
     folder = str(data_dir / "sf0.001")
     run = new_run_folder(spark, "test-stream-restart")
