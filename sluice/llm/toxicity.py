@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.sampling import held_out, training_texts
+from sluice.llm.shingles import mix
 from sluice.llm.tables import read_table
 
 WINDOW, STRIDE = 64, 32
@@ -40,38 +41,65 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def character_sequences(word: str) -> list[str]:
-    """Sequences of four to six characters of a word, its beginning marked."""
-    marked = f"^{word}"
-    return [marked[i : i + n] for n in (4, 5, 6) for i in range(len(marked) - n + 1)]
+def _hashes(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the words, and of their sequences of four to six characters, beginning marked, with each one's word."""
+    lengths = np.array([len(w) + 1 for w in words])
+    codes = np.frombuffer("".join(f"^{w}" for w in words).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    starts = np.cumsum(lengths) - lengths
+    owner = np.repeat(np.arange(len(words)), lengths)
+    place = np.arange(len(codes)) - starts[owner]
+    whole = mix(np.add.reduceat(mix(codes) * (mix(place.astype(np.uint64) + np.uint64(1)) | np.uint64(1)), starts))
+    sequences, owners = [], []
+    for n in (4, 5, 6):
+        inside = np.flatnonzero(place + n <= lengths[owner])
+        found = np.full(len(inside), n, np.uint64)
+        for i in range(n):
+            found = mix(found * np.uint64(0x9E3779B97F4A7C15) + codes[inside + i])
+        sequences.append(found)
+        owners.append(owner[inside])
+    return whole, np.concatenate(sequences), np.concatenate(owners)
+
+
+class LogOdds:
+    """What hashed items say about the label, held as two arrays, which take a tenth of a dict's memory."""
+
+    def __init__(self, items: list[np.ndarray], counts: list[np.ndarray], share: float):
+        every, place = np.unique(np.concatenate(items), return_inverse=True)
+        clean, toxic = (np.bincount(p, n, len(every)) for p, n in zip(np.split(place, [len(items[0])]), counts))
+        odds = np.log((toxic + share) / (clean + 1) / share)
+        kept = (clean + toxic >= LEAST_SEEN) & (np.abs(odds) > 0.3)
+        self.items, self.odds = every[kept], odds[kept].astype(np.float32)
+
+    def __call__(self, items: np.ndarray) -> np.ndarray:
+        """The items' log odds, 0 for those that tell nothing."""
+        if not len(self.items):
+            return np.zeros(len(items), np.float32)
+        at = np.minimum(np.searchsorted(self.items, items), len(self.items) - 1)
+        return np.where(self.items[at] == items, self.odds[at], np.float32(0))
 
 
 class WordInputs:
-    """What words and character sequences say about the label, as log odds learnt from labelled texts."""
+    """What words and character sequences say about the label, learnt from labelled texts."""
 
     def __init__(self, texts: list[list[str]], labels: np.ndarray):
         counts = [Counter(), Counter()]
         for words, label in zip(texts, labels):
             counts[int(label)].update(set(words))
-        sequences = [Counter(), Counter()]
-        for of_label, found in zip(sequences, counts):
-            for word, n in found.items():
-                for sequence in set(character_sequences(word)):
-                    of_label[sequence] += n
         share = (np.count_nonzero(labels) + 1) / (np.count_nonzero(labels == 0) + 1)
-        self.words, self.sequences = (self._odds(c, share) for c in (counts, sequences))
-
-    @staticmethod
-    def _odds(counts: list[Counter], share: float) -> dict[str, float]:
-        clean, toxic = counts
-        seen = {k for k in clean.keys() | toxic.keys() if clean[k] + toxic[k] >= LEAST_SEEN}
-        odds = {k: math.log((toxic[k] + share) / (clean[k] + 1) / share) for k in seen}
-        # Most of the vocabulary speaks against the label a little; only what speaks for it is kept and sent around.
-        return {k: v for k, v in odds.items() if v > 0.7}
-
-    def __call__(self, word: str) -> tuple[float, float, float, float]:
-        found = [self.sequences.get(s, 0.0) for s in character_sequences(word)] or [0.0]
-        return (self.words.get(word, 0.0) / 3, max(found) / 3, sum(found) / len(found), 1.0)
+        found = [_hashes(list(c) or [""]) for c in counts]
+        seen = [np.array(list(c.values()) or [0], float) for c in counts]
+        self.words = LogOdds([whole for whole, _, _ in found], seen, share)
+        self.sequences = LogOdds([parts for _, parts, _ in found], [n[owner] for n, (_, _, owner) in zip(seen, found)], share)
+
+    def __call__(self, words: list[str]) -> np.ndarray:
+        """A row of inputs for each word."""
+        whole, parts, owner = _hashes(words)
+        odds, n = self.sequences(parts), np.bincount(owner, minlength=len(words))
+        most = np.full(len(words), -np.inf, np.float32)
+        np.maximum.at(most, owner, odds)
+        most[n == 0] = 0
+        mean = np.bincount(owner, odds, len(words)) / np.maximum(n, 1)
+        return np.stack([self.words(whole) / 3, most / 3, mean, np.ones(len(words))], 1).astype(np.float32)
 
 
 class AttentionGRU:
@@ -186,7 +214,7 @@ class ToxicityModel:
         for side in (0, 1):
             known = WordInputs([w for w, s in zip(words, half) if s != side], labels[half != side])
             for text, label in ((w, y) for w, y, s in zip(words, labels, half) if s == side and w):
-                values = np.array([known(w) for w in text], np.float32)
+                values = known(text)
                 signal = values[:, :2].max(1)
                 starts = window_starts(len(text))
                 strength = np.array([signal[s : s + WINDOW].max() for s in starts])
@@ -231,9 +259,10 @@ class ToxicityModel:
         for text in texts:
             begin = len(words)
             own = (text or "").lower().split()
-            for word in set(own).difference(numbers):
-                numbers[word] = len(numbers)
-                values.extend(self.known(word))
+            new = list(set(own).difference(numbers))
+            if new:
+                numbers.update(zip(new, range(len(numbers), len(numbers) + len(new))))
+                values.frombytes(self.known(new).tobytes())
             words.extend(map(numbers.__getitem__, own))
             spans = np.array([(begin + s, len(words)) for s in window_starts(len(own))]) if own else np.zeros((0, 2), np.int64)
             starts.append(spans)
