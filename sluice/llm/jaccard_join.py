@@ -195,11 +195,20 @@ def linked_sets(sets: list[np.ndarray], copies: np.ndarray, side: np.ndarray, pe
     """
     total = len(sets)
     sizes = np.array([len(s) for s in sets])
-    values, shingle = np.unique(np.concatenate(sets), return_inverse=True)
-    owner = np.repeat(np.arange(total), sizes)
-    lists = owner[np.argsort(shingle, kind="stable")]
-    length = np.bincount(shingle, minlength=len(values))
-    begin = np.concatenate([[0], np.cumsum(length)])
+    # Four bytes an item are enough for what is derived from the shingles, and one sorting serves both directions.
+    every = np.concatenate(sets)
+    order = np.argsort(every, kind="stable").astype(np.int32)
+    every = every[order]
+    new = np.ones(len(every), bool)
+    new[1:] = every[1:] != every[:-1]
+    del every
+    begin = np.append(np.flatnonzero(new), len(new))
+    length = np.diff(begin)
+    shingle = np.empty(len(new), np.int32)
+    shingle[order] = np.cumsum(new, dtype=np.int32) - 1
+    owner = np.repeat(np.arange(total, dtype=np.int32), sizes)
+    lists = owner[order]
+    del order, new
     ends = np.cumsum(sizes)
     root = np.arange(total)
     near = np.zeros(total, np.int64)
