@@ -16,6 +16,7 @@ import math
 from array import array
 from collections import Counter
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -63,12 +64,25 @@ def _hashes(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 class LogOdds:
     """What hashed items say about the label, held as two arrays, which take a tenth of a dict's memory."""
 
-    def __init__(self, items: list[np.ndarray], counts: list[np.ndarray], share: float):
-        every, place = np.unique(np.concatenate(items), return_inverse=True)
-        clean, toxic = (np.bincount(p, n, len(every)) for p, n in zip(np.split(place, [len(items[0])]), counts))
+    def __init__(self):
+        self.items, self.counts = np.zeros(0, np.uint64), np.zeros((2, 0), np.float32)
+
+    def add(self, items: np.ndarray, label: int, n: np.ndarray) -> None:
+        """Count ``items``, each of which ``n`` texts with ``label`` hold."""
+        found, place = np.unique(items, return_inverse=True)
+        n = np.bincount(place, n, len(found))
+        every = np.union1d(self.items, found)
+        counts = np.zeros((2, len(every)), np.float32)
+        counts[:, np.searchsorted(every, self.items)] = self.counts
+        counts[label, np.searchsorted(every, found)] += n
+        self.items, self.counts = every, counts
+
+    def weigh(self, share: float) -> None:
+        """Turn the counts into log odds; the labels' texts are in proportion ``share``."""
+        clean, toxic = self.counts
         odds = np.log((toxic + share) / (clean + 1) / share)
         kept = (clean + toxic >= LEAST_SEEN) & (np.abs(odds) > 0.3)
-        self.items, self.odds = every[kept], odds[kept].astype(np.float32)
+        self.items, self.odds, self.counts = self.items[kept], odds[kept].astype(np.float32), None
 
     def __call__(self, items: np.ndarray) -> np.ndarray:
         """The items' log odds, 0 for those that tell nothing."""
@@ -86,10 +100,17 @@ class WordInputs:
         for words, label in zip(texts, labels):
             counts[int(label)].update(set(words))
         share = (np.count_nonzero(labels) + 1) / (np.count_nonzero(labels == 0) + 1)
-        found = [_hashes(list(c) or [""]) for c in counts]
-        seen = [np.array(list(c.values()) or [0], float) for c in counts]
-        self.words = LogOdds([whole for whole, _, _ in found], seen, share)
-        self.sequences = LogOdds([parts for _, parts, _ in found], [n[owner] for n, (_, _, owner) in zip(seen, found)], share)
+        self.words, self.sequences = LogOdds(), LogOdds()
+        for label, of_label in enumerate(counts):
+            # A stretch of words at a time, as each has many sequences.
+            for some in batched(of_label.items(), 20_000):
+                words, seen = zip(*some)
+                whole, parts, owner = _hashes(list(words))
+                seen = np.array(seen, float)
+                self.words.add(whole, label, seen)
+                self.sequences.add(parts, label, seen[owner])
+        self.words.weigh(share)
+        self.sequences.weigh(share)
 
     def __call__(self, words: list[str]) -> np.ndarray:
         """A row of inputs for each word."""
@@ -200,7 +221,9 @@ class ToxicityModel:
     """Scores texts between 0 and 1; texts without words score 0."""
 
     def __init__(self, texts: list[str], labels: np.ndarray):
-        words = [t.lower().split() for t in texts]
+        # Equal words of all texts are one object.
+        same: dict[str, str] = {}
+        words = [[same.setdefault(w, w) for w in t.lower().split()] for t in texts]
         self.network = None
         if len(set(labels.tolist())) < 2:
             self.constant = float(labels.mean()) if len(labels) else 0.0
