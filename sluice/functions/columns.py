@@ -79,6 +79,16 @@ def fits_int32(c: Column) -> Column:
     return c.between(INT32_MIN, INT32_MAX)
 
 
+def row_digest(columns: list[str]) -> Column:
+    """128 bits that stand for the values of ``columns``, NULL being equal to NULL and NaN to NaN.
+
+    The hash function skips NULLs, so which values are missing is hashed as well:
+    (NULL, 1) and (1, NULL) differ.
+    """
+    values = [F.col(c) for c in columns] + [F.isnull(c) for c in columns]
+    return F.struct(F.xxhash64(*values).alias("a"), F.xxhash64(F.lit("second"), *values).alias("b"))
+
+
 def any_of(conditions: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, conditions)
 

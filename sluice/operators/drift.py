@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluice.functions.columns import row_digest
 from sluice.operators.cleaning import clean_houses
 from sluice.operators.conform import fits_target, to_target_types
 from sluice.operators.enrich import add_owner_name
@@ -51,8 +52,7 @@ def expected_rows(houses: DataFrame, names: DataFrame, names_bytes: int | None =
 
 
 def _digests(rows: DataFrame, stored: bool) -> DataFrame:
-    values = [F.col(c) for c in TARGET_COLUMNS if c != "id"]
-    digest = F.struct(F.xxhash64(*values).alias("a"), F.xxhash64(F.lit("second"), *values).alias("b"))
+    digest = row_digest([c for c in TARGET_COLUMNS if c != "id"])
     sides = [F.when(F.lit(side), digest).alias(name) for side, name in ((stored, "stored"), (not stored, "expected"))]
     return rows.select("id", *sides)
 

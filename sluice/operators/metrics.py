@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluice.functions.columns import row_digest
 from sluice.operators.cleaning import clean_houses
 from sluice.operators.selection import NEW_HOUSES_CTE
 
@@ -138,12 +139,13 @@ def approx_key_count(
 def table_counts(df: DataFrame, table_name: str) -> DataFrame:
     """One row: ``row_count``, ``distinct_rows`` (NULL = NULL, NaN = NaN) and ``distinct_keys`` (first column).
 
-    Two partially aggregated group-bys (all columns, then the first) replace
-    three separate distinct counts.
+    Two partially aggregated group-bys (first column and row digest, then the first
+    column) replace three separate distinct counts. Rows are told apart by 128-bit
+    digests, so their other columns are not shuffled.
     """
-    first = df.columns[0]
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    per_key = per_row.groupBy(first).agg(
+    first = F.col(df.columns[0]).alias("_key")
+    per_row = df.select(first, row_digest(df.columns).alias("_row")).groupBy("_key", "_row").agg(F.count(F.lit(1)).alias("_copies"))
+    per_key = per_row.groupBy("_key").agg(
         F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct")
     )
     return per_key.agg(

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice import schemas
+from sluice.functions.columns import row_digest
 from sluice.operators.audit import audit_row
 from sluice.operators.checks import duplicate_keys, raise_if_any, split_duplicate_keys
 from sluice.operators.cleaning import clean_houses, with_reasons
@@ -42,6 +43,7 @@ from sluice.operators.joins import broadcast_if_measured_small, key_set_bytes, k
 from sluice.operators.keys import LOADED_FLAG, flag_loaded
 from sluice.operators.metrics import distinct_key_count
 from sluice.sources.files import ParquetTable, read_declared
+from sluice.sources.jdbc import JdbcTable
 
 QUARANTINE = T.StructType(
     schemas.ENRICHED.fields + [T.StructField("reason", T.StringType())]
@@ -65,6 +67,8 @@ class LoadResult:
 class IncrementalLoad:
     """An incremental load of houses into ``target``, audited in ``audit``.
 
+    Both may be Parquet folders or database tables.
+
     ``work_folder`` must be unique to the run and on storage every executor
     reaches; the staged rows stay there. With ``dedupe`` repeated deliveries of
     a row are appended once and counted once.
@@ -84,8 +88,8 @@ class IncrementalLoad:
     """
 
     spark: SparkSession
-    target: ParquetTable
-    audit: ParquetTable
+    target: ParquetTable | JdbcTable
+    audit: ParquetTable | JdbcTable
     quarantine: ParquetTable
     work_folder: str
     dedupe: bool = False
@@ -134,8 +138,11 @@ class IncrementalLoad:
         Only ids cross the network: candidates are reduced map-side to one row
         per id with its row count, and those rows meet the handled ids (broadcast
         when their measured count allows). ``total`` and ``old`` count rows,
-        copies included; ``new_ids`` counts ids.
+        copies included; ``new_ids`` counts ids. With ``dedupe`` copies of a row
+        count once, told apart by digests instead of whole rows.
         """
+        if self.dedupe:
+            candidates = candidates.select("id", row_digest(candidates.columns).alias("_row")).distinct()
         per_id = candidates.groupBy("id").agg(F.count(F.lit(1)).alias("_rows"))
         seen = Observation("candidates")
         if self.loaded_ids is not None:
@@ -174,8 +181,7 @@ class IncrementalLoad:
         """
         candidates = clean_houses(houses)
         names, names_bytes = names
-        tested = candidates.distinct() if self.dedupe else candidates
-        new_ids, seen = self.find_new_ids(tested, target_rows, handled_count)
+        new_ids, seen = self.find_new_ids(candidates, target_rows, handled_count)
         ids = broadcast_if_measured_small(new_ids, key_set_bytes(seen["new_ids"]))
         new = candidates.join(ids, "id", "left_semi")
         if self.dedupe:

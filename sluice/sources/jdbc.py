@@ -10,6 +10,8 @@ Credentials are passed in, never read from globals.
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,15 +68,55 @@ def jdbc_append(
     schema: T.StructType,
     batch_size: int = 10_000,
     num_partitions: int | None = None,
+    mode: str = "append",
 ) -> None:
-    """Append rows by column name in the table's declared types; ``num_partitions`` caps open connections."""
+    """Append rows by column name in the table's declared types; ``num_partitions`` caps open connections.
+
+    An absent table is created. With ``mode="ignore"`` an existing one is left as it is.
+    """
     require_columns(df, schema)
     rows = df.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
     if num_partitions is not None:
         rows = rows.coalesce(num_partitions)
-    writer = rows.write.format("jdbc").mode("append").option("url", url).option("dbtable", table).option(
+    writer = rows.write.format("jdbc").mode(mode).option("url", url).option("dbtable", table).option(
         "batchsize", batch_size
     )
     for key, value in properties.items():
         writer = writer.option(key, value)
     writer.save()
+
+
+@dataclass(frozen=True)
+class JdbcTable:
+    """A database table that a load reads and appends to, as it does with a ``ParquetTable``.
+
+    With ``key`` (a whole-number column) reads are split into ``connections`` ranges
+    of it; appends use as many connections at most. Each connection commits its own
+    rows, so a stopped append can leave some of them behind: run the load again, and
+    its id test adds the others.
+    """
+
+    url: str
+    name: str
+    schema: T.StructType
+    properties: dict[str, str] = field(default_factory=dict, repr=False)
+    key: str | None = None
+    connections: int = 8
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The table's rows in its declared types; fails if its columns differ."""
+        if self.key is None:
+            return jdbc_scan(spark, self.url, self.name, self.properties, self.schema)
+        low, high = key_bounds(spark, self.url, self.name, self.key, self.properties)
+        return jdbc_scan(spark, self.url, self.name, self.properties, self.schema, self.key, low, high + 1, self.connections)
+
+    def ensure(self, spark: SparkSession) -> None:
+        """Create the table empty if the database lacks it."""
+        jdbc_append(spark.createDataFrame([], self.schema), self.url, self.name, self.properties, self.schema, num_partitions=1, mode="ignore")
+
+    def open(self, spark: SparkSession) -> DataFrame:
+        self.ensure(spark)
+        return self.read(spark)
+
+    def append(self, df: DataFrame) -> None:
+        jdbc_append(df, self.url, self.name, self.properties, self.schema, num_partitions=self.connections)
