@@ -10,7 +10,8 @@ start in the document; windows that would stick out of the document are
 dropped, and the others are compared word by word.
 
 Only the benchmark's shingles are ever broadcast, and only when their counted
-size allows; the documents' words stay where they were read.
+size allows; the documents' words then stay where they were read. Beyond that size
+positions are shuffled by shingle, and only matches are joined with the words.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.tables import ROW, ascii_lower, read_table, small_side, staged, with_row_key
+from sluice.operators.joins import fits_broadcast
 
 # Everything in ASCII that is neither a digit nor a letter separates words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -85,11 +87,15 @@ def _window_hits(docs: DataFrame, windows: DataFrame, size: int) -> DataFrame:
     )
     rarest = staged(rarest, "rarest_shingles")
     start = F.col("at") - F.col("offset")
+    inside = (start >= 0) & (start + F.col("length") <= F.col("n_words"))
+    places = _document_shingles(docs, size)
+    if fits_broadcast(rarest.count() * 1024):
+        placed = places.join(F.broadcast(rarest), "shingle").where(inside)
+    else:
+        # Both sides are shuffled, so a position travels without its document's words; matches fetch them afterwards.
+        placed = places.drop("words").join(rarest, "shingle").where(inside).join(docs.select(ROW, "words"), ROW)
     return (
-        _document_shingles(docs, size)
-        .join(small_side(rarest, 1024), "shingle")
-        .where((start >= 0) & (start + F.col("length") <= F.col("n_words")))
-        .where(F.slice("words", start + 1, F.col("length")) == F.col("window"))
+        placed.where(F.slice("words", start + 1, F.col("length")) == F.col("window"))
         .select(ROW, start.alias("start"), (start + F.col("length")).alias("end"), "items")
     )
 
