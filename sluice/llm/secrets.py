@@ -4,14 +4,16 @@ Some strings are secrets on their own: a value assigned to a word like
 ``password``, an access key id, a long hexadecimal string. Others mean something
 only together: an account name, an unlabelled random-looking token, a service
 address. Such weak parts are reported when their complements stand within the
-same scope, a stretch of ``scope`` characters around them:
+same scope: at most ``scope`` characters lie between the two, and they don't overlap,
+so that no string completes itself:
 
 * a ``token`` needs an identifier (an access key id or an account),
 * an ``account`` needs a secret (assigned value, hexadecimal string or token) and an endpoint,
 * an ``endpoint`` needs an identifier and a secret.
 
-The parts are joined with the intervals around them by range windows over their
-positions, so the work grows with the number of parts and no pairs are formed.
+The parts are joined with the intervals before and after them by range windows over
+their starts and ends, so the work grows with the number of parts and no pairs are
+formed.
 """
 
 from __future__ import annotations
@@ -32,7 +34,8 @@ STRONG = [
 ]
 WEAK = [
     ("account", r"(?i:user_?name|user|login|client_?id|account)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9._@-]+)", 1, 3),
-    ("token", r"[A-Za-z0-9+/]+", 0, 40),
+    # A whole run of such characters with a capital, a small letter and a digit: neither a path nor a hexadecimal string.
+    ("token", r"(?<![A-Za-z0-9+/])(?=[a-z0-9+/]*+[A-Z])(?=[A-Z0-9+/]*+[a-z])(?=[A-Za-z+/]*+[0-9])[A-Za-z0-9+/]++", 0, 40),
     ("endpoint", r"(?:https?|jdbc:[a-z]+|postgres|mysql|mongodb|amqp|redis|s3)://[A-Za-z0-9.:@-]+", 0, 10),
 ]
 KINDS = [kind for kind, *_ in STRONG + WEAK]
@@ -84,19 +87,28 @@ def find_secrets(documents: DataFrame, doc_id: str = "doc_id", text: str = "text
     body = F.coalesce(F.col(text), F.lit(""))
     parts = F.concat(*(matches(body, k, *rule[1:]) for k, rule in enumerate(STRONG + WEAK)))
     rows = with_row_key(documents.select(F.col(doc_id).alias("doc_id"), parts.alias("parts")))
-    spans = rows.select(ROW, "doc_id", F.explode_outer("parts").alias("span")).select(ROW, "doc_id", "span.*")
-    near = Window.partitionBy(ROW).orderBy("start").rangeBetween(-scope, scope)
+    # Each part stands twice, at its start and at its end: the one looks back for ends, the other ahead for starts.
+    edges = F.flatten(
+        F.transform("parts", lambda p: F.array(*(F.struct(p[at].alias("at"), F.lit(at == "end").alias("closes"), p.alias("span")) for at in ("start", "end"))))
+    )
+    spans = rows.select(ROW, "doc_id", F.explode_outer(edges).alias("edge")).select(ROW, "doc_id", "edge.at", "edge.closes", "edge.span.*")
+    by_place = Window.partitionBy(ROW).orderBy("at")
+    before, after = by_place.rangeBetween(-scope, 0), by_place.rangeBetween(0, scope)
 
     def is_kind(*names: str) -> Column:
         return F.col("kind").isin([KINDS.index(n) for n in names])
 
     def seen(*names: str) -> Column:
-        return F.coalesce(F.max(is_kind(*names)).over(near), F.lit(False))
+        ended = F.max(is_kind(*names) & F.col("closes")).over(before)
+        begun = F.max(is_kind(*names) & ~F.col("closes")).over(after)
+        return F.coalesce(F.when(F.col("closes"), begun).otherwise(ended), F.lit(False))
 
     linked = (
         spans.withColumn("identifier", seen("access", "account"))
         .withColumn("secret", seen("assign", "hex", "token"))
         .withColumn("address", seen("endpoint"))
+        .groupBy(ROW, "doc_id", "start", "kind", "end")
+        .agg(*(F.max(name).alias(name) for name in ("identifier", "secret", "address")))
     )
     reported = (
         is_kind("assign", "access", "hex")
