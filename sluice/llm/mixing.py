@@ -10,7 +10,7 @@ dual and are found by Newton steps, each one aggregation over the table of
 smaller. A bracket around each lambda catches steps that overshoot.
 
 Rates are then rounded to whole copies. Each source is dealt into small buckets
-by a hash of the document ids; in a bucket documents are rounded from the
+by a hash of the documents' ids and texts; in a bucket documents are rounded from the
 largest to the smallest, each making up for the words the earlier ones are off.
 """
 
@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sluice.llm.tables import ROW, read_table, small_side, staged, with_row_key
+from sluice.llm.tables import read_table, small_side, staged
 
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 # Documents rounded together; their list is built in one task.
@@ -98,8 +98,8 @@ def solve_tilts(sizes: DataFrame, targets: DataFrame, most: float) -> DataFrame:
             "tilts",
         )
         if state.where("off > 0").isEmpty():
-            break
-    return state
+            return state
+    raise RuntimeError(f"sources still off their targets after {MOST_STEPS} steps")
 
 
 def _rounded(docs: Column, most: int) -> Column:
@@ -130,23 +130,26 @@ def mix_sources(
     times, and one without words is used 0 times. There is one output row per
     input row, repeated rows and rows without an id included; rows without a
     source form a source of their own, last in order. The same rows always give
-    the same copies. Other columns are ignored.
+    the same copies, however they are partitioned. Other columns are ignored.
     """
     key = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
     sizes = staged(
-        with_row_key(
-            documents.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"))
+        documents.select(
+            F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"), F.xxhash64(text).alias("text_hash")
         ).withColumn("key", key),
         "document_sizes",
     )
     targets = staged(source_targets(sizes, weights, most), "source_targets")
     tilts = solve_tilts(sizes, targets, most)
     rate = F.least(F.lit(float(most)), F.exp(F.least(F.col("tilt") * F.col("size") / F.col("mean"), F.lit(50.0))))
-    bucket = F.pmod(F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.col(ROW).cast("string"))), F.ceil(F.col("rows") / BUCKET))
-    filled = sizes.where("size > 0").join(small_side(tilts, 256), "key").withColumn("rate", rate).withColumn("bucket", bucket)
-    dealt = filled.groupBy("key", "bucket").agg(
-        F.sort_array(F.collect_list(F.struct("size", "doc_id", ROW, "rate")), asc=False).alias("docs")
-    )
+    # Repeated rows are counted first and dealt in parts of a bucket's size, so that no bucket holds all of them.
+    alike = sizes.where("size > 0").groupBy("key", "doc_id", "text_hash", "size").agg(F.count(F.lit(1)).alias("n"))
+    parts = alike.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("n") - 1) / BUCKET))))
+    parts = parts.withColumn("n", F.least(F.lit(BUCKET), F.col("n") - F.col("part") * BUCKET).cast("int"))
+    bucket = F.pmod(F.xxhash64("doc_id", "text_hash", "part"), F.ceil(F.col("rows") / BUCKET))
+    filled = parts.join(small_side(tilts, 256), "key").withColumn("rate", rate).withColumn("bucket", bucket)
+    listed = F.sort_array(F.collect_list(F.struct("size", "doc_id", "text_hash", "rate", "n")), asc=False)
+    dealt = filled.groupBy("key", "bucket").agg(F.flatten(F.transform(listed, lambda d: F.array_repeat(d, d["n"]))).alias("docs"))
     copies = dealt.select(
         F.explode(F.arrays_zip(F.col("docs").alias("doc"), _rounded(F.col("docs"), most).alias("copies"))).alias("r"), "key"
     ).select("key", F.col("r.doc.doc_id").alias("doc_id"), F.col("r.doc.size").alias("size"), F.col("r.copies").alias("copies"))
