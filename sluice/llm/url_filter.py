@@ -17,10 +17,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.tables import ascii_lower, read_table, small_side, staged
+from sluice.operators.joins import fits_broadcast
+from sluice.sources.files import union_all
 
 DAMPING = 0.85
-STEPS = 8
-LINK = r"""(?i)\b(?:href|src)\s*=\s*["']?([a-z][a-z0-9+.-]*://[^\s"'<>]+)"""
+# Ranks sum to 1 at most; they are final once a step changes them by less than this in all.
+TOLERANCE = 1e-3
+LINK = r"""(?i)\b(?:href|src)\s*=\s*["']?((?:[a-z][a-z0-9+.-]*:)?//[^\s"'<>]+)"""
 
 
 @dataclass(frozen=True)
@@ -76,7 +79,10 @@ def host_links(pages: DataFrame) -> DataFrame:
 
     ``pages`` has ``host`` and ``html``.
     """
-    found = pages.select("host", F.explode(F.array_distinct(F.transform(F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(LINK), F.lit(1)), host_of))).alias("to"))
+    urls = F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(LINK), F.lit(1))
+    # Links may leave out the scheme.
+    hosts = F.transform(urls, lambda u: host_of(F.when(u.startswith("//"), F.concat(F.lit("http:"), u)).otherwise(u)))
+    found = pages.select("host", F.explode(F.array_distinct(hosts)).alias("to"))
     links = staged(
         found.where("host != '' AND to != '' AND host != to").groupBy(F.col("host").alias("from"), "to").agg(F.count(F.lit(1)).alias("n")),
         "page_links",
@@ -85,10 +91,12 @@ def host_links(pages: DataFrame) -> DataFrame:
     return links.unionByName(up).unionByName(up.select(F.col("to").alias("from"), F.col("from").alias("to"), "n"))
 
 
-def personalised_rank(links: DataFrame, seeds: DataFrame, steps: int = STEPS) -> DataFrame:
+def personalised_rank(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """PageRank of hosts when every walk starts at a seed, for several graphs at once: ``graph``, ``host``, ``rank``.
 
     ``links`` (``graph``, ``from``, ``to``, ``n``) and ``seeds`` (``graph``, ``host``, ``weight``) are staged tables.
+    Each step hands on only what the step before added to the ranks. That sum shrinks by
+    ``DAMPING`` a step at least, so the steps end whatever the graph.
     """
     outgoing = links.groupBy("graph", "from").agg(F.sum("n").alias("all"))
     shares = staged(
@@ -100,12 +108,17 @@ def personalised_rank(links: DataFrame, seeds: DataFrame, steps: int = STEPS) ->
         seeds.join(F.broadcast(totals), "graph").select("graph", "host", ((1 - DAMPING) * F.col("weight") / F.col("all")).alias("rank")),
         "seed_ranks",
     )
-    rank = start
-    for _ in range(steps):
-        given = shares.join(small_side(rank, 160).withColumnRenamed("host", "from"), ["graph", "from"])
-        passed = given.select("graph", F.col("to").alias("host"), (DAMPING * F.col("rank") * F.col("share")).alias("rank"))
-        rank = staged(start.unionByName(passed).groupBy("graph", "host").agg(F.sum("rank").alias("rank")), "host_ranks")
-    return rank
+    added, steps = start, [start]
+    while True:
+        hosts, change = added.agg(F.count(F.lit(1)), F.sum("rank")).first()
+        if not hosts or change < tolerance:
+            break
+        givers = added.withColumnRenamed("host", "from")
+        given = shares.join(F.broadcast(givers) if fits_broadcast(hosts * 160) else givers, ["graph", "from"])
+        passed = given.groupBy("graph", F.col("to").alias("host")).agg(F.sum(DAMPING * F.col("rank") * F.col("share")).alias("rank"))
+        added = staged(passed, "added_ranks")
+        steps.append(added)
+    return union_all(steps).groupBy("graph", "host").agg(F.sum("rank").alias("rank"))
 
 
 def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, page_id: str = "page_id", url: str = "url", html: str = "html", most_distrust: float = 0.5) -> DataFrame:
