@@ -4,7 +4,9 @@ A page is flattened into text blocks, one per stretch of text between block-leve
 tags. Each block is described by its words, the share of them inside links, the
 same two figures of the blocks before and after it, and whether it stands in a part
 that pages reserve for the article or for everything else. A decision tree that
-learns from the labelled blocks below decides which blocks are the article.
+learns from the labelled blocks below decides which blocks are the article. Inside
+an article too it drops runs of linked blocks (menus), and it judges parts whose
+class names only speak of page layout by their words and links alone.
 """
 
 from __future__ import annotations
@@ -33,17 +35,24 @@ ASIDE = set(
     "svg canvas audio video dialog menu".split()
 )
 ARTICLE = {"article", "main"}
+# Words of class names, ids and roles for what is never the article, wherever it stands.
 ASIDE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|side-?bar|widget|cookies?|consent|gdpr|notice|"
-    r"alert|popup|modal|overlay|comments?|comment-?list|disqus|replies|respond|menu|nav|navbar|navigation|breadcrumbs?|"
-    r"footer|masthead|site-?header|page-?header|share|sharing|social|related|recommended|newsletter|subscribe|signup|login|search|"
-    r"pagination|pager|toolbar|skip-?link)(?:$|[\s_-])"
+    r"ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|gdpr|notice|alert|comments?|commentlist|disqus|replies|respond|"
+    r"breadcrumbs?|footer|share|sharing|related|recommended|newsletter|subscribe|signup|login|pagination|pager|skip|skiplink"
 )
+# Words for the layout of a page: such a part can also wrap the article or belong to it.
+LAYOUT_NAME = re.compile(
+    r"banner|sidebar|widget|popup|modal|overlay|menu|nav|navbar|navigation|masthead|siteheader|pageheader|social|search|toolbar"
+)
+# A name with one of these words tells what else the page has or lacks ("has-sidebar", "no-comments").
+STATE_NAME = {"has", "with", "without", "no", "not", "layout", "theme", "open", "closed", "enabled", "disabled"}
+NOT_ASIDE, LAYOUT, NEVER = 0, 1, 2
 ARTICLE_NAME = re.compile(r"(?:^|\s)(?:article|article-?body|post-?(?:body|content)|entry-?content|main-?content)(?:$|\s)")
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 # Columns of the labelled blocks, then 1 for article text. The part is 1 inside what the page marks as
-# its article, -1 inside what it marks as something else or beside a marked article, otherwise 0.
+# its article, -1 inside what it marks as something else or beside a marked article, otherwise 0;
+# layout parts inside an article are 0 as well.
 FEATURES = ("words", "link share", "words before", "link share before", "words after", "link share after", "part")
 LABELLED_BLOCKS = [
     # Pages that mark their article: position decides, however short a block is.
@@ -54,6 +63,19 @@ LABELLED_BLOCKS = [
     (12, 0.0, 3, 1.0, 2, 1.0, 1, 1),
     (30, 0.4, 2, 0.0, 1, 0.0, 1, 1),
     (2, 0.0, 6, 0.0, 0, 0.0, 1, 1),
+    (6, 1.0, 40, 0.0, 0, 0.0, 1, 1),
+    (3, 1.0, 0, 0.0, 60, 0.0, 1, 1),
+    (20, 0.0, 2, 1.0, 0, 0.0, 1, 1),
+    (5, 0.0, 2, 1.0, 0, 0.0, 1, 1),
+    (6, 0.0, 2, 1.0, 3, 1.0, 1, 1),
+    (1, 0.0, 2, 1.0, 2, 0.0, 1, 1),
+    (5, 0.0, 2, 1.0, 40, 0.0, 1, 1),
+    # A run of linked blocks is a menu, even in an article.
+    (2, 1.0, 2, 1.0, 2, 1.0, 1, 0),
+    (2, 1.0, 60, 0.0, 2, 1.0, 1, 0),
+    (3, 1.0, 3, 1.0, 60, 0.0, 1, 0),
+    (5, 1.0, 3, 1.0, 0, 0.0, 1, 0),
+    (4, 1.0, 0, 0.0, 4, 1.0, 1, 0),
     (25, 0.0, 80, 0.0, 10, 0.0, -1, 0),
     (70, 0.0, 30, 0.0, 40, 0.0, -1, 0),
     (3, 1.0, 60, 0.0, 20, 0.0, -1, 0),
@@ -73,6 +95,11 @@ LABELLED_BLOCKS = [
     (2, 0.0, 30, 0.0, 25, 0.0, 0, 1),
     (7, 0.0, 2, 1.0, 60, 0.0, 0, 1),
     (5, 0.0, 0, 0.0, 45, 0.0, 0, 1),
+    (3, 0.0, 2, 1.0, 18, 0.0, 0, 1),
+    (20, 0.0, 3, 1.0, 0, 0.0, 0, 1),
+    (22, 0.0, 2, 1.0, 3, 1.0, 0, 1),
+    (1, 1.0, 20, 0.0, 20, 0.0, 0, 0),
+    (3, 1.0, 60, 0.0, 40, 0.0, 0, 0),
     (2, 1.0, 2, 1.0, 2, 1.0, 0, 0),
     (1, 1.0, 0, 0.0, 1, 1.0, 0, 0),
     (12, 0.9, 40, 0.0, 8, 1.0, 0, 0),
@@ -80,7 +107,9 @@ LABELLED_BLOCKS = [
     (3, 1.0, 1, 1.0, 70, 0.0, 0, 0),
     (6, 0.0, 2, 1.0, 3, 1.0, 0, 0),
     (8, 0.0, 3, 1.0, 0, 0.0, 0, 0),
-    (4, 0.0, 4, 0.0, 3, 0.0, 0, 0),
+    (4, 0.0, 4, 0.0, 3, 0.0, 0, 1),
+    (4, 0.0, 40, 0.0, 4, 0.0, 0, 1),
+    (4, 0.0, 5, 0.0, 0, 0.0, 0, 1),
     (9, 0.0, 80, 0.0, 0, 0.0, -1, 0),
     (60, 0.0, 70, 0.0, 50, 0.0, -1, 0),
     (35, 0.1, 3, 1.0, 40, 0.0, -1, 0),
@@ -88,13 +117,28 @@ LABELLED_BLOCKS = [
 ]
 
 
+def named_part(names: str) -> int:
+    """What an element's names say it is: never the article, page layout, or neither."""
+    found = NOT_ASIDE
+    for name in names.split():
+        words = re.split("[_-]+", name)
+        if STATE_NAME.isdisjoint(words):
+            # Two words can be one: side-bar, site-header.
+            words += [a + b for a, b in zip(words, words[1:])]
+            if any(ASIDE_NAME.fullmatch(w) for w in words):
+                return NEVER
+            if any(LAYOUT_NAME.fullmatch(w) for w in words):
+                found = LAYOUT
+    return found
+
+
 @dataclass
 class Block:
     text: str
     words: int
     linked: int
     in_article: bool
-    in_aside: bool
+    aside: int
 
 
 class BlockReader(HTMLParser):
@@ -103,8 +147,8 @@ class BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        # Open elements: name, inside the article part, inside another part, inside a link.
-        self.open: list[tuple[str, bool, bool, bool]] = [("", False, False, False)]
+        # Open elements: name, inside the article part, kind of other part it is inside, inside a link.
+        self.open: list[tuple[str, bool, int, bool]] = [("", False, NOT_ASIDE, False)]
         self.parts: list[tuple[str, bool]] = []
 
     def end_block(self) -> None:
@@ -135,14 +179,19 @@ class BlockReader(HTMLParser):
         if tag in VOID:
             return
         _, article, aside, link = self.open[-1]
-        article, aside = article or tag in ARTICLE, aside or tag in ASIDE or (tag == "header" and not article)
+        if tag in ARTICLE and aside == LAYOUT:
+            aside = NOT_ASIDE
+        if tag in ASIDE or (tag == "header" and not article):
+            aside = NEVER
+        article = article or tag in ARTICLE
         if attrs and tag not in ("html", "body"):
             found = dict(attrs)
             names = " ".join(found.get(k) or "" for k in ("class", "id", "role")).lower()
             if names.strip() and tag not in ARTICLE:
-                aside = aside or bool(ASIDE_NAME.search(names))
+                aside = max(aside, named_part(names))
                 article = article or bool(ARTICLE_NAME.search(names))
-            aside = aside or "hidden" in found or found.get("aria-hidden") == "true" or bool(HIDDEN_STYLE.search(found.get("style") or ""))
+            if "hidden" in found or found.get("aria-hidden") == "true" or HIDDEN_STYLE.search(found.get("style") or ""):
+                aside = NEVER
         if not block and aside != self.open[-1][2]:
             self.end_block()
         self.open.append((tag, article, aside, link or tag == "a"))
@@ -169,13 +218,19 @@ def text_blocks(html: str) -> list[Block]:
     return reader.blocks
 
 
+def _part(block: Block, marked: bool) -> int:
+    if block.aside == NEVER or not block.in_article and (marked or block.aside):
+        return -1
+    return int(block.in_article and not block.aside)
+
+
 def features(blocks: list[Block]) -> np.ndarray:
     """One row of ``FEATURES`` per block."""
     own = np.array([(b.words, b.linked / b.words) for b in blocks], float).reshape(-1, 2)
     edge = np.zeros((1, 2))
     before, after = np.vstack([edge, own[:-1]])[: len(own)], np.vstack([own[1:], edge])[: len(own)]
     article = any(b.in_article for b in blocks)
-    part = [-1 if b.in_aside or (article and not b.in_article) else int(b.in_article) for b in blocks]
+    part = [_part(b, article) for b in blocks]
     return np.hstack([own, before, after, np.array(part, float).reshape(-1, 1)])
 
 
