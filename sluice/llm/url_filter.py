@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from sluice.llm.tables import ascii_lower, read_table, small_side, staged
 from sluice.operators.joins import fits_broadcast
-from sluice.sources.files import union_all
 
 DAMPING = 0.85
-# Ranks sum to 1 at most; they are final once a step changes them by less than this in all.
+# Steps between two looks at the ranks. They sum to 1 a graph at most, and are final once such a round adds less than this in all.
+STEPS_AT_ONCE = 6
 TOLERANCE = 1e-3
 LINK = r"""(?i)\b(?:href|src)\s*=\s*["']?((?:[a-z][a-z0-9+.-]*:)?//[^\s"'<>]+)"""
 
@@ -95,8 +95,8 @@ def personalised_rank(links: DataFrame, seeds: DataFrame, tolerance: float = TOL
     """PageRank of hosts when every walk starts at a seed, for several graphs at once: ``graph``, ``host``, ``rank``.
 
     ``links`` (``graph``, ``from``, ``to``, ``n``) and ``seeds`` (``graph``, ``host``, ``weight``) are staged tables.
-    Each step hands on only what the step before added to the ranks. That sum shrinks by
-    ``DAMPING`` a step at least, so the steps end whatever the graph.
+    Ranks only grow from step to step, each time by at most ``DAMPING`` of the time before,
+    so the steps end whatever the graph.
     """
     outgoing = links.groupBy("graph", "from").agg(F.sum("n").alias("all"))
     shares = staged(
@@ -108,17 +108,18 @@ def personalised_rank(links: DataFrame, seeds: DataFrame, tolerance: float = TOL
         seeds.join(F.broadcast(totals), "graph").select("graph", "host", ((1 - DAMPING) * F.col("weight") / F.col("all")).alias("rank")),
         "seed_ranks",
     )
-    added, steps = start, [start]
-    while True:
-        hosts, change = added.agg(F.count(F.lit(1)), F.sum("rank")).first()
-        if not hosts or change < tolerance:
-            break
-        givers = added.withColumnRenamed("host", "from")
-        given = shares.join(F.broadcast(givers) if fits_broadcast(hosts * 160) else givers, ["graph", "from"])
-        passed = given.groupBy("graph", F.col("to").alias("host")).agg(F.sum(DAMPING * F.col("rank") * F.col("share")).alias("rank"))
-        added = staged(passed, "added_ranks")
-        steps.append(added)
-    return union_all(steps).groupBy("graph", "host").agg(F.sum("rank").alias("rank"))
+    # No more hosts than these can ever have a rank.
+    hosts = start.count() + shares.count()
+    rank, before = start, 0.0
+    while (total := rank.agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]) - before >= tolerance:
+        before = total
+        for _ in range(STEPS_AT_ONCE):
+            givers = rank.withColumnRenamed("host", "from")
+            given = shares.join(F.broadcast(givers) if fits_broadcast(hosts * 160) else givers, ["graph", "from"])
+            passed = given.select("graph", F.col("to").alias("host"), (DAMPING * F.col("rank") * F.col("share")).alias("rank"))
+            rank = start.unionByName(passed).groupBy("graph", "host").agg(F.sum("rank").alias("rank"))
+        rank = staged(rank, "host_ranks")
+    return rank
 
 
 def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, page_id: str = "page_id", url: str = "url", html: str = "html", most_distrust: float = 0.5) -> DataFrame:
