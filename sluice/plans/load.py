@@ -186,7 +186,7 @@ class IncrementalLoad:
         new = candidates.join(ids, "id", "left_semi")
         if self.dedupe:
             new = new.distinct()
-        enriched = add_owner_name(new, names, names_bytes=names_bytes).select(*schemas.ENRICHED_COLUMNS)
+        enriched = add_owner_name(new, names, names_bytes=names_bytes, counted=candidates).select(*schemas.ENRICHED_COLUMNS)
         staged_path = f"{self.work_folder}/new_rows"
         written = Observation("new_rows")
         enriched.observe(

@@ -146,3 +146,26 @@ def test_hot_owner_and_hot_id_are_split_across_tasks(spark, skew_settings):
     assert "SortMergeJoin(skew=true)" in final_plan(add_owner_name(facts, names))
     target = spark.range(1, 30000, 7).select("id")
     assert "SortMergeJoin(skew=true)" in final_plan(new_records(facts, target))
+
+
+def test_large_owner_meets_its_name_in_several_tasks(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from sluice.operators import enrich
+
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    monkeypatch.setattr(enrich, "OWNER_ROWS", 500, raising=False)
+    owner = F.when(F.col("id") % 3 == 0, 1).when(F.col("id") % 7 == 0, F.lit(None)).otherwise(F.col("id") % 900 + 2)
+    facts = spark.range(9000).withColumn("person_id", owner.cast("long"))
+    names = spark.range(800).select("id", F.concat(F.lit("n"), F.col("id")).alias("full_name"))
+    monkeypatch.setattr(enrich, "broadcast_if_measured_small", lambda df, size: df)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = add_owner_name(facts, names, names_bytes=1)
+        rows = joined.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert joined.columns == ["id", "person_id", "owner_full_name"]
+    assert len({r.task for r in rows if r.person_id == 1}) > 1
+    expected = {(r.id, r.person_id, f"n{r.person_id}" if r.person_id is not None and r.person_id < 800 else None) for r in facts.collect()}
+    assert len(rows) == 9000 and {(r.id, r.person_id, r.owner_full_name) for r in rows} == expected
