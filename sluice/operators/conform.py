@@ -35,8 +35,8 @@ def fits_target() -> Column:
     return fits_int32(F.col("house_price"))
 
 
-def to_target_types(rows: DataFrame) -> DataFrame:
-    """Rows that fit, in the target's column order and types (by name, whatever order they carry)."""
+def to_target_types(rows: DataFrame, *kept: str) -> DataFrame:
+    """Rows that fit, in the target's column order and types (by name, whatever order they carry), then columns ``kept`` as they are."""
     converted = {
         "number_of_bedroom": F.col("number_of_bedroom").cast("float"),
         "number_of_bathroom": F.col("number_of_bathroom").cast("float"),
@@ -49,6 +49,7 @@ def to_target_types(rows: DataFrame) -> DataFrame:
             converted.get(f.name, F.col(f.name)).cast(f.dataType).alias(f.name)
             for f in TARGET.fields
         ]
+        + [F.col(name) for name in kept]
     )
 
 

@@ -13,8 +13,10 @@ The heavy work runs once, not once per chunk. All candidates are tested
 against the target's ids in one join; a new id is appended in the first chunk
 that holds it (its copies with it), which is exactly what testing each chunk
 against the target the earlier chunks left would give. Those rows are enriched
-and staged once, partitioned by chunk, so each chunk's commit reads just its
-own partition. Only one summary row per chunk reaches the driver.
+and staged once, partitioned by chunk. One more job writes what every chunk will
+add to each table into a folder of its own, so that a chunk's commit only moves
+these folders, one table after another, and takes no Spark job. Only one summary row
+per chunk reaches the driver.
 """
 
 from __future__ import annotations
@@ -30,17 +32,17 @@ from pyspark.sql import types as T
 
 from sluice import schemas
 from sluice.functions.columns import utc_date
-from sluice.operators.audit import audit_row
+from sluice.operators.audit import COUNT_COLUMNS, audit_row
 from sluice.operators.cleaning import clean_houses
-from sluice.operators.conform import conform_to_target, fits_target, misfits
+from sluice.operators.conform import conform_to_target, fits_target, misfits, to_target_types
 from sluice.operators.enrich import add_owner_name, owner_full_names
-from sluice.operators.joins import broadcast_if_measured_small, key_set_bytes
+from sluice.operators.joins import broadcast_if_measured_small, key_set_bytes, keyed_text_bytes, text_size
 from sluice.operators.keys import new_records
 from sluice.operators.metrics import distinct_key_count
 from sluice.operators.selection import NEW_HOUSES_CTE
 from sluice.plans.load import quarantine_table
 from sluice.session import new_run_folder
-from sluice.sources.files import ParquetTable
+from sluice.sources.files import ParquetTable, StagedFiles
 from sluice.sources.tables import continued_audit, continued_target, read_houses, read_persons
 
 CHUNK = "_chunk"
@@ -131,7 +133,8 @@ class ChunkedBackfill:
         new_ids = broadcast_if_measured_small(new_ids, 2 * key_set_bytes(new_ids.count()))
         appended = candidates.join(new_ids, "id").where(F.col(CHUNK) == F.col("_first")).drop("_first")
         names = self.spark.read.parquet(f"{folder}/owner_names")
-        enriched = add_owner_name(appended, names).select(*schemas.ENRICHED_COLUMNS, CHUNK)
+        names_bytes = keyed_text_bytes(*names.agg(F.count(F.lit(1)), text_size("full_name")).first())
+        enriched = add_owner_name(appended, names, names_bytes=names_bytes, counted=candidates).select(*schemas.ENRICHED_COLUMNS, CHUNK)
         # A few files per chunk; a large chunk is split over several tasks.
         enriched.hint("rebalance", CHUNK).write.partitionBy(CHUNK).parquet(f"{folder}/appended")
         return self._staged(folder)
@@ -183,20 +186,17 @@ class ChunkedBackfill:
             raise ValueError(f"this backfill was started with chunks of {rows[0]['chunk_rule']!r}, not {self.chunk_rule!r}")
         return sorted((r for r in rows if r[CHUNK] not in done), key=lambda r: r[CHUNK])
 
-    def _commit(self, step: Row, interrupted: bool) -> None:
-        """Write one planned chunk; if an earlier run was ``interrupted`` in it, only what that run did not write.
+    def _resume(self, step: Row) -> None:
+        """Write what an interrupted run did not write of the planned chunk it stopped in.
 
         The audit row carries the time the houses were read, which also identifies it.
         """
         rows = self._staged(step["folder"]).where(F.col(CHUNK) == F.lit(step[CHUNK])).drop(CHUNK)
-        fitting, others = conform_to_target(rows), misfits(rows)
-        audited = False
-        if interrupted:
-            fitting = new_records(fitting, self.target.read(self.spark))
-            set_aside = self.quarantine.read_or_none(self.spark)
-            others = others if set_aside is None else new_records(others, set_aside)
-            earlier = self.audit.read(self.spark).where(F.col("timestamp") == F.lit(step["read_at"]))
-            audited = not earlier.isEmpty()
+        fitting = new_records(conform_to_target(rows), self.target.read(self.spark))
+        set_aside = self.quarantine.read_or_none(self.spark)
+        others = misfits(rows) if set_aside is None else new_records(misfits(rows), set_aside)
+        earlier = self.audit.read(self.spark).where(F.col("timestamp") == F.lit(step["read_at"]))
+        audited = not earlier.isEmpty()
         if step["appended"] > step["misfits"]:
             self.target.append(fitting)
         if step["misfits"]:
@@ -209,14 +209,55 @@ class ChunkedBackfill:
         record = (step[CHUNK], step["candidates"], step["appended"], step["target_keys_after"])
         self.ledger.append(self.spark.createDataFrame([record], self.ledger.schema))
 
+    def _write_additions(self, steps: list[Row], folder: str) -> None:
+        """Write what the planned chunks ``steps`` add to each table to ``folder``, in one folder per table and chunk."""
+
+        def write(rows: DataFrame, name: str, schema: T.StructType) -> None:
+            typed = [F.col(f.name).cast(f.dataType) for f in schema.fields]
+            rows.select(*typed, F.col(CHUNK)).write.mode("append").partitionBy(CHUNK).parquet(f"{folder}/{name}")
+
+        for staged in sorted({s["folder"] for s in steps}):
+            # Chunks are committed in order, so those still open follow one another.
+            chunks = [s[CHUNK] for s in steps if s["folder"] == staged]
+            rows = self._staged(staged).where(F.col(CHUNK).between(F.lit(chunks[0]), F.lit(chunks[-1])))
+            write(to_target_types(rows.where(fits_target()), CHUNK), "target", self.target.schema)
+            if any(s["misfits"] for s in steps):
+                write(misfits(rows), "quarantine", self.quarantine.schema)
+        chunk = self.ledger.schema[self.chunk_name].dataType
+        planned = self.spark.createDataFrame(steps, self.plan.schema).withColumn(self.chunk_name, F.col(CHUNK).cast(chunk))
+        write(planned, "ledger", self.ledger.schema)
+        counts = [F.col("existing"), F.col("appended"), F.col("candidates") - F.col("appended"), F.col("candidates")]
+        audits = planned.select(CHUNK, F.col("read_at").alias("timestamp"), *(n.alias(c) for n, c in zip(counts, COUNT_COLUMNS)))
+        write(audits, "audit", self.audit.schema)
+
+    def _commit(self, steps: list[Row]) -> None:
+        """Write planned chunks, each as a whole before the next: its rows, its audit row, then its ledger row."""
+        if not steps:
+            return
+        name = uuid.uuid4().hex[:8]
+        folder = f"{self.work_folder}/additions-{name}"
+        self._write_additions(steps, folder)
+        for step in steps:
+
+            def files(table: str) -> StagedFiles:
+                return StagedFiles(self.spark, f"{folder}/{table}/{CHUNK}={step[CHUNK]}", f"{step[CHUNK]}-{name}")
+
+            if step["appended"] > step["misfits"]:
+                self.target.append(files("target"))
+            if step["misfits"]:
+                self.quarantine.append(files("quarantine"))
+            self.audit.append(files("audit"))
+            self.ledger.append(files("ledger"))
+
     def run(self, houses: DataFrame, persons: DataFrame) -> DataFrame:
         for table in (self.target, self.audit, self.ledger):
             table.ensure(self.spark)
         # Chunks are committed in order, so only the first open one can be half written.
-        for place, step in enumerate(self._open_plan(self._committed())):
-            self._commit(step, interrupted=place == 0)
-        for step in self._make_plan(houses, persons, self._committed()):
-            self._commit(step, interrupted=False)
+        planned = self._open_plan(self._committed())
+        if planned:
+            self._resume(planned[0])
+            self._commit(planned[1:])
+        self._commit(self._make_plan(houses, persons, self._committed()))
         return self.ledger.read(self.spark)
 
 

@@ -261,3 +261,14 @@ def test_backfill_and_load_of_no_houses_write_nothing_but_their_records(spark, d
     assert (result.total, result.new, result.old, result.existing) == (0, 0, 0, 0)
     assert result.rows.count() == 0
     assert ParquetTable(f"{run}/fresh_audit", schemas.AUDIT).read(spark).count() == 1
+
+
+def test_backfill_takes_no_more_spark_jobs_for_more_chunks(spark, data_dir):
+    folder = str(data_dir / "sf0.001")
+    try:
+        spark.sparkContext.setJobGroup("many-chunks", "backfill")
+        ledger = backfill.keyrange_backfill(spark, folder, width=40)
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("many-chunks"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs < ledger.count()
