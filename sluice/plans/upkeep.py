@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sluice import schemas
 from sluice.operators import drift
 from sluice.operators.cleaning import clean_houses
-from sluice.operators.conform import misfits
+from sluice.operators.conform import fits_target, misfits
 from sluice.operators.enrich import add_owner_name
 from sluice.plans.warehouse import prepare_load
 from sluice.sources.files import ParquetTable
@@ -20,7 +20,9 @@ def _compared(spark: SparkSession, folder: str, label: str) -> tuple[DataFrame,
     load, run = prepare_load(spark, folder, label)
     names = load.stage_owner_names(read_persons(spark, folder))
     target = read_target(spark, folder)
-    expected = drift.expected_rows(read_houses(spark, folder), *names)
+    # Stored once, as they are read again for the ids that differ: houses meet their owners' names only here.
+    drift.expected_rows(read_houses(spark, folder), *names).write.parquet(f"{run}/expected")
+    expected = spark.read.schema(schemas.TARGET).parquet(f"{run}/expected")
     drift.differing_ids(target, expected).write.parquet(f"{run}/differing_ids")
     differing = spark.read.parquet(f"{run}/differing_ids")
     return target, expected, differing, differing.count(), names, run
@@ -42,7 +44,8 @@ def refresh_target(spark: SparkSession, folder: str, table_name: str | None = No
     whatever the target holds under their ids stays.
     """
     target, expected, differing, count, names, run = _compared(spark, folder, "refresh_target")
-    aside = misfits(add_owner_name(clean_houses(read_houses(spark, folder)), names[0], names_bytes=names[1]).distinct())
+    too_large = clean_houses(read_houses(spark, folder)).where(~fits_target()).distinct()
+    aside = misfits(add_owner_name(too_large, names[0], names_bytes=names[1]))
     aside.select(*schemas.ENRICHED_COLUMNS, "reason").write.parquet(f"{run}/quarantine")
     version = ParquetTable(f"{run}/loaded_houses", schemas.TARGET)
     version.append(drift.refreshed_rows(target, expected, differing, count))

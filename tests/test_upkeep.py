@@ -150,3 +150,9 @@ def test_gauges_are_replaced_as_a_whole(spark, registry, monkeypatch, tmp_path):
     with pytest.raises(Exception):
         gauges.replace_text(spark, place, None)
     assert gauges.read_gauges(spark, place).count() == 1
+
+
+def test_drift_joins_owner_names_once(spark, data_dir):
+    # What differs is named from the stored rows, not by joining all houses with their owners again.
+    read = upkeep.target_drift(spark, str(data_dir / "sf0.001")).inputFiles()
+    assert read and not any("/houses.parquet" in file for file in read)
