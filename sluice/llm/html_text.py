@@ -213,6 +213,9 @@ class BlockReader(HTMLParser):
 def text_blocks(html: str) -> list[Block]:
     reader = BlockReader()
     reader.feed(html)
+    # A tag that the page breaks off in is no text.
+    if re.match("</?[A-Za-z]", reader.rawdata):
+        reader.rawdata = ""
     reader.close()
     reader.end_block()
     return reader.blocks
