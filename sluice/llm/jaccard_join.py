@@ -11,12 +11,13 @@ counting its overlap with all sets, a matrix product counts them.
 The lists are never built for the whole corpus. First, documents that can't be
 linked are set aside: one of ``n`` shingles may have ``n - T`` that no other document
 holds, and most documents have more. They are counted on a fixed share of all
-shingles (those with the smallest hashes), so a count is never too high. Of the
-rest, any ``n - T + 1`` shingles of a document must include a shared one, so it is
-enough to see whose rarest ``n - T + 1`` meet. Documents that meet directly or through
-others form a group; groups are spread over the cluster and searched on their
-own. Groups with too many shingles for one task are cut into blocks, and every
-pair of blocks is searched.
+shingles (those with the smallest hashes), so a count is never too high. The
+shingles of the rest are dealt into slightly more parts than linked documents can
+have differences, so such documents agree in a whole part. A passage that many
+documents quote is hardly ever a whole part, so it does not bring them together.
+Documents that agree in a part, directly or through others, form a group; groups are
+spread over the cluster and searched on their own. Groups with too many shingles for
+one task are cut into blocks, and every pair of blocks is searched.
 
 Documents with equal shingle sets are one class from the start, so thousands of
 copies cost as much as one. Every link between classes is verified and counted
@@ -36,8 +37,6 @@ from sluice.llm.components import connected_components
 from sluice.llm.shingles import mix, shingle_sets
 from sluice.llm.tables import ROW, read_table, small_side, staged, with_row_key
 
-# Most frequent shingles known to all tasks; only the order of shingles depends on it, not the result.
-COMMON_SHINGLES = 400_000
 # Shingles that one task indexes at once.
 BLOCK_SHINGLES = 4_000_000
 # Weight of the longest list in the share of lists that are probed instead of merged.
@@ -159,32 +158,48 @@ def _arrays(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return np.asarray(column.offsets), np.asarray(column.values).view(np.uint64)
 
 
-def _count_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count, per batch of documents, the shingles that at least three of them hold."""
-    for batch in batches:
-        ends, values = _arrays(batch.column(0))
-        shingle, n = np.unique(values[ends[0] : ends[-1]], return_counts=True)
-        yield pa.record_batch([shingle[n >= 3].view(np.int64), n[n >= 3]], ["shingle", "n"])
-
+def _size_bounds(percent: int) -> list[int]:
+    """Least sizes of size classes so wide that linked sets are in the same or in neighbouring ones."""
+    bounds = [1]
+    while bounds[-1] < 2**40:
+        bounds.append(max(100 * bounds[-1] // percent + 1, 9 * bounds[-1] // 8))
+    return bounds
 
-def _rarest(percent: int, common: np.ndarray, counts: np.ndarray):
-    """Pass on each document's row key with as many of its rarest shingles as must include a shared one."""
 
-    def pick(found: np.ndarray) -> np.ndarray:
-        needed = len(found) - least_overlap(len(found), percent) + 1
-        at = np.minimum(np.searchsorted(common, found), max(0, len(common) - 1))
-        known = common[at] == found if len(common) else np.zeros(len(found), bool)
-        rest, often = found[known], counts[at[known]] if len(common) else counts
-        return np.concatenate([found[~known], rest[np.lexsort((rest, often))]])[:needed]
+def part_keys(found: np.ndarray, percent: int, bounds: list[int]) -> np.ndarray:
+    """Keys of a sorted shingle set, of which it has at least one in common with every set it is linked with.
 
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    A key stands for all shingles that the set has in one part. The number of parts
+    depends on the size class, so a set is dealt once for its own class with the next
+    one and once for the class below with its own.
+    """
+    own = int(np.searchsorted(bounds, len(found), "right")) - 1
+    mixed, keys = mix(found), []
+    for lower in {max(0, own - 1), own}:
+        # Most shingles that only one of two linked sets holds, and so most parts in which they differ.
+        differing = 2 * (bounds[lower + 2] - 1) * (100 - percent) // (100 + percent)
+        parts = differing + differing // 32 + 2
+        part = ((found >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+        starts = np.flatnonzero(np.diff(part, prepend=np.uint64(parts)))
+        keys.append(np.add.reduceat(mixed, starts))
+        if len(starts) <= differing:
+            # Two such sets may agree in empty parts only, but share one of so many of their smallest shingles.
+            keys.append(mixed[: len(found) - least_overlap(len(found), percent) + 1])
+    return np.unique(np.concatenate(keys))
+
+
+def _parts(percent: int):
+    """Pass on each document's row key with its part keys."""
+    bounds = _size_bounds(percent)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ends, values = _arrays(batch.column(1))
-            rare = [pick(values[a:b]) for a, b in zip(ends[:-1], ends[1:])]
-            docs = np.repeat(batch.column(0).to_numpy(), [len(r) for r in rare])
-            yield pa.record_batch([docs, np.concatenate([*rare, np.zeros(0, np.uint64)]).view(np.int64)], [ROW, "shingle"])
+            keys = [part_keys(values[a:b], percent, bounds) for a, b in zip(ends[:-1], ends[1:])]
+            docs = np.repeat(batch.column(0).to_numpy(), [len(k) for k in keys])
+            yield pa.record_batch([docs, np.concatenate([*keys, np.zeros(0, np.uint64)]).view(np.int64)], [ROW, "part"])
 
-    return choose
+    return deal
 
 
 def linked_sets(sets: list[np.ndarray], copies: np.ndarray, side: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -360,24 +375,20 @@ def find_near_copies(
         "shingle_sets",
     )
 
-    counted = sets.select("shingles").mapInArrow(_count_common, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    common = counted.orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).toPandas()
-    order = np.argsort(common["shingle"].to_numpy(np.int64).view(np.uint64))
-    hashes, counts = (common[c].to_numpy(np.int64)[order] for c in ("shingle", "n"))
-    lists = sets.select(ROW, "shingles").mapInArrow(_rarest(percent, hashes.view(np.uint64), counts), f"{ROW} long, shingle long")
+    dealt = sets.select(ROW, "shingles").mapInArrow(_parts(percent), f"{ROW} long, part long")
     met = staged(
-        lists.groupBy("shingle").agg(F.min(ROW).alias("first"), F.max(ROW).alias("last")).where("first < last").drop("last"),
-        "shared_shingles",
+        dealt.groupBy("part").agg(F.min(ROW).alias("first"), F.max(ROW).alias("last")).where("first < last").drop("last"),
+        "shared_parts",
     )
-    meetings = lists.join(small_side(met, 48), "shingle").select(F.col("first").alias("a"), F.col(ROW).alias("b"))
+    meetings = dealt.join(small_side(met, 48), "part").select(F.col("first").alias("a"), F.col(ROW).alias("b"))
     groups = connected_components(meetings)
     sizes = sets.select(ROW, F.size("shingles").cast("long").alias("n"), "a", "b").join(equal, ["n", "a", "b"], "left")
     cells = staged(_cells(groups, sizes.withColumn("copies", F.coalesce("copies", F.lit(1)))), "cells")
-    dealt = (
+    searched = (
         sets.join(small_side(cells, 96), ROW).select("cell", "doc_id", "a", "b", "copies", "side", "shingles")
         .repartition("cell").sortWithinPartitions("cell", "a", "b")
     )
-    linked = staged(dealt.mapInArrow(_search(percent), "doc_id long, n long, a long, b long, near long, joined long"), "linked_sets")
+    linked = staged(searched.mapInArrow(_search(percent), "doc_id long, n long, a long, b long, near long, joined long"), "linked_sets")
     links = linked.select(F.col("doc_id").alias("a"), F.col("joined").alias("b"))
     found = connected_components(links.unionByName(copies.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))))
     counts = staged(

@@ -125,6 +125,35 @@ def test_blocks_find_the_same_groups(docs, monkeypatch):
     assert {tuple(r) for r in jaccard_join.find_near_copies(docs).collect()} == whole
 
 
+@pytest.mark.parametrize("percent", [50, 85, 100])
+def test_linked_sets_agree_in_a_part(percent):
+    # Made-up sets that are linked with no shingle to spare.
+    rng, bounds = np.random.default_rng(3), jaccard_join._size_bounds(percent)
+    for _ in range(400):
+        union = int(rng.integers(1, 400))
+        items = rng.integers(0, 2**64, union, dtype=np.uint64, endpoint=False)
+        both = -(-percent * union // 100)
+        cut = int(rng.integers(both, union + 1))
+        one, other = np.unique(items[:cut]), np.unique(np.concatenate([items[:both], items[cut:]]))
+        assert len(np.intersect1d(*(jaccard_join.part_keys(found, percent, bounds) for found in (one, other))))
+
+
+def test_documents_that_only_quote_the_same_passages_are_not_searched_together(spark, monkeypatch):
+    # Made-up documents of ten passages each, all of which stand in other documents too.
+    rng = random.Random(8)
+    passages = [" ".join(f"p{i}w{k}" for k in range(30)) for i in range(200)]
+    rows = [(d, " ".join(rng.sample(passages, 10))) for d in range(100)]
+    largest = []
+
+    def watched(groups, sizes, cells=jaccard_join._cells):
+        largest.append(max((r["count"] for r in groups.groupBy("component").count().collect()), default=0))
+        return cells(groups, sizes)
+
+    monkeypatch.setattr(jaccard_join, "_cells", watched)
+    assert jaccard_join.find_near_copies(spark.createDataFrame(rows, "doc_id long, text string"), words=4, percent=85).count() == 100
+    assert largest[0] < 20
+
+
 def test_every_text_of_a_repeated_id_is_searched(spark):
     # Made-up texts: id 5 has a copy of document 1's text, and one that documents 6 and 7 nearly or fully repeat.
     first, second = (" ".join(f"{w}{i}" for i in range(60)) for w in "ab")
