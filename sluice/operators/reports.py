@@ -59,29 +59,26 @@ FROM s, t, p
 def reconcile(source: DataFrame, target: DataFrame) -> DataFrame:
     """Per distinct id of either side: ``source_rows``, ``target_rows`` and ``status``.
 
-    Both sides are reduced to one row per id (partially aggregated) before the
-    full outer join, so repeated deliveries never meet in the join.
+    Both sides are counted in one aggregation, which combines repeated deliveries
+    before the shuffle and holds each id once. A join would hold it four times, and
+    ids compress so well that one task gets many millions of them.
     """
-    src = source.groupBy("id").agg(
-        F.count(F.lit(1)).alias("source_rows"),
-        F.max(complete_row(source.schema)).alias("_any_complete"),
+    none = F.lit(None).cast("boolean")
+    rows = source.select("id", F.lit(True).alias("in_source"), complete_row(source.schema).alias("complete")).unionByName(
+        target.select("id", F.lit(False).alias("in_source"), none.alias("complete"))
     )
-    tgt = target.groupBy("id").agg(F.count(F.lit(1)).alias("target_rows"))
-    joined = src.withColumn("_in_source", F.lit(True)).join(
-        tgt.withColumn("_in_target", F.lit(True)), "id", "full_outer"
+    counted = rows.groupBy("id").agg(
+        F.count_if("in_source").alias("source_rows"),
+        F.count_if(~F.col("in_source")).alias("target_rows"),
+        F.max("complete").alias("any_complete"),
     )
     status = (
-        F.when(F.col("_in_source") & F.col("_in_target"), "loaded")
-        .when(F.col("_in_target").isNull() & F.col("_any_complete"), "pending")
-        .when(F.col("_in_target").isNull(), "rejected")
-        .otherwise("target_only")
-    )
-    return joined.select(
-        "id",
-        F.coalesce("source_rows", F.lit(0)).cast("bigint").alias("source_rows"),
-        F.coalesce("target_rows", F.lit(0)).cast("bigint").alias("target_rows"),
-        status.alias("status"),
+        F.when((F.col("source_rows") > 0) & (F.col("target_rows") > 0), "loaded")
+        .when(F.col("source_rows") == 0, "target_only")
+        .when(F.col("any_complete"), "pending")
+        .otherwise("rejected")
     )
+    return counted.select("id", "source_rows", "target_rows", status.alias("status"))
 
 
 def late_arrivals(new_rows: DataFrame, target: DataFrame) -> DataFrame:

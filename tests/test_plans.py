@@ -11,6 +11,7 @@ from sluice.operators import joins
 from sluice.operators.cleaning import clean_houses
 from sluice.operators.enrich import add_owner_name, owner_full_names
 from sluice.operators.keys import flag_loaded
+from sluice.operators.reports import reconcile
 from sluice.operators.selection import select_new_houses
 from sluice.plans import checks as check_jobs
 from sluice.plans import reports as report_jobs
@@ -169,3 +170,12 @@ def test_large_owner_meets_its_name_in_several_tasks(spark, monkeypatch):
     assert len({r.task for r in rows if r.person_id == 1}) > 1
     expected = {(r.id, r.person_id, f"n{r.person_id}" if r.person_id is not None and r.person_id < 800 else None) for r in facts.collect()}
     assert len(rows) == 9000 and {(r.id, r.person_id, r.owner_full_name) for r in rows} == expected
+
+
+def test_reconciliation_holds_each_id_once(spark):
+    # Made-up ids: 1 is on both sides, 2 waits (one of its rows is complete), 3 is incomplete, 4 only in the target.
+    source = spark.createDataFrame([(1, 5), (1, 5), (2, None), (2, 7), (3, None)], "id long, area int")
+    target = spark.createDataFrame([(1, 5), (4, 6), (4, 6)], "id long, area int")
+    found = reconcile(source, target)
+    assert sorted(map(tuple, found.collect())) == [(1, 2, 1, "loaded"), (2, 2, 0, "pending"), (3, 1, 0, "rejected"), (4, 0, 2, "target_only")]
+    assert "Join" not in plan_text(found)
