@@ -2,7 +2,8 @@
 
 A digest of 128 bits stands for a row's values, so only ``(id, digest)`` pairs
 are shuffled to find the ids that differ. Whole rows are read again for those ids
-alone: to name the differing columns, or to put the target right. Copies of a row
+alone: to name the differing columns, or to put the target right. Their ids are
+broadcast as bits, so rows that only pass through are not shuffled. Copies of a row
 count once on either side.
 """
 
@@ -15,11 +16,11 @@ from sluice.functions.columns import row_digest
 from sluice.operators.cleaning import clean_houses
 from sluice.operators.conform import fits_target, to_target_types
 from sluice.operators.enrich import add_owner_name
-from sluice.operators.joins import broadcast_if_measured_small, key_set_bytes
+from sluice.operators.id_sets import pick_ids
 from sluice.operators.selection import ENRICH_HOUSES_SQL
 from sluice.schemas import TARGET_COLUMNS
 
-CHANGED, MISSING, COPIED = "changed", "missing", "copied"
+CHANGED, MISSING, REPEATED, COPIED = "changed", "missing", "repeated", "copied"
 
 _EXPECTED_CTE = f"""
 WITH expected AS (
@@ -53,35 +54,34 @@ def expected_rows(houses: DataFrame, names: DataFrame, names_bytes: int | None =
 
 def _digests(rows: DataFrame, stored: bool) -> DataFrame:
     digest = row_digest([c for c in TARGET_COLUMNS if c != "id"])
-    sides = [F.when(F.lit(side), digest).alias(name) for side, name in ((stored, "stored"), (not stored, "expected"))]
-    return rows.select("id", *sides)
+    return rows.select("id", F.lit(stored).alias("stored"), digest["a"].alias("a"), digest["b"].alias("b"))
 
 
 def differing_ids(target: DataFrame, expected: DataFrame) -> DataFrame:
     """``id`` and ``state`` of the ids the target doesn't hold as it should.
 
-    ``changed``: the stored values differ; ``missing``: not stored; ``copied``:
-    right, but stored more than once. An id that only the target has counts as right.
+    ``changed``: the stored values differ; ``missing``: not stored; ``repeated``: not
+    stored, and expected in several copies; ``copied``: right, but stored more than
+    once. An id that only the target has counts as right.
     Rows that share an id are taken for copies; where they are not, the id is changed.
     """
     both = _digests(target, True).unionByName(_digests(expected, False))
     per_id = both.groupBy("id").agg(
-        F.max("stored").alias("stored"),
-        F.min("stored").alias("other"),
-        F.max("expected").alias("expected"),
-        F.count("stored").alias("rows"),
+        F.count_if("stored").alias("stored"),
+        F.count_if(~F.col("stored")).alias("expected"),
+        ((F.min("a") != F.max("a")) | (F.min("b") != F.max("b"))).alias("differ"),
     )
     state = (
-        F.when(F.col("expected").isNotNull() & F.col("stored").isNull(), MISSING)
-        .when((F.col("expected") != F.col("stored")) | (F.col("expected") != F.col("other")), CHANGED)
-        .when(F.col("rows") > 1, COPIED)
+        F.when(F.col("stored") == 0, F.when(F.col("expected") > 1, REPEATED).otherwise(MISSING))
+        .when((F.col("expected") > 0) & F.col("differ"), CHANGED)
+        .when(F.col("stored") > 1, COPIED)
     )
     return per_id.select("id", state.alias("state")).where("state IS NOT NULL")
 
 
 def _of(rows: DataFrame, differing: DataFrame, count: int, how: str, *states: str) -> DataFrame:
     ids = differing.where(F.col("state").isin(*states)).select("id")
-    return rows.join(broadcast_if_measured_small(ids, key_set_bytes(count)), "id", how)
+    return pick_ids(rows, ids, count, how)
 
 
 def name_differences(target: DataFrame, expected: DataFrame, differing: DataFrame, count: int) -> DataFrame:
@@ -100,5 +100,6 @@ def refreshed_rows(target: DataFrame, expected: DataFrame, differing: DataFrame,
     """The whole target put right, one row per id: rows that are right pass through, only the others are replaced."""
     kept = _of(target, differing, count, "left_anti", CHANGED, COPIED)
     single = _of(target, differing, count, "left_semi", COPIED).dropDuplicates(["id"])
-    replaced = _of(expected, differing, count, "left_semi", CHANGED, MISSING).dropDuplicates(["id"])
-    return kept.unionByName(single).unionByName(replaced).select(*TARGET_COLUMNS)
+    added = _of(expected, differing, count, "left_semi", MISSING)
+    replaced = _of(expected, differing, count, "left_semi", CHANGED, REPEATED).dropDuplicates(["id"])
+    return kept.unionByName(single).unionByName(added).unionByName(replaced).select(*TARGET_COLUMNS)
