@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluice.operators.id_sets import bit_of
 from sluice.operators.intervals import ids_in_ranges
 
 COUNTS = ["persons_logged", "persons_found", "houses_logged", "houses_found", "ownerless", "foreign_owned"]
@@ -41,31 +42,51 @@ def _counts(rows: DataFrame, *groups: str, **counts: Column) -> DataFrame:
     return made.select(*(groups or [F.lit(None).cast("long").alias("cycle")]), *(F.col(c) if c in counts else F.lit(0).cast("long").alias(c) for c in COUNTS))
 
 
+def _words(rows: DataFrame, *groups: str, **ids: Column) -> DataFrame:
+    """Per group and ``_word`` of 64 neighbouring ids: which ids have a row that meets each condition, one bit an id."""
+    bit = F.coalesce(bit_of("id"), F.lit(1).cast("long"))
+    held = [F.coalesce(F.bit_or(F.when(met, bit)), F.lit(0).cast("long")).alias(name) for name, met in ids.items()]
+    return rows.groupBy(*groups, F.shiftright("id", 6).alias("_word")).agg(*held)
+
+
+def _unlogged(every: DataFrame, logged: DataFrame) -> DataFrame:
+    """``found`` and ``ownerless`` ids of ``every`` without those that ``logged`` found in a cycle, as words."""
+    none = F.lit(0).cast("long")
+    both = every.withColumn("logged", none).unionByName(logged.select("_word", none.alias("found"), none.alias("ownerless"), F.col("found").alias("logged")))
+    words = both.groupBy("_word").agg(*(F.bit_or(c).alias(c) for c in ("found", "ownerless", "logged")))
+    return words.select(*(F.col(c).bitwiseAND(F.bitwise_not("logged")).alias(c) for c in ("found", "ownerless")))
+
+
 def reconcile_feed(log: DataFrame, persons: DataFrame, houses: DataFrame) -> DataFrame:
     """Per cycle of ``log``: ids it logged and ids found, and the found houses without owner or with another cycle's.
 
     One more row, with a NULL cycle, counts the persons and houses that no cycle
     logged. Copies of a row count once; an id in the ranges of several cycles counts in each.
+
+    Ids are gathered as bits, 64 to a word, so copies need not be removed first and
+    a task holds a small part of what its ids would take.
     """
     cycles = log.dropDuplicates(["cycle"])
-    people = persons.select("id").distinct()
-    owned = houses.select("id", "owner_id").dropDuplicates(["id"])
-    inserted = ids_in_ranges(people, cycles.select("cycle", F.col("first_person_id").alias("low"), F.col("last_person_id").alias("high")))
-    built = ids_in_ranges(
-        owned, cycles.select("cycle", "first_person_id", "last_person_id", F.col("first_house_id").alias("low"), F.col("last_house_id").alias("high"))
-    )
-    one, ownerless = F.lit(1), F.col("owner_id").isNull()
+    people, owned = persons.select("id"), houses.select("id", "owner_id")
+    one, ownerless = F.lit(True), F.col("owner_id").isNull()
     own = F.coalesce(F.col("owner_id").between(F.col("first_person_id"), F.col("last_person_id")), F.lit(False))
-    # Ids that no cycle logged: all but those found in one.
-    no_person = people.join(inserted.select("id").distinct(), "id", "left_anti")
-    no_house = owned.join(built.select("id").distinct(), "id", "left_anti")
+    inserted = _words(
+        ids_in_ranges(people, cycles.select("cycle", F.col("first_person_id").alias("low"), F.col("last_person_id").alias("high"))), "cycle", found=one
+    )
+    built = _words(
+        ids_in_ranges(owned, cycles.select("cycle", "first_person_id", "last_person_id", F.col("first_house_id").alias("low"), F.col("last_house_id").alias("high"))),
+        "cycle", found=one, ownerless=ownerless, foreign=~ownerless & ~own,
+    )
+    no_person = _unlogged(_words(people, found=one, ownerless=~one), inserted)
+    no_house = _unlogged(_words(owned, found=one, ownerless=ownerless), built)
+    found, without_owner = F.bit_count("found"), F.bit_count("ownerless")
     parts = [
         cycles.select("cycle", _span("first_person_id", "last_person_id").alias(COUNTS[0]), F.lit(0).cast("long").alias(COUNTS[1]),
                       _span("first_house_id", "last_house_id").alias(COUNTS[2]), *(F.lit(0).cast("long").alias(c) for c in COUNTS[3:])),
-        _counts(inserted, "cycle", persons_found=one),
-        _counts(built, "cycle", houses_found=one, ownerless=ownerless, foreign_owned=~ownerless & ~own),
-        _counts(no_person, persons_found=one),
-        _counts(no_house, houses_found=one, ownerless=ownerless, foreign_owned=~ownerless),
+        _counts(inserted, "cycle", persons_found=found),
+        _counts(built, "cycle", houses_found=found, ownerless=without_owner, foreign_owned=F.bit_count("foreign")),
+        _counts(no_person, persons_found=found),
+        _counts(no_house, houses_found=found, ownerless=without_owner, foreign_owned=found - without_owner),
     ]
     every = parts[0]
     for part in parts[1:]:

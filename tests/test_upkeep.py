@@ -113,6 +113,11 @@ def test_feed_is_reconciled_with_overlaps_empty_ranges_and_unlogged_ids(spark):
     }
 
 
+def test_feed_check_compares_no_list_of_ids_with_another(spark):
+    empty = (spark.createDataFrame([], schema) for schema in (schemas.FEED_LOG, schemas.PERSONS, schemas.HOUSES))
+    assert "LeftAnti" not in reconcile_feed(*empty)._jdf.queryExecution().toString()
+
+
 def test_ranges_of_all_lengths_find_their_ids(spark):
     edges = [-(2**63), -1000, -8, -1, 0, 7, 8, 63, 64, 5000, 2**40, 2**63 - 1]
     ranges = [(a, b) for a in edges for b in edges]
