@@ -5,10 +5,9 @@ One run:
 1. make sure the target and audit tables exist (created empty when absent; a
    read error is never taken for absence);
 2. count the target's distinct ids (the audit's "existing" figure);
-3. find the ids of complete houses rows that the target lacks, shuffling ids
-   only (candidate and old counts are observed on the way), then keep the rows
-   carrying those ids, enrich them with the owner's name and stage them as
-   Parquet in the run's work folder;
+3. find the complete houses rows whose ids the target lacks, by a broadcast set
+   of the target's ids (or, if that is too large, by shuffling ids only), enrich
+   them with the owner's name and stage them as Parquet in the run's work folder;
 4. append the staged rows that fit the target's types, by column name, and put
    the others in a quarantine table;
 5. only then append one audit row.
@@ -38,8 +37,9 @@ from sluice.operators.checks import duplicate_keys, raise_if_any, split_duplicat
 from sluice.operators.cleaning import clean_houses, with_reasons
 from sluice.operators.conform import conform_to_target, fits_target, misfits
 from sluice.operators.enrich import add_owner_name, owner_full_names
-from sluice.operators.id_bitmaps import flag_held
-from sluice.operators.joins import broadcast_if_measured_small, key_set_bytes, keyed_text_bytes, text_size
+from sluice.operators.id_bitmaps import fit_broadcast, flag_held
+from sluice.operators.id_sets import flag_in_blocks, pick_ids, stored_blocks
+from sluice.operators.joins import keyed_text_bytes, text_size
 from sluice.operators.keys import LOADED_FLAG, flag_loaded
 from sluice.operators.metrics import distinct_key_count
 from sluice.sources.files import ParquetTable, read_declared
@@ -159,6 +159,31 @@ class IncrementalLoad:
         flagged.where(~F.col(LOADED_FLAG)).select("id").write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path), seen.get
 
+    def find_new_rows(
+        self, candidates: DataFrame, target_rows: DataFrame | None, handled_count: int | None = None
+    ) -> tuple[DataFrame, dict]:
+        """The candidates whose id the target lacks, copies kept, and the counts ``total`` and ``old``.
+
+        The ids to test against are broadcast as bits, so candidates are neither shuffled
+        nor grouped. Where they are too many for that, or copies have to be told apart
+        for the counts, the new ids are found first (``find_new_ids``).
+        """
+        flagged = None
+        if self.dedupe:
+            pass
+        elif self.loaded_ids is not None:
+            if fit_broadcast(self.loaded_ids):
+                flagged = flag_held(candidates, self.loaded_ids, broadcast=True)
+        else:
+            held = stored_blocks(self.handled_keys(target_rows), f"{self.work_folder}/held_ids")
+            if held is not None:
+                flagged = flag_in_blocks(candidates, held, LOADED_FLAG)
+        if flagged is None:
+            new_ids, seen = self.find_new_ids(candidates, target_rows, handled_count)
+            return pick_ids(candidates, new_ids, seen["new_ids"]), seen
+        seen = flagged.agg(F.count(F.lit(1)).alias("total"), F.count_if(LOADED_FLAG).alias("old")).first().asDict()
+        return flagged.where(~F.col(LOADED_FLAG)).drop(LOADED_FLAG), seen
+
     def stage_new_rows(
         self,
         houses: DataFrame,
@@ -169,9 +194,7 @@ class IncrementalLoad:
         """Write the new, enriched rows to the work folder; return them with the observed counts.
 
         Two passes over the houses, so that the full rows never shuffle for the
-        id test: the first finds the new ids (``find_new_ids``), the second keeps
-        the rows carrying them, with the id set broadcast when its measured size
-        allows (in the steady state few ids are new). ``names`` are the staged
+        id test: the first counts, the second keeps the new rows. ``names`` are the staged
         owner names with their measured size; they are broadcast when it allows.
         ``handled_count`` bounds the number of handled ids.
 
@@ -181,9 +204,7 @@ class IncrementalLoad:
         """
         candidates = clean_houses(houses)
         names, names_bytes = names
-        new_ids, seen = self.find_new_ids(candidates, target_rows, handled_count)
-        ids = broadcast_if_measured_small(new_ids, key_set_bytes(seen["new_ids"]))
-        new = candidates.join(ids, "id", "left_semi")
+        new, seen = self.find_new_rows(candidates, target_rows, handled_count)
         if self.dedupe:
             new = new.distinct()
         enriched = add_owner_name(new, names, names_bytes=names_bytes, counted=candidates).select(*schemas.ENRICHED_COLUMNS)
@@ -202,10 +223,7 @@ class IncrementalLoad:
 
         Only the ids are stored in the work folder; nothing is appended or audited.
         """
-        candidates = clean_houses(houses)
-        new_ids, seen = self.find_new_ids(candidates, self.target.read(self.spark))
-        ids = broadcast_if_measured_small(new_ids, key_set_bytes(seen["new_ids"]))
-        return candidates.join(ids, "id", "left_semi")
+        return self.find_new_rows(clean_houses(houses), self.target.read(self.spark))[0]
 
     def new_rows(self, houses: DataFrame, persons: DataFrame) -> DataFrame:
         """The rows a run would append, staged in the work folder; nothing is appended or audited."""

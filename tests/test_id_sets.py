@@ -6,7 +6,10 @@ import random
 
 import pytest
 
-from sluice.operators import id_sets, joins
+from sluice.operators import id_bitmaps, id_sets, joins
+from sluice.operators.selection import select_new_houses
+from sluice.plans.warehouse import prepare_load
+from sluice.sources.tables import read_houses, read_persons, read_target
 
 
 def test_id_blocks_hold_exactly_the_given_ids(spark):
@@ -32,3 +35,20 @@ def test_rows_are_picked_alike_whatever_is_broadcast(spark, monkeypatch, limit):
     assert {r.other for r in id_sets.pick_ids(rows, ids, 1_000, "left_anti").collect()} == set(range(3_000)) - set(range(0, 3_000, 3))
     # Three blocks of ids fit where a thousand ids don't, so no row has to be sorted by its id.
     assert ("SortMergeJoin" in picked._jdf.queryExecution().toString()) == (limit == 0)
+
+
+def test_new_rows_are_found_without_shuffling_houses(spark, data_dir, monkeypatch):
+    # Too little for the new ids one by one, enough for all ids of the target as bits.
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 4_000)
+    folder = str(data_dir / "sf0.001")
+    new = prepare_load(spark, folder, "id-sets-test")[0].new_candidates(read_houses(spark, folder))
+    assert "SortMergeJoin" not in new._jdf.queryExecution().toString()
+    assert new.count() == select_new_houses(*(read(spark, folder) for read in (read_houses, read_persons, read_target))).count()
+
+
+def test_bitmaps_of_an_index_can_be_broadcast(spark):
+    parts = id_bitmaps.bitmaps(spark.range(0, 100_000, 3))
+    assert id_bitmaps.fit_broadcast(parts)
+    flagged = id_bitmaps.flag_held(spark.range(100_000), parts, broadcast=True)
+    assert "SortMergeJoin" not in flagged._jdf.queryExecution().toString()
+    assert flagged.where("_loaded AND id % 3 = 0").count() == flagged.where("_loaded").count() == 33_334
