@@ -36,8 +36,9 @@ from sluice.operators.audit import COUNT_COLUMNS, audit_row
 from sluice.operators.cleaning import clean_houses
 from sluice.operators.conform import conform_to_target, fits_target, misfits, to_target_types
 from sluice.operators.enrich import add_owner_name, owner_full_names
+from sluice.operators.id_sets import bit_of, flag_in_blocks, stored_blocks
 from sluice.operators.joins import broadcast_if_measured_small, key_set_bytes, keyed_text_bytes, text_size
-from sluice.operators.keys import new_records
+from sluice.operators.keys import LOADED_FLAG, new_records
 from sluice.operators.metrics import distinct_key_count
 from sluice.operators.selection import NEW_HOUSES_CTE
 from sluice.plans.load import quarantine_table
@@ -122,16 +123,20 @@ class ChunkedBackfill:
     def _stage(self, candidates: DataFrame, persons: DataFrame, target_rows: DataFrame, folder: str) -> DataFrame:
         """Write the new, enriched rows partitioned by chunk.
 
-        Only ids are shuffled for the id test. New ids and owner names are stored
-        before they are joined, so that rows sharing one id or owner can be split
-        across tasks.
+        The target's ids are broadcast as bits for the id test. Copies of a row share its
+        chunk, so few ids lie in several chunks; only these are joined to keep the first.
+        They and the owner names are stored before they are joined, so that rows sharing
+        one id or owner can be split across tasks.
         """
-        firsts = candidates.groupBy("id").agg(F.min(CHUNK).alias("_first"))
-        new_records(firsts, self._handled(target_rows)).write.parquet(f"{folder}/new_ids")
+        handled = self._handled(target_rows)
+        held = stored_blocks(handled, f"{folder}/held_ids")
+        new = new_records(candidates, handled) if held is None else flag_in_blocks(candidates, held, LOADED_FLAG).where(~F.col(LOADED_FLAG)).drop(LOADED_FLAG)
+        chunks = new.groupBy("id").agg(F.min(CHUNK).alias("_first"), F.max(CHUNK).alias("_last"))
+        chunks.where("_first < _last").drop("_last").write.parquet(f"{folder}/spread_ids")
         owner_full_names(persons).select("id", "full_name").write.parquet(f"{folder}/owner_names")
-        new_ids = self.spark.read.parquet(f"{folder}/new_ids")
-        new_ids = broadcast_if_measured_small(new_ids, 2 * key_set_bytes(new_ids.count()))
-        appended = candidates.join(new_ids, "id").where(F.col(CHUNK) == F.col("_first")).drop("_first")
+        spread = self.spark.read.parquet(f"{folder}/spread_ids")
+        spread = broadcast_if_measured_small(spread, 2 * key_set_bytes(spread.count()))
+        appended = new.join(spread, "id", "left").where(F.col("_first").isNull() | (F.col(CHUNK) == F.col("_first"))).drop("_first")
         names = self.spark.read.parquet(f"{folder}/owner_names")
         names_bytes = keyed_text_bytes(*names.agg(F.count(F.lit(1)), text_size("full_name")).first())
         enriched = add_owner_name(appended, names, names_bytes=names_bytes, counted=candidates).select(*schemas.ENRICHED_COLUMNS, CHUNK)
@@ -160,12 +165,14 @@ class ChunkedBackfill:
             keys_job = pool.submit(lambda: distinct_key_count(target_rows).first()[0])
             staged = pool.submit(self._stage, candidates, persons, target_rows, folder).result()
             stored = keys_job.result()
-        summaries = staged.groupBy(CHUNK).agg(
+        # Ids are counted as bits, 64 to a word, so a chunk's ids need not be shuffled one by one.
+        words = staged.groupBy(CHUNK, F.shiftright("id", 6)).agg(
             F.count(F.lit(1)).alias("appended"),
-            F.count_distinct("id").alias("new_ids"),
+            F.bit_or(bit_of("id")).alias("new"),
             F.count_if(~fits_target()).alias("misfits"),
-            F.count_distinct(F.when(fits_target(), F.col("id"))).alias("stored_ids"),
+            F.coalesce(F.bit_or(F.when(fits_target(), bit_of("id"))), F.lit(0).cast("long")).alias("stored"),
         )
+        summaries = words.groupBy(CHUNK).agg(F.sum("appended"), F.sum(F.bit_count("new")), F.sum("misfits"), F.sum(F.bit_count("stored")))
         found = {r[CHUNK]: r for r in summaries.collect()}
         # The ledger's key count includes ids the target could not store, so it goes on from its last value.
         keys, rows = max([stored, *done.values()]), []

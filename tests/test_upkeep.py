@@ -13,7 +13,7 @@ from sluice.operators.feed_checks import reconcile_feed
 from sluice.operators.history import replay_loads
 from sluice.operators.intervals import ids_in_ranges
 from sluice.operators.reports import price_trends
-from sluice.plans import upkeep, warehouse
+from sluice.plans import backfill, upkeep, warehouse
 from sluice.session import new_run_folder
 from sluice.sources import gauges
 from sluice.sources.files import table_path
@@ -135,6 +135,12 @@ def test_loads_are_replayed_from_creation_times(spark):
     assert multiset(r[1:] for r in found.collect()) == multiset([(0, 2, 0, 2, *day_2), (None, 2, 0, 2, *day_2), (3, 1, 2, 3, *day_3), (4, 0, 4, 4, *day_9)])
 
 
+def test_backfill_appends_an_id_on_its_first_day_only(spark):
+    houses = [house(1, when=at(2)), house(1, when=at(2)), house(1, when=at(3)), house(2, when=at(3)), house(3, price=3_000_000_000, when=at(3)), house(4)]
+    ledger = backfill.chunked_backfill(spark, write_tables(spark, houses, PERSONS, [stored(4)]))
+    assert {(r.load_date.day, *r[1:]) for r in ledger.collect()} == {(1, 1, 0, 1), (2, 2, 2, 2), (3, 3, 2, 4)}
+
+
 def test_median_prices_are_exact(spark):
     prices = [100, 100, 100, 7, 250, 9_000, 1, 33, 100, 4]
     rows = [stored(i, price=p, area=3) for i, p in enumerate(prices)] + [stored(50, price=5, area=0), stored(60, price=10, area=4, bedrooms=1.0), stored(60, price=10, area=4, bedrooms=1.0)]
