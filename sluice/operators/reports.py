@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.columns import complete_row, seconds_between, utc_date, whole_second
+from sluice.operators.id_sets import held_ids, id_blocks
 from sluice.operators.metrics import combine_single_rows
 from sluice.operators.selection import NEW_HOUSES_CTE
 
@@ -105,9 +106,9 @@ def freshness(houses: DataFrame, target: DataFrame, new_rows: DataFrame) -> Data
         target.agg(F.max("time_stamp").alias("target_latest")),
         new_rows.agg(
             F.count(F.lit(1)).alias("pending_rows"),
-            F.count_distinct("id").alias("pending_ids"),
             F.min("time_stamp").alias("oldest_pending"),
         ),
+        id_blocks(new_rows).agg(held_ids().alias("pending_ids")),
     )
     return row.select(
         "source_latest",
