@@ -20,6 +20,11 @@ TARGET_KEYS_SQL = "SELECT DISTINCT id FROM loaded_houses"
 
 LOADED_FLAG = "_loaded"
 
+# Rows that one task makes distinct at most, and how many parts are used before tasks get that many. Up to
+# so many parts, Spark writes shuffled rows straight to their part's file instead of sorting them in memory.
+DISTINCT_ROWS = 2_000_000
+DIRECT_PARTS = 200
+
 Key = str | Sequence[str]
 
 
@@ -33,6 +38,18 @@ def distinct_keys(df: DataFrame, key: Key = "id") -> DataFrame:
     return df.select(*key_columns(key)).distinct()
 
 
+def distinct_by_key(rows: DataFrame, key: str = "id") -> DataFrame:
+    """The distinct rows of a table in which few share a ``key``.
+
+    Rows are dealt by their key into parts of bounded size, counted beforehand. Making
+    them distinct where they are read would hold all rows of a file part in memory,
+    which are many in compressed files, and find few copies.
+    """
+    count = rows.count()
+    parts = max(min(DIRECT_PARTS, 1 + 10 * count // DISTINCT_ROWS), -(-count // DISTINCT_ROWS))
+    return rows.repartition(parts, key).distinct()
+
+
 def flag_loaded(
     candidates: DataFrame, target: DataFrame, key: Key = "id", key_count: int | None = None
 ) -> DataFrame:

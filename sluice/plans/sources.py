@@ -10,6 +10,7 @@ from sluice.operators.cleaning import clean_houses as clean_rows
 from sluice.operators.cleaning import with_reasons
 from sluice.operators.enrich import add_owner_name
 from sluice.operators.enrich import owner_full_names as names_of
+from sluice.operators.keys import distinct_by_key
 from sluice.plans.warehouse import prepare_load
 from sluice.session import new_run_folder
 from sluice.sources.files import ParquetTable
@@ -58,7 +59,7 @@ def enrich_houses(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedupe_houses(spark: SparkSession, folder: str) -> DataFrame:
     """One row per set of equal houses rows (NULL = NULL, NaN = NaN)."""
-    return read_houses(spark, folder).distinct()
+    return distinct_by_key(read_houses(spark, folder))
 
 
 def dedupe_persons(spark: SparkSession, folder: str) -> DataFrame:

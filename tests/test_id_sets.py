@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 
 import pytest
 
 from sluice.operators import id_bitmaps, id_sets, joins
+from sluice.operators.keys import distinct_by_key
+from sluice.operators.reports import freshness
 from sluice.operators.selection import select_new_houses
 from sluice.plans.warehouse import prepare_load
 from sluice.sources.tables import read_houses, read_persons, read_target
@@ -52,3 +55,18 @@ def test_bitmaps_of_an_index_can_be_broadcast(spark):
     flagged = id_bitmaps.flag_held(spark.range(100_000), parts, broadcast=True)
     assert "SortMergeJoin" not in flagged._jdf.queryExecution().toString()
     assert flagged.where("_loaded AND id % 3 = 0").count() == flagged.where("_loaded").count() == 33_334
+
+
+def test_pending_ids_are_counted_without_shuffling_them(spark):
+    day = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    rows = spark.createDataFrame([(1, day), (1, day), (-70_000, day), (None, day)], "id long, time_stamp timestamp")
+    found = freshness(rows, rows, rows)
+    assert "count(distinct" not in found._jdf.queryExecution().sparkPlan().toString()
+    assert (found.first().pending_rows, found.first().pending_ids) == (4, 2)
+
+
+def test_houses_are_dealt_before_they_are_made_distinct(spark):
+    rows = spark.range(50).selectExpr("nullif(id % 9, 8) AS id", "double('NaN') AS x", "id % 2 AS y")
+    found = distinct_by_key(rows)
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().toString()
+    assert sorted(map(str, found.collect())) == sorted(map(str, rows.distinct().collect()))
