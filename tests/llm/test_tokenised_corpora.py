@@ -153,3 +153,10 @@ def test_word_by_word_encoding_equals_whole_texts():
     # Alone and together with others.
     for found in (model.ids(texts), (next(packing.WordTokens.ids(model, [t])) for t in texts)):
         assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [model.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_each_word_is_looked_up_once(monkeypatch):
+    model, seen = packing.WordTokens(WORDS), []
+    monkeypatch.setattr(model, "words", lambda words, look_up=model.words: seen.extend(words) or look_up(words))
+    assert len(list(model.ids(["The end. The end, the END!"] * 100))) == 100
+    assert sorted(seen) == ["!", ",", ".", "end", "the"]
