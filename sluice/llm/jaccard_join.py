@@ -17,7 +17,8 @@ have differences, so such documents agree in a whole part. A passage that many
 documents quote is hardly ever a whole part, so it does not bring them together.
 Documents that agree in a part, directly or through others, form a group; groups are
 spread over the cluster and searched on their own. Groups with too many shingles for
-one task are cut into blocks, and every pair of blocks is searched.
+one task are cut into blocks by the size of the sets, and every pair of blocks whose
+sets are similar in size is searched.
 
 Documents with equal shingle sets are one class from the start, so thousands of
 copies cost as much as one. Every link between classes is verified and counted
@@ -26,11 +27,12 @@ with the sizes of both; only one link per class goes on to form the components.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.components import connected_components
@@ -304,24 +306,40 @@ def _search(percent: int):
     return search
 
 
+def _size_class(percent: int) -> Column:
+    """A class of set sizes; linked sets are in the same one or in neighbouring ones.
+
+    Classes are a little wider than linked sets can differ, so that rounding never puts these two classes apart.
+    """
+    return F.floor(F.log("n") / math.log(100.1 / percent))
+
+
 def _cells(groups: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Sets and the cells they are searched in: their group, or all pairs of blocks with theirs.
+    """Sets and the cells they are searched in: their group, or their block with each block that may hold similar sets.
 
-    In the cell of two blocks, ``side`` tells them apart: pairs within a block are
-    searched only in the block's own cell, where ``side`` is -1.
+    A group that one task can't index is cut into blocks of sets of about the same
+    size, two of which fit one task. As linked sets differ little in size, a block only
+    meets those of its own size class and of the two next to it. In the cell of two
+    blocks, ``side`` tells them apart: pairs within a block are searched only in the
+    block's own cell, where ``side`` is -1.
     """
-    blocks = sizes.join(groups, sizes[ROW] == groups.node).drop("node")
-    total = blocks.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
-    own = F.pmod(F.xxhash64("a", "b"), F.col("blocks"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    members = sizes.join(groups, sizes[ROW] == groups.node).drop("node")
+    total = members.groupBy("component").agg(F.sum("n").alias("total"))
+    fits = F.col("total") <= BLOCK_SHINGLES
+    members = members.join(total, "component").withColumn("class", F.when(fits, 0).otherwise(F.col("class")))
+    blocks = members.groupBy("component", "class").agg(F.when(F.first(fits), 1).otherwise(F.ceil(2 * F.sum("n") / BLOCK_SHINGLES)).alias("blocks"))
+    near = blocks.select("component", F.col("class").alias("near_class"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("near_block"))
+    own, other = F.struct("class", "block"), F.struct(F.col("near_class").alias("class"), F.col("near_block").alias("block"))
     return (
-        blocks.join(total, "component")
-        .select(ROW, "copies", "component", own.alias("own"), other.alias("other"))
+        members.join(blocks, ["component", "class"])
+        .withColumn("block", F.pmod(F.xxhash64("a", "b"), F.col("blocks")))
+        .withColumn("near_class", F.explode(F.when(fits, F.array("class")).otherwise(F.sequence(F.col("class") - 1, F.col("class") + 1))))
+        .join(near, ["component", "near_class"])
         .select(
             ROW,
             "copies",
-            F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("cell"),
-            F.when(F.col("own") == F.col("other"), -1).otherwise(F.col("own")).alias("side"),
+            F.xxhash64("component", F.least(own, other), F.greatest(own, other)).alias("cell"),
+            F.when(own == other, -1).otherwise((own < other).cast("long")).alias("side"),
         )
     )
 
@@ -383,7 +401,7 @@ def find_near_copies(
     meetings = dealt.join(small_side(met, 48), "part").select(F.col("first").alias("a"), F.col(ROW).alias("b"))
     groups = connected_components(meetings)
     sizes = sets.select(ROW, F.size("shingles").cast("long").alias("n"), "a", "b").join(equal, ["n", "a", "b"], "left")
-    cells = staged(_cells(groups, sizes.withColumn("copies", F.coalesce("copies", F.lit(1)))), "cells")
+    cells = staged(_cells(groups, sizes.withColumn("copies", F.coalesce("copies", F.lit(1))).withColumn("class", _size_class(percent))), "cells")
     searched = (
         sets.join(small_side(cells, 96), ROW).select("cell", "doc_id", "a", "b", "copies", "side", "shingles")
         .repartition("cell").sortWithinPartitions("cell", "a", "b")

@@ -8,10 +8,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from sluice.llm import chat_format, decontamination, exact_dedup, html_text, jaccard_join, language, mixing, secrets, toxicity, url_filter
+from sluice.llm.tables import ROW, staged
 
 DOCS = "doc_id long, text string, lang string, source string, n string, words string"
 
@@ -125,6 +127,30 @@ def test_blocks_find_the_same_groups(docs, monkeypatch):
     assert {tuple(r) for r in jaccard_join.find_near_copies(docs).collect()} == whole
 
 
+def test_large_groups_are_searched_in_cells_that_fit_one_task(spark, monkeypatch):
+    # Made-up set sizes of one group: from 10 shingles to 300, and 600 sets of 50.
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 20_000)
+    n = dict(enumerate([*range(10, 300), *range(10, 300), *[50] * 600]))
+    sizes = spark.createDataFrame([(i, size, i, i, 1) for i, size in n.items()], f"{ROW} long, n long, a long, b long, copies long")
+    groups = spark.createDataFrame([(i, 0) for i in n], "node long, component long")
+    cells = {}
+    for r in jaccard_join._cells(groups, sizes.withColumn("class", jaccard_join._size_class(80))).collect():
+        cells.setdefault(r.cell, []).append((r[ROW], r.side))
+    assert max(sum(n[i] for i, _ in cell) for cell in cells.values()) < 1.5 * 20_000
+    met = [(min(i, j), max(i, j)) for cell in cells.values() for (i, s), (j, t) in itertools.combinations(cell, 2) if s != t or s < 0]
+    assert len(met) == len(set(met))
+    assert set(met) >= {(i, j) for i, j in itertools.combinations(n, 2) if 100 * min(n[i], n[j]) >= 80 * max(n[i], n[j])}
+
+
+def test_long_rows_reach_python_in_small_batches(spark):
+    def measure(batches):
+        for batch in batches:
+            yield pa.record_batch([pa.array([batch.nbytes])], ["size"])
+
+    long = spark.range(0, 60, 1, 1).selectExpr("repeat('x', 1000000) AS text")
+    assert staged(long.mapInArrow(measure, "size long"), "sizes").agg({"size": "max"}).first()[0] < 20_000_000
+
+
 @pytest.mark.parametrize("percent", [50, 85, 100])
 def test_linked_sets_agree_in_a_part(percent):
     # Made-up sets that are linked with no shingle to spare.
